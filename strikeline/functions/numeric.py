@@ -14,11 +14,6 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def on_line(at: Column | float, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
-    """The value at ``at`` of the line through two points, which may coincide. Null if one is missing."""
-    return y0 + (y1 - y0) * F.coalesce(F.try_divide(at - x0, x1 - x0), F.lit(0.0))
-
-
 def interpolate(x: str, y: str, at: str) -> Column:
     """Aggregate: ``y`` where ``x`` equals ``at``, linear between the group's nearest rows on either side.
 

@@ -1,0 +1,31 @@
+"""The underlying price at which a set of option holdings has no net gamma."""
+
+import numpy as np
+
+HALVINGS = 20
+
+
+def gamma_flip(
+    peak: np.ndarray, d1: np.ndarray, total_vol: np.ndarray, lowest_pct: int, highest_pct: int, least: float
+) -> tuple[int, float] | None:
+    """The one-percent step nearest the spot in which net gamma changes sign, and the zero as a share of spot.
+
+    A holding's gamma at the spot is ``peak * exp(-d1 ** 2 / 2)``. A sign counts from a size of ``least``.
+    """
+
+    def net_gamma(share: np.ndarray | float) -> np.ndarray:
+        moved = d1 + np.divide.outer(np.log(share), total_vol)
+        return np.exp(-0.5 * moved * moved) @ peak / share
+
+    percents = np.arange(lowest_pct, highest_pct + 1)
+    gamma = net_gamma(percents / 100)
+    sign = np.sign(gamma) * (np.abs(gamma) > least)
+    flips = np.flatnonzero(sign[:-1] * sign[1:] < 0)
+    if not flips.size:
+        return None
+    nearest = flips[np.argmin(np.abs(percents[flips] + 0.5 - 100))]
+    low, high = percents[nearest] / 100, percents[nearest + 1] / 100
+    for _ in range(HALVINGS):
+        middle = (low + high) / 2
+        low, high = (middle, high) if net_gamma(middle) * sign[nearest] > 0 else (low, middle)
+    return int(percents[nearest]), float(low + high) / 2

@@ -38,16 +38,26 @@ def join_by_slice(
     return null_safe_join(sliced, facts.hint("merge"), on, how).drop("_slice")
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    condition: str = "true",
+) -> DataFrame:
     """Join many rows to a much smaller table, of which every one of ``SALTS`` shares of a key gets a copy."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = facts.dropna(subset=keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Spark's size estimate does not count the copies, so it is no ground for a broadcast.
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return null_safe_join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns with null matching null, keeping the left side's keys."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
+) -> DataFrame:
+    """Join on equally named columns, with null matching null, and on a further SQL ``condition``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({condition})"), how)
+    return joined.drop(*renamed.values())

@@ -53,8 +53,8 @@ def chain_depth(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, min_d
         F.count_distinct("quote_id").alias("quote_count"),
         F.count_distinct("strike").alias("strike_count"),
     )
-    sized = pair_with_market(chains, rates, dividends).groupBy(*CHAIN, "quote_count", "strike_count").agg(
-        F.sum("quote_rows").alias("chain_size")
+    sized = pair_with_market(chains, rates, dividends).groupBy(*CHAIN).agg(
+        F.sum("quote_rows").alias("chain_size"), *(F.max(name).alias(name) for name in ("quote_count", "strike_count"))
     )
     kept = (F.col("chain_size") >= min_depth).alias("kept")
     return with_days_to_expiry(sized).select(*CHAIN, "dte", "chain_size", "quote_count", "strike_count", kept)

@@ -1,8 +1,12 @@
 """Typing and row-level cleaning of the quote feed."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strikeline.functions.dates import utc_date
 from strikeline.functions.parsing import compact_date, number
 from strikeline.operators.frames import computed_once, require_columns
 
@@ -31,6 +35,19 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     return with_days_to_expiry(typed)
 
 
+def quotes_of_days(quotes: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The typed quotes of some trade dates, from raw or typed ones. The filter reaches the scan either way."""
+    is_raw = _is_raw(quotes)
+    literals = [f"'{day}'".replace("-", "") if is_raw else f"DATE '{day}'" for day in days]
+    return type_quotes(quotes.where(f"trade_dt IN ({', '.join(literals)})" if literals else "false"))
+
+
+def trade_dates(quotes: DataFrame) -> DataFrame:
+    """The distinct ``trade_dt`` values of raw or typed quotes. Only the distinct texts are parsed."""
+    found = quotes.select("trade_dt").distinct()
+    return found.withColumn("trade_dt", compact_date("trade_dt")) if _is_raw(quotes) else found
+
+
 def with_days_to_expiry(rows: DataFrame, since: str = "trade_dt") -> DataFrame:
     """Add ``dte``, which is zero on the day of expiry and negative after it."""
     return rows.withColumn("dte", F.datediff("exp_dt", since))
@@ -59,6 +76,11 @@ def is_usable() -> Column:
     )
 
 
+def is_late() -> Column:
+    """Whether a typed quote was sent on a later UTC date than its trade date. Never null."""
+    return F.coalesce(utc_date("sent_at") > F.col("trade_dt"), F.lit(False))
+
+
 def is_two_sided() -> Column:
     """Whether a typed quote has a positive ask and a bid from zero up to that ask."""
     return F.expr("bid >= 0 AND bid <= ask AND ask > 0")
@@ -67,3 +89,7 @@ def is_two_sided() -> Column:
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """The typed quotes that are usable."""
     return computed_once(quotes, "undly_price", "strike").where(is_usable())
+
+
+def _is_raw(quotes: DataFrame) -> bool:
+    return require_columns(quotes, QUOTE_FIELDS, "the quotes").select("trade_dt").dtypes[0][1] == "string"

@@ -46,9 +46,9 @@ def salted_join(
     how: str = "inner",
     condition: str = "true",
 ) -> DataFrame:
-    """Join many rows to a much smaller table, of which every one of ``SALTS`` shares of a key gets a copy."""
+    """Join many rows to a much smaller table, in ``SALTS`` shares per key. Null keys equal each other."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
-    copies = facts.dropna(subset=keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Spark's size estimate does not count the copies, so it is no ground for a broadcast.
     return null_safe_join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 

@@ -6,7 +6,8 @@ from strikeline.functions.conventions import AS_WRITTEN, MEASURES, TEXTBOOK, Con
 from strikeline.keys import CONTRACT_DAY
 from strikeline.operators import chains, closing, point_in_time
 from strikeline.operators.quotes import QUOTE_FIELDS
-from strikeline.operators.valuation import with_analytics, with_implied_vol
+from strikeline.operators.valuation import with_implied_vol
+from strikeline.plans import analytics
 from strikeline.sources.tables import Tables
 
 QUOTE = ("quote_id", *QUOTE_FIELDS)
@@ -32,13 +33,13 @@ def implied_vol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied volatility, model value and 13 risk measures for every prepared quote."""
-    return with_analytics(_prepared(spark, data_dir)).select(*QUOTE, *TERMS, *RATES, *ANALYTICS)
+    return analytics.option_analytics(*Tables(spark, data_dir).market()).select(*QUOTE, *TERMS, *RATES, *ANALYTICS)
 
 
 def option_analytics_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implied volatility, model value and 13 risk measures by the legacy formulas."""
-    analytics = with_analytics(_prepared(spark, data_dir, AS_WRITTEN), AS_WRITTEN)
-    return analytics.select(*QUOTE, *TERMS, *RATES, *ANALYTICS)
+    rows = analytics.option_analytics(*Tables(spark, data_dir).market(), AS_WRITTEN)
+    return rows.select(*QUOTE, *TERMS, *RATES, *ANALYTICS)
 
 
 def chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

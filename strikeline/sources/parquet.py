@@ -1,10 +1,10 @@
-"""Parquet tables that jobs write, organised in a folder per day."""
+"""The partitioned Parquet tables that jobs keep their results in."""
 
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,24 +25,25 @@ def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a job's own table in the column order of ``schema``. It is empty if nothing was written yet."""
+    return _read(spark, path, path, schema)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str, by: str, values: Iterable) -> DataFrame:
+    """Like ``read_table`` for some dates or numbers of the first partition column, without listing the rest."""
+    return _read(spark, path, f"{path}/{by}={{{','.join(map(str, values))}}}", schema)
+
+
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
+    """The dates in a column, in order. The calendar bounds their number, whatever the size of ``rows``."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
+
+
+def _read(spark: SparkSession, table: str, folders: str, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
-        return spark.read.schema(schema.toNullable()).parquet(path).select(*(f"`{name}`" for name in schema.names))
+        stored = spark.read.schema(schema).option("basePath", table).parquet(folders)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
-def distinct_days(rows: DataFrame, day: str) -> list[date | None]:
-    """The values of a date column, in order. The calendar bounds their number, whatever the size of ``rows``."""
-    found = [row[0] for row in rows.select(day).distinct().collect()]
-    return sorted(found, key=lambda value: value or date.min)
-
-
-def on_days(day: str, days: Iterable[date | None]) -> Column:
-    """A filter on a date column that Spark can prune partitions with. ``None`` stands for undated rows."""
-    days = list(days)
-    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days if value is not None)
-    dated = F.expr(f"{day} IN ({listed})") if listed else F.lit(False)
-    return dated | F.col(day).isNull() if None in days else dated
+        return spark.range(1).where("false").select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
+    return stored.selectExpr(*(f"`{name}`" for name in schema.names))

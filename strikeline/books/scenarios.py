@@ -86,7 +86,7 @@ def _scenario_gains(lots: DataFrame, returns: DataFrame) -> DataFrame:
     moves = returns.withColumn("_year", F.expr("explode(array(year(scenario), year(scenario) + 1))"))
     in_reach = f"datediff(as_of, scenario) BETWEEN 0 AND {LOOKBACK_DAYS - 1}"
     dated = lots.withColumn("_year", F.year("as_of"))
-    moved = salted_join(dated, moves, ["symbol", "_year"], "position_id", "left", in_reach)
+    moved = salted_join(dated, moves, ["symbol", "_year"], "position_id", "left", condition=in_reach)
     return _with_gain(moved, spot="mark_spot * exp(log_return)", vol="vol")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.keys import CONTRACT, CONTRACT_DAY
+from strikeline.operators.valuation import with_measures
 
 
 def pnl_explain(analytics: DataFrame) -> DataFrame:
@@ -43,9 +44,10 @@ def delta_hedged_pnl(analytics: DataFrame) -> DataFrame:
 def _periods(analytics: DataFrame) -> DataFrame:
     """Each solved close that has an earlier one, with the earlier risk measures and the changes since."""
     history = Window.partitionBy(*CONTRACT).orderBy("trade_dt")
-    compared = analytics.withColumns(
+    measures = ("delta", "gamma", "vega", "theta")
+    compared = with_measures(analytics, measures).withColumns(
         {"prev_dt": F.lag("trade_dt").over(history)}
-        | {f"prev_{name}": F.lag(name).over(history) for name in ("delta", "gamma", "vega", "theta")}
+        | {f"prev_{name}": F.lag(name).over(history) for name in measures}
         | {f"{name}_change": F.col(name) - F.lag(name).over(history) for name in ("mid", "spot", "iv")}
     )
     return compared.dropna(subset="prev_dt").withColumn("actual_pnl", F.expr("pos_size * multiplier * mid_change"))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
+from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources.parquet import read_partitions, read_table, replace_partitions, write_partitioned
 
 IDS_PER_RANGE = 2**24
 MAX_RANGES = 4096
+FILES_PER_RANGE = 32
 
 _KNOWN_KIND = "coalesce(change_kind IN ('U', 'D'), false)"
 _ID_RANGE = f"int(pmod(quote_id div {IDS_PER_RANGE}, {MAX_RANGES}))"
+_FILE_IN_RANGE = f"pmod(quote_id div {IDS_PER_SLICE}, {FILES_PER_RANGE})"
 
 
 def effective_corrections(corrections: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def store_quotes(raw: DataFrame, path: str) -> DataFrame:
         "timestamp(NULL) AS corrected_at",
         f"{_ID_RANGE} AS id_range",
     )
-    write_partitioned(rows, path, "id_range")
+    write_partitioned(rows, path, "id_range", spread=F.expr(_FILE_IN_RANGE))
     return read_table(raw.sparkSession, path, rows.schema)
 
 
@@ -62,7 +65,7 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame, path: str, set_
         .withColumn("applies", F.expr(f"change IS NOT NULL AND ({is_newer})"))
         .withColumns({name: F.expr(f"IF(applies, {value}, {name})") for name, value in updates.items()})
     )
-    replace_partitions(merged.drop("change", "applies"), path, "id_range")
+    replace_partitions(merged.drop("change", "applies"), path, "id_range", spread=F.expr(_FILE_IN_RANGE))
 
     set_aside = read_table(spark, set_aside_path, corrections.schema)
     unknown = corrections.where(f"NOT {_KNOWN_KIND}").distinct().join(set_aside, "correction_id", "anti")

@@ -28,7 +28,7 @@ def ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_daily_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history, run the daily job twice for the latest date, and sum up the table per symbol and day."""
     tables, database, table = Tables(spark, data_dir), session_database(spark), f"analytics_{uuid.uuid4().hex[:12]}"
-    quotes, rates, dividends = tables.raw("option_quotes"), tables.rates(), tables.dividends()
+    quotes, rates, dividends = tables.market(raw_quotes=True)
     *earlier, latest = _priced_days(tables) or [date.max]
     database.write(option_analytics(quotes_of_days(quotes, earlier), rates, dividends), table)
     for _ in range(2):
@@ -45,7 +45,7 @@ def append_daily_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the first half of the dates, resume for the rest, and sum up the folder per trade date."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "backfill")
-    inputs = tables.raw("option_quotes"), tables.rates(), tables.dividends()
+    inputs = tables.market(raw_quotes=True)
     days = _priced_days(tables)
     if first_half := days[: len(days) // 2]:
         backfill.backfill_analytics(*inputs, folder, last=first_half[-1], run_no=1)
@@ -81,7 +81,7 @@ def merge_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_corrected_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the implied volatilities, restate them after the corrections, and list the rows that changed."""
     tables, path = Tables(spark, data_dir), new_folder(spark, "implied-vols")
-    quotes, rates, dividends = tables.raw("option_quotes"), tables.rates(), tables.dividends()
+    quotes, rates, dividends = tables.market(raw_quotes=True)
     refresh.store_implied_vols(quotes, rates, dividends, path)
     return refresh.restate_corrected_chains(quotes, tables.raw("quote_corrections"), rates, dividends, path)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikeline.jobs.corrections import effective_corrections
-from strikeline.keys import CHAIN
+from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN
 from strikeline.operators.chains import pairable, prepare_quotes
 from strikeline.operators.quotes import QUOTE_FIELDS, quotes_of_days, type_quotes
-from strikeline.operators.skew import null_safe_join, salted_join
+from strikeline.operators.skew import join_on, salted_join
 from strikeline.operators.valuation import with_implied_vol
 from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions, write_partitioned
 from strikeline.workspace import materialize
@@ -51,8 +51,8 @@ class TouchedChains:
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
-            return null_safe_join(rows, F.broadcast(self._chains), CHAIN, how)
-        return salted_join(rows, self._chains, CHAIN, "quote_id", how)
+            return join_on(rows, F.broadcast(self._chains), CHAIN, how, NULLABLE_IN_CHAIN)
+        return salted_join(rows, self._chains, CHAIN, "quote_id", how, NULLABLE_IN_CHAIN)
 
 
 def store_prepared_quotes(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, path: str) -> None:

@@ -4,6 +4,8 @@ SYMBOL_DAY = ("symbol", "trade_dt")
 EXPIRY = (*SYMBOL_DAY, "exp_dt")
 CHAIN = (*EXPIRY, "opt_type")
 CONTRACT_DAY = (*CHAIN, "strike")
+# Quotes without a type form a chain of their own, so joins on a chain match null with null here.
+NULLABLE_IN_CHAIN = ("opt_type",)
 
 CONTRACT = ("symbol", "exp_dt", "opt_type", "strike")
 BOOK_DAY = ("book_id", "as_of")

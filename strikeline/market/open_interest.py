@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.functions.conventions import TEXTBOOK, WORKING_TERMS
 from strikeline.kernels.arrow import over_points
 from strikeline.kernels.gamma import gamma_flip
 from strikeline.keys import EXPIRY, SYMBOL_DAY
-from strikeline.operators.frames import with_formulas
+from strikeline.operators.valuation import with_measures
 
 _HELD = "IF(opt_type = 'C', open_int, -open_int)"
 _CALLS = "sum(IF(opt_type = 'C', open_int, 0))"
@@ -19,7 +18,8 @@ PAYOUT_TOLERANCE = 0.001
 
 def exposure_by_strike(analytics: DataFrame) -> DataFrame:
     """Open delta, gamma, vanna and charm at each strike of a symbol, over all its expiries."""
-    strikes = analytics.where("open_int > 0").groupBy(*SYMBOL_DAY, "strike").agg(
+    held = with_measures(analytics.where("open_int > 0"), ["delta", "gamma", "vanna", "charm"])
+    strikes = held.groupBy(*SYMBOL_DAY, "strike").agg(
         F.expr(_CALLS).alias("call_open_int"),
         F.expr(_PUTS).alias("put_open_int"),
         F.expr("sum(open_int * delta)").alias("delta_exposure"),
@@ -33,10 +33,8 @@ def exposure_by_strike(analytics: DataFrame) -> DataFrame:
 
 def gamma_flip_level(analytics: DataFrame, lowest_pct: int = 80, highest_pct: int = 120) -> DataFrame:
     """Each symbol's net open gamma at the spot, and the nearest underlying price at which it changes sign."""
-    at_spot = with_formulas(
-        analytics.where("open_int > 0").withColumn("undly_price", F.col("spot")),
-        {**WORKING_TERMS, "gamma": TEXTBOOK.measures["gamma"]},
-    )
+    held = analytics.where("open_int > 0").withColumn("undly_price", F.col("spot"))
+    at_spot = with_measures(held, ["gamma", "_d1", "_total_vol", "_yield_discount", "_shares"])
     peak = f"{_HELD} * _yield_discount * _shares / spot / _total_vol / sqrt(2 * pi())"
     days = at_spot.groupBy(*SYMBOL_DAY, "spot").agg(
         F.expr(f"sum({_HELD} * gamma)").alias("net_gamma"),

@@ -7,6 +7,7 @@ from strikeline.kernels.arrow import over_points
 from strikeline.kernels.spreads import best_credit_spreads
 from strikeline.keys import CHAIN
 from strikeline.operators.closing import is_out_of_the_money
+from strikeline.operators.valuation import with_measures
 
 _SPREAD = "short_strike double, long_strike double, credit double, max_loss double, reward_ratio double"
 
@@ -17,7 +18,8 @@ def decay_screen(smiles: DataFrame, count: int = 20) -> DataFrame:
     Spark applies the rank limit within every partition before it shuffles, so no task sees a whole day.
     """
     ranking = Window.partitionBy("trade_dt", "opt_type").orderBy(F.round("decay_rate", 6), "quote_id")
-    ranked = smiles.where("volume > 0 AND bid > 0").withColumn("decay_rank", F.row_number().over(ranking))
+    traded = with_measures(smiles.where("volume > 0 AND bid > 0"), ["theta", "decay_rate"])
+    ranked = traded.withColumn("decay_rank", F.row_number().over(ranking))
     quote = ("quote_id", "symbol", "exp_dt", "strike", "mid", "iv", "theta", "decay_rate")
     return ranked.where(F.col("decay_rank") <= count).select("trade_dt", "opt_type", "decay_rank", *quote)
 

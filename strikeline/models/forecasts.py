@@ -9,6 +9,7 @@ from strikeline.keys import SYMBOL_DAY
 from strikeline.models.training import fit_ridge, linear_score, training_cutoff
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.skew import salted_join
+from strikeline.operators.valuation import with_measures
 from strikeline.workspace import materialize
 
 # Spreads grow with the price ever more steeply, so the log price enters as a line with bends.
@@ -57,7 +58,7 @@ def expiry_itm_model(solved_closing: DataFrame, penalty: float = 0.0005) -> Data
     rows gives every solved quote its ``itm_prob``, which is null unless both outcomes were seen.
     """
     closes = materialize(
-        solved_closing.selectExpr(
+        with_measures(solved_closing, ["dual_delta"]).selectExpr(
             "quote_id",
             *SYMBOL_DAY,
             "exp_dt",

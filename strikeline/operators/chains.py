@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.functions.conventions import TEXTBOOK, Convention
-from strikeline.keys import CHAIN, SYMBOL_DAY
+from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN, SYMBOL_DAY
 from strikeline.operators.market_data import pair_with_market, with_market_rates
 from strikeline.operators.quotes import drop_empty_markets, with_contract_terms, with_days_to_expiry
 from strikeline.operators.skew import join_by_slice
@@ -43,7 +43,7 @@ def paired_quotes(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, min
         sized = pair_with_market(slices, rates, dividends).withColumn("_chain_size", chain_size)
         return sized.where(F.col("_chain_size") >= min_depth).drop("_chain_size")
 
-    return join_by_slice(pairable(quotes), CHAIN, "quote_id", deep_pairings)
+    return join_by_slice(pairable(quotes), CHAIN, "quote_id", deep_pairings, nullable=NULLABLE_IN_CHAIN)
 
 
 def chain_depth(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, min_depth: int = MIN_DEPTH) -> DataFrame:

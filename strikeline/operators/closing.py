@@ -16,7 +16,7 @@ from strikeline.operators.chains import MIN_DEPTH, pairable
 from strikeline.operators.frames import computed_once
 from strikeline.operators.market_data import pair_with_market, with_market_rates
 from strikeline.operators.quotes import is_usable, usable_quotes, with_contract_terms, with_days_to_expiry
-from strikeline.operators.valuation import with_implied_vol, with_measures
+from strikeline.operators.valuation import with_implied_vol
 
 
 def closing_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -53,11 +53,11 @@ def solve_closing_quotes(
     carry: Sequence[str] = (),
     min_depth: int = MIN_DEPTH,
 ) -> DataFrame:
-    """Every closing quote with its ``spot``, rates, ``iv`` and measures, from a single pass over the feed.
+    """Every closing quote with its ``spot``, contract terms, rates and ``iv``, from a single pass over the feed.
 
-    ``iv`` and the measures are null where preparation would drop the quote or the solver finds nothing. Of
-    several solved pairings the one with the highest ``rf_rate``, then ``div_rate``, is kept. ``otm`` marks
-    calls at or above the spot and puts below it; the solved ones of an expiry form its smile.
+    ``iv`` is null where preparation would drop the quote or the solver finds nothing. Of several solved
+    pairings the one with the highest ``rf_rate``, then ``div_rate``, is kept. ``otm`` marks calls at or above
+    the spot and puts below it; the solved ones of an expiry form its smile.
     """
     # Quotes that are not usable cannot close, but they do count towards the depth of their chain.
     counted = pairable(quotes).where("dte >= 0 AND opt_type IN ('C', 'P')")
@@ -79,7 +79,7 @@ def solve_closing_quotes(
         {"iv": F.when(F.col("_chain_size") >= min_depth, F.col("iv")), "otm": is_out_of_the_money()}
     )
     working = ("_quote_rows", "_unsolved", "_chain_size", "_strike_before", "iv_status")
-    return with_measures(with_contract_terms(chosen.drop(*working)))
+    return with_contract_terms(chosen.drop(*working))
 
 
 def closing_analytics(solved_closing: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks and small helpers on whole DataFrames."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return fenced.selectExpr(*(f"`{name}`" for name in rows.columns))
 
 
-def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
-    """Append SQL formulas as columns, replacing any of the same name. Each may use those before it."""
-    return rows.drop(*formulas).selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+def with_formulas(rows: DataFrame, formulas: Mapping[str, str], keep: Collection[str] | None = None) -> DataFrame:
+    """Append SQL formulas as columns, replacing any of the same name. Each may use those before it.
+
+    With ``keep``, only those are appended, and formulas that they do not depend on are left out of the plan.
+    """
+    keep = formulas if keep is None else keep
+    needed = set(keep)
+    for name in reversed(list(formulas)):
+        if name in needed:
+            needed.update(re.findall(r"\w+", formulas[name]))
+    used = [name for name in formulas if name in needed]
+    computed = rows.drop(*used).selectExpr("*", *(f"{formulas[name]} AS {name}" for name in used))
+    return computed.drop(*(name for name in used if name not in keep and name not in rows.columns))

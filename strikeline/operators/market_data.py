@@ -58,8 +58,8 @@ def pair_with_dividends(rows: DataFrame, dividends: DataFrame, how: str = "inner
 
     A year's yield is dated at its end, so this looks ahead; ``point_in_time`` does not.
     """
-    yields = dividends.selectExpr("symbol", "div_year AS _year", "div_value")
-    return rows.withColumn("_year", F.year("trade_dt")).join(yields, ["symbol", "_year"], how).drop("_year")
+    yields = dividends.selectExpr("symbol AS _symbol", "div_year AS _year", "div_value")
+    return rows.join(yields, F.expr("symbol = _symbol AND year(trade_dt) = _year"), how).drop("_symbol", "_year")
 
 
 def pair_with_market(rows: DataFrame, rates: DataFrame, dividends: DataFrame, how: str = "inner") -> DataFrame:

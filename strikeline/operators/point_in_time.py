@@ -9,7 +9,6 @@ from strikeline.operators.chains import pairable
 from strikeline.operators.market_data import TENOR_DAYS, with_market_rates
 from strikeline.operators.running import as_of, latest_known
 from strikeline.operators.skew import join_by_slice
-from strikeline.workspace import materialize
 
 
 def point_in_time_rates(quotes: DataFrame, rates: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -26,9 +25,9 @@ def point_in_time_rates(quotes: DataFrame, rates: DataFrame, dividends: DataFram
     yields = dividends.dropna(subset="div_value").groupBy("symbol", "div_dt").agg(F.max("div_value").alias("div_value"))
 
     def known_market(slices: DataFrame) -> DataFrame:
-        slices = materialize(slices)
-        days = _known_on(slices, curves).select("trade_dt", "curve.*")
-        return as_of(slices, yields, ["symbol"], "trade_dt", "div_dt").join(days, "trade_dt", "left")
+        days = _with_last_known(slices.select("trade_dt").distinct(), curves).select("trade_dt", "curve.*")
+        # One row per trade date, whatever the number of quotes.
+        return as_of(slices, yields, ["symbol"], "trade_dt", "div_dt").join(F.broadcast(days), "trade_dt", "left")
 
     wanted = pairable(quotes).select("quote_id", *SYMBOL_DAY, "dte")
     known = join_by_slice(wanted.distinct(), SYMBOL_DAY, "quote_id", known_market)
@@ -41,20 +40,17 @@ def full_curve_rates(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     ``curve_rate`` is a fraction, linear in days between tenors and flat beyond the first and the last.
     """
     tenors = [name for name in TENOR_DAYS if name in rates.columns]
-    terms = materialize(quotes.where("dte > 0").groupBy("trade_dt", "dte").agg(F.count("*").alias("quote_rows")))
+    terms = quotes.where("dte > 0").groupBy("trade_dt", "dte").agg(F.count("*").alias("quote_rows"))
     curves = rates.groupBy(F.col("rate_dt").alias("trade_dt")).agg(*(F.max(name).alias(name) for name in tenors))
-    nodes = ", ".join(f"IF({name} IS NULL, NULL, {TENOR_DAYS[name]}), {name}" for name in tenors)
-    points = terms.join(_known_on(terms, curves), "trade_dt", "left").selectExpr(
-        *terms.columns, f"stack({len(tenors)}, {nodes}) AS (days, rate)"
-    )
+    nodes = ", ".join(f"nvl2({name}, {TENOR_DAYS[name]}, NULL), {name}" for name in tenors)
+    points = _with_last_known(terms, curves).selectExpr("*", f"stack({len(tenors)}, {nodes}) AS (days, rate)")
     nearest = F.expr("min_by(rate, abs(days - dte))")
     percent = F.coalesce(interpolate("days", "rate", at="dte"), nearest)
     return points.groupBy(*terms.columns).agg((percent / 100).alias("curve_rate"))
 
 
-def _known_on(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row for each trade date in ``requests`` with the last known value of every column of ``daily``."""
+def _with_last_known(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add to each request the last value that every column of ``daily`` had on or before its trade date."""
     columns = [name for name in daily.columns if name != "trade_dt"]
-    asked = requests.select("trade_dt").distinct().withColumn("_asked", F.lit(True))
-    timeline = asked.unionByName(daily, allowMissingColumns=True)
+    timeline = requests.withColumn("_asked", F.lit(True)).unionByName(daily, allowMissingColumns=True)
     return latest_known(timeline, "trade_dt", columns).where("_asked").drop("_asked")

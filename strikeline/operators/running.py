@@ -15,16 +15,19 @@ def running_totals(
     The series has no key to partition by, so each year is a window of its own that starts from the totals
     of the years before it. Rows without a date are dropped.
     """
-    dated = days.where(F.col(date).isNotNull()).withColumn("_year", F.year(date))
-    yearly = dated.groupBy("_year").agg(*(merge(name).alias(name) for name in columns))
+    dated = days.where(F.col(date).isNotNull())
+    valued = dated.where(" OR ".join(f"{name} IS NOT NULL" for name in columns))
+    yearly = valued.groupBy(F.year(date).alias("_year")).agg(*(merge(name).alias(name) for name in columns))
+    last_year = valued.agg(F.max(F.year(date))).scalar()
     handed_on = (
-        yearly.withColumn("_last_year", yearly.agg(F.max("_year")).scalar())
+        yearly.withColumn("_last_year", last_year)
         .where("_year < _last_year")
         .selectExpr("explode(sequence(_year + 1, _last_year)) AS _year", *columns)
     )
     so_far = Window.partitionBy("_year").orderBy(F.col(date).asc_nulls_first())
     return (
-        dated.unionByName(handed_on, allowMissingColumns=True)
+        dated.withColumn("_year", F.least(F.year(date), last_year))
+        .unionByName(handed_on, allowMissingColumns=True)
         .withColumns({name: merge(name).over(so_far) for name in columns})
         .where(F.col(date).isNotNull())
         .drop("_year")

@@ -21,8 +21,9 @@ def join_by_slice(
     row_id: str,
     look_up: Callable[[DataFrame], DataFrame],
     how: str = "inner",
+    nullable: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each row the facts that ``look_up`` works out for its key. Null keys equal each other.
+    """Give each row the facts that ``look_up`` works out for its key.
 
     The rows of a key are cut into slices of neighbouring ids. ``look_up`` receives one row per key and
     slice, with its size as ``slice_rows``, and may add columns, drop rows or repeat them. An ordinary key
@@ -35,7 +36,7 @@ def join_by_slice(
     on = [*keys, "_slice"]
     facts = look_up(sliced.groupBy(*on).agg(F.count("*").alias("slice_rows"))).drop("slice_rows")
     # Compressed text looks small enough to broadcast long before it is; a merge join spills instead.
-    return null_safe_join(sliced, facts.hint("merge"), on, how).drop("_slice")
+    return join_on(sliced, facts.hint("merge"), on, how, [*nullable, "_slice"]).drop("_slice")
 
 
 def salted_join(
@@ -44,20 +45,26 @@ def salted_join(
     keys: Sequence[str],
     row_id: str,
     how: str = "inner",
+    nullable: Sequence[str] = (),
     condition: str = "true",
 ) -> DataFrame:
-    """Join many rows to a much smaller table, in ``SALTS`` shares per key. Null keys equal each other."""
+    """Join many rows to a much smaller table, which is copied so that each key is joined in ``SALTS`` shares."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Spark's size estimate does not count the copies, so it is no ground for a broadcast.
-    return null_safe_join(salted, copies.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
+    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how, nullable, condition).drop("_salt")
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nullable: Sequence[str] = (),
+    condition: str = "true",
 ) -> DataFrame:
-    """Join on equally named columns, with null matching null, and on a further SQL ``condition``."""
+    """Join on equally named keys and a further SQL ``condition``. In ``nullable`` keys, null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({condition})"), how)
+    matches = [f"{key} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join([*matches, f"({condition})"])), how)
     return joined.drop(*renamed.values())

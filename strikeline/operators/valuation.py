@@ -54,8 +54,7 @@ def with_implied_vol(rows: DataFrame, lowest: float = MIN_VOL, highest: float =
 
 def with_measures(rows: DataFrame, names: Sequence[str] = MEASURES, convention: Convention = TEXTBOOK) -> DataFrame:
     """Add the named measures at the volatility ``iv``, for ``pos_size`` contracts on ``multiplier`` shares."""
-    formulas = {**WORKING_TERMS, **convention.measures}
-    return with_formulas(rows, formulas).drop(*(name for name in formulas if name not in names))
+    return with_formulas(rows, {**WORKING_TERMS, **convention.measures}, keep=names)
 
 
 def with_analytics(prepared: DataFrame, convention: Convention = TEXTBOOK) -> DataFrame:

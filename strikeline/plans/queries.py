@@ -6,7 +6,7 @@ from strikeline.functions.conventions import AS_WRITTEN, MEASURES, TEXTBOOK, Con
 from strikeline.keys import CONTRACT_DAY
 from strikeline.operators import chains, closing, point_in_time
 from strikeline.operators.quotes import QUOTE_FIELDS
-from strikeline.operators.valuation import with_implied_vol
+from strikeline.operators.valuation import with_implied_vol, with_measures
 from strikeline.plans import analytics
 from strikeline.sources.tables import Tables
 
@@ -67,8 +67,9 @@ def closing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One solved closing quote per contract and day, with the points of each smile marked."""
-    rows = Tables(spark, data_dir).closing_analytics()
-    return rows.select(*QUOTE, *RATES, "iv", "delta", "gamma", "vega", "theta", "spot", "otm")
+    measures = ("delta", "gamma", "vega", "theta")
+    rows = with_measures(Tables(spark, data_dir).closing_analytics(), measures)
+    return rows.select(*QUOTE, *RATES, "iv", *measures, "spot", "otm")
 
 
 def _prepared(spark: SparkSession, data_dir: str, convention: Convention = TEXTBOOK) -> DataFrame:

@@ -4,23 +4,29 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def write_partitioned(rows: DataFrame, path: str, *by: str, mode: str = "errorifexists") -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, *by: str, mode: str = "errorifexists", spread: Column | None = None
+) -> None:
     """Write a folder per value of ``by``. Overwriting replaces only the partitions that ``rows`` has rows for.
 
-    Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as its size calls for.
+    Rebalancing gives a quiet partition one file and splits a busy one over as many tasks as its size calls
+    for. A table with few partitions can use ``spread`` to split even the quiet ones by its values.
     """
-    writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).mode(mode).parquet(path)
+    if spread is None:
+        balanced = rows.hint("rebalance", *by)
+    else:
+        balanced = rows.withColumn("_spread", spread).hint("rebalance", *by, "_spread").drop("_spread")
+    balanced.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by).mode(mode).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *by: str, spread: Column | None = None) -> None:
     """Replace the partitions that ``rows`` has rows for, once all are written. ``rows`` may read from them."""
-    write_partitioned(rows, path, *by, mode="overwrite")
+    write_partitioned(rows, path, *by, mode="overwrite", spread=spread)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -35,16 +35,16 @@ class Tables:
     def positions(self) -> DataFrame:
         return self.raw("option_positions")
 
-    def market(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Typed quotes, rates and dividends, in the order in which operators take them."""
-        return self.quotes(), self.rates(), self.dividends()
+    def market(self, raw_quotes: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Typed quotes, rates and dividends. Jobs that pick trade dates scan less if given ``raw_quotes``."""
+        return self.raw("option_quotes") if raw_quotes else self.quotes(), self.rates(), self.dividends()
 
     def closing(self, carry: Sequence[str] = ()) -> DataFrame:
         """Each contract's closing quote of the day."""
         return closing.closing_quotes(self.quotes(), carry)
 
     def solved_closing(self, carry: Sequence[str] = ()) -> DataFrame:
-        """All closing quotes, with volatility and measures where there are any."""
+        """All closing quotes, with their implied volatility where there is one."""
         return closing.solve_closing_quotes(*self.market(), carry)
 
     def closing_analytics(self, carry: Sequence[str] = ()) -> DataFrame:

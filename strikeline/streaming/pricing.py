@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strikeline.keys import CHAIN
+from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN
 from strikeline.operators.chains import MIN_DEPTH, pairable, prepare_quotes
 from strikeline.operators.market_data import pair_with_market, with_market_rates
 from strikeline.operators.quotes import QUOTE_FIELDS, type_quotes
-from strikeline.operators.skew import join_by_slice, null_safe_join
+from strikeline.operators.skew import join_by_slice, join_on
 from strikeline.operators.valuation import with_analytics
 from strikeline.sources.parquet import distinct_days
 from strikeline.streaming.batch_table import BatchTable
@@ -68,16 +68,17 @@ def release_deep_chains(
         def with_depth(slices: DataFrame) -> DataFrame:
             arrived = F.sum("slice_rows").over(Window.partitionBy(*CHAIN))
             paired = pair_with_market(slices, rates, dividends).withColumn("arrived", arrived)
-            return null_safe_join(paired, earlier, CHAIN, "left").fillna(0, "earlier")
+            return join_on(paired, earlier, CHAIN, "left", NULLABLE_IN_CHAIN).fillna(0, "earlier")
 
         is_deep = F.expr(f"earlier + arrived >= {min_depth}")
-        rows = with_market_rates(join_by_slice(batch, CHAIN, "quote_id", with_depth)).persist()
+        counted = join_by_slice(batch, CHAIN, "quote_id", with_depth, nullable=NULLABLE_IN_CHAIN)
+        rows = with_market_rates(counted).persist()
         try:
             chains = rows.select(*CHAIN, "earlier", "arrived").distinct()
             arrivals.append(chains, batch_id)
             held.append(rows.where(~is_deep), batch_id)
             admitted = chains.where(is_deep & (F.col("earlier") < min_depth))
-            freed = null_safe_join(held.read_days(spark, days, batch_id - 1), admitted, CHAIN, "semi")
+            freed = join_on(held.read_days(spark, days, batch_id - 1), admitted, CHAIN, "semi", NULLABLE_IN_CHAIN)
             released.append(rows.where(is_deep).unionByName(freed, allowMissingColumns=True), batch_id)
         finally:
             rows.unpersist()

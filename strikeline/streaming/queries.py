@@ -1,53 +1,42 @@
 """The streaming jobs as queries over a data folder: each streams all that has arrived and returns its table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.sources.tables import Tables
-from strikeline.streaming import health, latest, matching, pricing
-from strikeline.streaming.feeds import CORRECTION_SCHEMA, QUOTE_SCHEMA, read_feed
+from strikeline.streaming import health, jobs, latest, matching, pricing
 from strikeline.workspace import new_folder
 
 
 def stream_quote_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes priced as they arrive, once each."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "quote-analytics")
-    pricing.price_quotes(_quote_feed(tables), tables.rates(), tables.dividends(), folder).awaitTermination()
-    return pricing.priced_quotes(folder).read(spark)
+    return pricing.priced_quotes(_catch_up(jobs.quote_analytics, spark, data_dir)).read(spark)
 
 
 def stream_deep_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared quotes, released once their chain is deep enough."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "deep-chains")
-    pricing.release_deep_chains(_quote_feed(tables), tables.rates(), tables.dividends(), folder).awaitTermination()
-    return pricing.released_quotes(folder).read(spark)
+    return pricing.released_quotes(_catch_up(jobs.deep_chains, spark, data_dir)).read(spark)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every contract."""
-    folder = new_folder(spark, "latest-quotes")
-    latest.track_latest_quotes(_quote_feed(Tables(spark, data_dir)), folder).awaitTermination()
-    return latest.latest_quotes(spark, folder)
+    return latest.latest_quotes(spark, _catch_up(jobs.latest_quotes, spark, data_dir))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's quotes, unusable quotes, empty markets and late quotes per 15 minutes."""
-    folder = new_folder(spark, "feed-health")
-    health.monitor_feed(_quote_feed(Tables(spark, data_dir)), folder).awaitTermination()
-    return health.feed_health(spark, folder)
+    return health.feed_health(spark, _catch_up(jobs.feed_health, spark, data_dir))
 
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that changed or withdrew a price within 48 hours."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "correction-match")
-    corrections = _feed(tables, "quote_corrections", CORRECTION_SCHEMA)
-    matching.match_corrections(_quote_feed(tables), corrections, folder).awaitTermination()
-    return matching.matched_corrections(folder).read(spark).drop("sent_dt")
-
-
-def _quote_feed(tables: Tables) -> DataFrame:
-    return _feed(tables, "option_quotes", QUOTE_SCHEMA)
+    return matching.matched_corrections(_catch_up(jobs.correction_match, spark, data_dir)).read(spark).drop("sent_dt")
 
 
-def _feed(tables: Tables, table: str, schema: str) -> DataFrame:
-    # A stream cannot be opened on a single file, but on a pattern that matches the file or folder alike.
-    return read_feed(tables.spark, tables.path(f"{{{table}}}"), schema)
+def _catch_up(job: Callable[[Tables, str], StreamingQuery], spark: SparkSession, data_dir: str) -> str:
+    """Run a job in a new folder until it has handled everything, and return that folder."""
+    folder = new_folder(spark, job.__name__)
+    job(Tables(spark, data_dir), folder).awaitTermination()
+    return folder

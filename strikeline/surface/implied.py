@@ -8,6 +8,7 @@ from strikeline.kernels.slopes import median_slope
 from strikeline.keys import EXPIRY
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.strikes import call_put_pairs
+from strikeline.operators.valuation import with_measures
 
 
 def implied_forward(analytics: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def implied_distribution(analytics: DataFrame) -> DataFrame:
     negative densities.
     """
     ladder = Window.partitionBy(*EXPIRY).orderBy("strike")
-    puts = analytics.where("opt_type = 'P'").withColumns(
+    puts = with_measures(analytics.where("opt_type = 'P'"), ["dual_delta"]).withColumns(
         {f"low_{name}": F.lag(name).over(ladder) for name in ("strike", "mid")}
         | {f"high_{name}": F.lead(name).over(ladder) for name in ("strike", "mid")}
         | {"growth": F.expr("exp(rf_rate * dte / 365)")}

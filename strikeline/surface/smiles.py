@@ -7,6 +7,7 @@ from strikeline.keys import CONTRACT_DAY, EXPIRY
 from strikeline.operators.closing import is_smile_point
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.strikes import with_nearest_knots
+from strikeline.operators.valuation import with_measures
 from strikeline.surface.term_structure import atm_iv
 
 WING_DELTA = 25
@@ -14,7 +15,7 @@ WING_DELTA = 25
 
 def delta_skew(smiles: DataFrame) -> DataFrame:
     """Each smile's skew as dealers quote it: the 25-delta risk reversal and butterfly."""
-    wings = smiles.groupBy(*EXPIRY).agg(
+    wings = with_measures(smiles, ["delta"]).groupBy(*EXPIRY).agg(
         atm_iv().alias("atm_iv"), _wing_iv("C").alias("call_iv25"), _wing_iv("P").alias("put_iv25")
     )
     return with_formulas(
@@ -54,20 +55,23 @@ def smile_fit(smiles: DataFrame, min_points: int = 5) -> DataFrame:
     The normal equations are solved in closed form from moments about the weighted means, which keeps them
     well conditioned for a smile that lies to one side of the spot.
     """
-
-    def mean(value: str) -> Column:
-        return F.expr(f"try_divide(sum(vega * {value}), sum(vega))")
-
     smile = Window.partitionBy(*EXPIRY)
     weight = F.sum("vega").over(smile)
+    means = {f"mean_{name}": F.try_divide(F.expr(f"sum(vega * {name})").over(smile), weight) for name in ("x", "iv")}
     centred = (
-        smiles.withColumn("x", F.expr("ln(strike / spot)"))
-        .withColumns({f"mean_{name}": F.try_divide(F.expr(f"sum(vega * {name})").over(smile), weight) for name in ("x", "iv")})
+        with_measures(smiles, ["vega"])
+        .withColumn("x", F.expr("ln(strike / spot)"))
+        .withColumns(means)
         .withColumns({"u": F.expr("x - mean_x"), "y": F.expr("iv - mean_iv")})
     )
-    products = ("uu", "uuu", "uuuu", "uy", "uuy", "yy")
-    moments = centred.groupBy(*EXPIRY, "mean_x", "mean_iv").agg(
-        F.count("*").alias("point_count"), *(mean(" * ".join(product)).alias(product) for product in products)
+    # Each moment is named after the product that it is the weighted mean of.
+    moments = centred.groupBy(*EXPIRY).agg(
+        F.count("*").alias("point_count"),
+        *(F.max(name).alias(name) for name in means),
+        *(
+            F.expr(f"try_divide(sum(vega * {' * '.join(product)}), sum(vega))").alias(product)
+            for product in ("uu", "uuu", "uuuu", "uy", "uuy", "yy")
+        ),
     )
     solution = {
         "lean": "try_divide(uuu, uu)",

@@ -29,26 +29,23 @@ def effective_corrections(corrections: DataFrame) -> DataFrame:
     return known.groupBy("quote_id").agg(F.max(F.struct(*columns)).alias("latest")).select("quote_id", "latest.*")
 
 
-def store_quotes(raw: DataFrame, path: str) -> DataFrame:
-    """Create the table with one row per ``quote_id`` and return it."""
+def store_quotes(raw: DataFrame, path: str) -> None:
+    """Create the table with one row per ``quote_id``."""
     rows = raw.distinct().selectExpr(
-        "*",
-        "'original' AS origin",
-        "false AS withdrawn",
-        "bigint(NULL) AS correction_id",
-        "timestamp(NULL) AS corrected_at",
-        f"{_ID_RANGE} AS id_range",
+        "*", "'original' AS origin", "false AS withdrawn", "bigint(NULL) AS correction_id", "timestamp(NULL) AS corrected_at"
     )
-    write_partitioned(rows, path, "id_range", spread=F.expr(_FILE_IN_RANGE))
-    return read_table(raw.sparkSession, path, rows.schema)
+    write_partitioned(rows.withColumn("id_range", F.expr(_ID_RANGE)), path, "id_range", spread=F.expr(_FILE_IN_RANGE))
+    # A file without rows, from which a merge learns the columns without listing the table, even an empty one.
+    rows.where("false").write.mode("append").parquet(f"{path}/id_range=0")
 
 
-def merge_corrections(stored: DataFrame, corrections: DataFrame, path: str, set_aside_path: str) -> DataFrame:
-    """Merge corrections into ``stored``, the table at ``path``, and return the quotes that it then holds.
+def merge_corrections(corrections: DataFrame, path: str, set_aside_path: str) -> DataFrame:
+    """Merge corrections into the table at ``path`` and return the quotes that it then holds.
 
     Corrections of unknown kind are added to the table at ``set_aside_path``, once each.
     """
-    spark = stored.sparkSession
+    spark = corrections.sparkSession
+    schema = spark.read.parquet(f"{path}/id_range=0").schema.add("id_range", "integer")
     changes = effective_corrections(corrections).selectExpr("quote_id", "struct(*) AS change")
     ranges = [row[0] for row in corrections.where(_KNOWN_KIND).selectExpr(_ID_RANGE).distinct().collect()]
     is_newer = "correction_id IS NULL OR (change.sent_at, change.correction_id) > (corrected_at, correction_id)"
@@ -60,7 +57,7 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame, path: str, set_
         "id_range": _ID_RANGE,
     }
     merged = (
-        read_partitions(spark, path, stored.schema, "id_range", ranges)
+        read_partitions(spark, path, schema, "id_range", ranges)
         .join(changes, "quote_id", "full")
         .withColumn("applies", F.expr(f"change IS NOT NULL AND ({is_newer})"))
         .withColumns({name: F.expr(f"IF(applies, {value}, {name})") for name, value in updates.items()})
@@ -70,4 +67,4 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame, path: str, set_
     set_aside = read_table(spark, set_aside_path, corrections.schema)
     unknown = corrections.where(f"NOT {_KNOWN_KIND}").distinct().join(set_aside, "correction_id", "anti")
     unknown.write.mode("append").parquet(set_aside_path)
-    return read_table(spark, path, stored.schema).where("NOT withdrawn")
+    return read_table(spark, path, schema).where("NOT withdrawn")

@@ -73,8 +73,8 @@ def merge_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw quotes, merge the correction feed into them, and list the quotes that remain."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "corrected-quotes")
     path = f"{folder}/quotes"
-    stored = corrections.store_quotes(tables.raw("option_quotes"), path)
-    merged = corrections.merge_corrections(stored, tables.raw("quote_corrections"), path, f"{folder}/set_aside")
+    corrections.store_quotes(tables.raw("option_quotes"), path)
+    merged = corrections.merge_corrections(tables.raw("quote_corrections"), path, f"{folder}/set_aside")
     return merged.select("quote_id", *QUOTE_FIELDS, "dealer", "origin", "correction_id")
 
 

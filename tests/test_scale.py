@@ -34,8 +34,9 @@ def plan_of(capsys):
 
 
 def one_chain(spark, quote_id):
+    """The rows are stored first; as literals, the optimiser would fold the join keys away."""
     fields = {name: F.lit(value) for name, value in quote().items()}
-    return type_quotes(spark.range(0, ROWS, numPartitions=8).withColumns(fields | {"quote_id": quote_id}))
+    return type_quotes(materialize(spark.range(0, ROWS, numPartitions=8).withColumns(fields | {"quote_id": quote_id})))
 
 
 def largest_task(rows):

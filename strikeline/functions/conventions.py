@@ -16,14 +16,18 @@ WORKING_TERMS = {
     "_shares": "double(pos_size) * multiplier",
     "_carry": "rf_rate - div_rate",
     "_yield_discount": "exp(-div_rate * _years)",
-    "_rate_discount": "exp(-rf_rate * _years)",
     "_total_vol": "nullif(iv * sqrt(_years), 0)",
-    "_d1": "(ln(try_divide(undly_price, strike)) + _carry * _years) / _total_vol + _total_vol / 2",
+    "_d1": "(ln(try_divide(undly_price, strike)) + _carry * _years) / _total_vol + 0.5D * _total_vol",
     "_d2": "_d1 - _total_vol",
     "_density": normal_density("_d1"),
     "_n1": normal_probability("_side * _d1"),
     "_n2": normal_probability("_side * _d2"),
-    "_d1_drift": "2 * _carry * _years / _total_vol - _d2",
+    # The value per share is the spot times the first weight plus the strike times the second.
+    "_spot_weight": "_side * _yield_discount * _n1",
+    "_strike_weight": "-_side * exp(-rf_rate * _years) * _n2",
+    # How fast the log of total volatility, and d1, grow with the years to expiry.
+    "_vol_growth": "0.5D / _years",
+    "_d1_growth": "_carry / _total_vol - _d2 * _vol_growth",
 }
 
 
@@ -41,15 +45,15 @@ TEXTBOOK = Convention(
         "div_rate": "div_value",
     },
     measures={
-        "fairvalue": "_side * (undly_price * _yield_discount * _n1 - strike * _rate_discount * _n2)",
-        "delta": "_side * _yield_discount * _n1 * _shares",
-        "vega": "undly_price * _yield_discount * _density * sqrt(_years) * _shares / 100",
-        "theta": """(undly_price * _yield_discount * (_side * div_rate * _n1 - _density * iv / 2 / sqrt(_years))
-                     - _side * rf_rate * strike * _rate_discount * _n2) * _shares / 365""",
+        "fairvalue": "undly_price * _spot_weight + strike * _strike_weight",
+        "delta": "_spot_weight * _shares",
+        "vega": "0.01D * undly_price * _yield_discount * _density * sqrt(_years) * _shares",
+        "theta": """(undly_price * (div_rate * _spot_weight - _yield_discount * _density * _total_vol * _vol_growth)
+                     + rf_rate * strike * _strike_weight) * _shares / 365""",
         "gamma": "_yield_discount * _density * _shares / undly_price / _total_vol",
-        "dual_delta": "-_side * _rate_discount * _n2 * _shares",
-        "charm": "_yield_discount * (_side * div_rate * _n1 - _density * _d1_drift / 2 / _years) * _shares",
-        "color": "-gamma * (2 * div_rate * _years + 1 + _d1 * _d1_drift) / 2 / _years",
+        "dual_delta": "_strike_weight * _shares",
+        "charm": "(div_rate * _spot_weight - _yield_discount * _density * _d1_growth) * _shares",
+        "color": "-gamma * (div_rate + _vol_growth + _d1 * _d1_growth)",
         "vomma": "vega * _d1 * _d2 / iv",
         "vanna": "vega / undly_price * (1 - _d1 / _total_vol)",
         "decay_rate": "try_divide(try_divide(theta, _shares), fairvalue)",
@@ -78,12 +82,11 @@ AS_WRITTEN = Convention(
         **TEXTBOOK.measures,
         "delta": "_side * _n1 * _shares",
         "vega": "undly_price * _density * sqrt(_years) * _shares / 100",
-        "theta": """(-undly_price * _density * iv / 2 / sqrt(_years)
+        "theta": """(-undly_price * _density * _total_vol * _vol_growth
                      - _side * _carry * strike * exp(-_carry * _years) * _n2) * _shares / 365""",
         "gamma": "_density * _shares / undly_price / _total_vol",
-        "charm": """_yield_discount * _shares
-                    * (div_rate * IF(_side > 0, _n1, 1 - _n1) - _density * _d1_drift / 2 / _years)""",
-        "color": "-_yield_discount * gamma * (2 * div_rate * _years + 1 + _d1 * _d1_drift) / undly_price",
+        "charm": "_yield_discount * (div_rate * IF(_side > 0, _n1, 1 - _n1) - _density * _d1_growth) * _shares",
+        "color": "-_yield_discount * gamma * (1 + 2 * _years * (div_rate + _d1 * _d1_growth)) / undly_price",
         "vomma": "vega * IF(_side > 0, _n1 * _n2, (1 - _n1) * (1 - _n2)) / iv",
     },
 )

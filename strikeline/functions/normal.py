@@ -8,7 +8,7 @@ _FAR_TAIL = 40
 
 def normal_density(z: str) -> str:
     """The density at the SQL expression ``z``."""
-    return f"(exp(-({z}) * ({z}) / 2) / {SQRT_TWO_PI!r}D)"
+    return f"({1 / SQRT_TWO_PI!r}D * exp(-0.5D * ({z}) * ({z})))"
 
 
 def normal_probability(z: str) -> str:

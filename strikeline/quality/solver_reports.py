@@ -1,6 +1,6 @@
 """Reports on the pricing itself: where it fails, and how much the choice of formulas matters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.functions.buckets import moneyness, term
@@ -33,17 +33,23 @@ def convention_gap_report(paired: DataFrame) -> DataFrame:
     for label, convention in (("textbook", TEXTBOOK), ("legacy", AS_WRITTEN)):
         priced = with_analytics(with_formulas(both, convention.rates), convention)
         both = priced.withColumnsRenamed({name: f"{label}_{name}" for name in COMPARED})
-    values = ", ".join(f"struct(textbook_{name} AS textbook, legacy_{name} AS legacy)" for name in COMPARED)
-    gaps = (
-        both.selectExpr("trade_dt", f"posexplode(array({values})) AS (measure, value)")
-        .selectExpr("trade_dt", "measure", "value.*", "abs(value.textbook - value.legacy) AS gap")
-        .groupBy("trade_dt", "measure")
-        .agg(
-            F.count("gap").alias("both_rows"),
-            F.expr("count_if((textbook IS NULL) <> (legacy IS NULL))").alias("one_side_rows"),
-            F.avg("gap").alias("mean_abs_gap"),
-            F.max("gap").alias("max_abs_gap"),
-            F.expr("avg(IF(legacy IS NULL, NULL, abs(textbook)))").alias("mean_abs_textbook"),
-        )
+    totals = both.groupBy("trade_dt").agg(*(_gap_summary(name).alias(name) for name in COMPARED))
+    return totals.unpivot("trade_dt", list(COMPARED), "measure", "gap").selectExpr(
+        "trade_dt",
+        "measure",
+        "gap.both_rows",
+        "gap.any_rows - gap.both_rows AS one_side_rows",
+        "gap.total / gap.both_rows AS mean_abs_gap",
+        "gap.largest AS max_abs_gap",
+        "gap.textbook_total / gap.both_rows AS mean_abs_textbook",
+    )
+
+
+def _gap_summary(measure: str) -> Column:
+    textbook, legacy = f"textbook_{measure}", f"legacy_{measure}"
+    gap = f"abs({textbook} - {legacy})"
+    return F.expr(
+        f"""struct(count({gap}) AS both_rows, count(coalesce({textbook}, {legacy})) AS any_rows,
+                   sum({gap}) AS total, max({gap}) AS largest,
+                   sum(nvl2({legacy}, abs({textbook}), NULL)) AS textbook_total)"""
     )
-    return gaps.withColumn("measure", F.lit(list(COMPARED))[F.col("measure")])

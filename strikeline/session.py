@@ -14,7 +14,9 @@ SETTINGS = {
     # still worth spreading over all cores. Neither setting affects a large input.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # The JVM never compiles a longer method, so Spark should fall back to smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,12 +43,18 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
-def _read(spark: SparkSession, table: str, folders: str, schema: StructType | str) -> DataFrame:
+def _read(spark: SparkSession, table: str, pattern: str, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    try:
-        stored = spark.read.schema(schema).option("basePath", table).parquet(folders)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folders = _existing(spark, pattern)
+    if not folders:
         return spark.range(1).where("false").select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
+    stored = spark.read.schema(schema).option("basePath", table).parquet(*folders)
     return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
+def _existing(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, on any file system that Spark can read."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or ()]

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from strikeline.functions.conventions import MEASURES
 from strikeline.functions.numeric import is_finite, total
-from strikeline.keys import BOOK_DAY, CONTRACT
+from strikeline.keys import BOOK_DAY, CONTRACT, EXPIRY
 from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import with_days_to_expiry
 from strikeline.operators.running import as_of
 from strikeline.operators.skew import join_by_slice, salted_join
+from strikeline.operators.strikes import with_nearest_knots
 from strikeline.operators.valuation import floor_zero_vol, with_measures
 
 # The desk's marks and the model inputs that they stand for.
@@ -41,6 +42,12 @@ def value_positions(positions: DataFrame, measures: Sequence[str] = POSITION_MEA
     return with_measures(checked.withColumn("iv", F.expr("IF(valid, vol, NULL)")), measures)
 
 
+def with_repricing_gain(valued: DataFrame, spot: str, vol: str) -> DataFrame:
+    """Add each valued lot's ``gain`` from pricing it at the SQL expressions ``spot`` and ``vol`` instead."""
+    moved = valued.withColumns({"undly_price": F.expr(spot), "iv": F.expr(vol), "value_before": F.col("fairvalue")})
+    return with_measures(moved, ["fairvalue"]).withColumn("gain", F.expr("shares * (fairvalue - value_before)"))
+
+
 def mark_to_market(positions: DataFrame, closing: DataFrame) -> DataFrame:
     """Set each lot's own valuation against the latest closing quote of its contract, however old."""
     prices = closing.select(*CONTRACT, "trade_dt", "quote_id", "mid")
@@ -63,6 +70,27 @@ def mark_to_market(positions: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
+def mark_vol_check(positions: DataFrame, smiles: DataFrame) -> DataFrame:
+    """Verify the desk's volatility for each lot against the market's smile of that expiry and day.
+
+    ``market_vol`` is linear in strike, so the contract itself need not be quoted, and null beyond the smile.
+    ``overstatement`` is the value that the lot would lose if it were marked at that volatility.
+    """
+    knots = smiles.select(*EXPIRY, "strike", "iv")
+
+    def with_market_vol(slices: DataFrame) -> DataFrame:
+        probes = slices.withColumn("trade_dt", F.col("as_of")).dropna(subset=[*EXPIRY, "strike"])
+        is_knot = F.col("iv").isNotNull()
+        read = with_nearest_knots(probes.unionByName(knots, allowMissingColumns=True), EXPIRY, "strike", "iv", is_knot)
+        return read.where(~is_knot).selectExpr(*slices.columns, "on_curve AS market_vol")
+
+    lots = join_by_slice(positions, ("symbol", "as_of", "exp_dt", "strike"), "position_id", with_market_vol, "left")
+    remarked = with_repricing_gain(value_positions(lots, ["fairvalue"]), spot="mark_spot", vol="market_vol")
+    return remarked.selectExpr(
+        "position_id", *BOOK_DAY, "symbol", "vol", "market_vol", "vol - market_vol AS vol_gap", "-gain AS overstatement"
+    )
+
+
 def expiry_settlement(positions: DataFrame, spots: DataFrame) -> DataFrame:
     """The cash that each book receives for the lots that expire each day, at that day's spot.
 

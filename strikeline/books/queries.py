@@ -34,12 +34,23 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.historical_var(_valued(spark, data_dir), daily_spots(Tables(spark, data_dir).closing()))
 
 
+def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's value at risk against the loss of the following day."""
+    return scenarios.var_backtest(_valued(spark, data_dir), daily_spots(Tables(spark, data_dir).closing()))
+
+
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's own valuation against the latest market price of its contract."""
     tables = Tables(spark, data_dir)
     return positions.mark_to_market(tables.positions(), tables.closing())
 
 
+def mark_vol_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The desk's volatility for each position against the market's smile, and what the gap is worth."""
+    tables = Tables(spark, data_dir)
+    return positions.mark_vol_check(tables.positions(), tables.smiles())
+
+
 def expiry_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash settlement of the positions that expire each day."""
     tables = Tables(spark, data_dir)

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikeline.books.positions import with_repricing_gain
+from strikeline.functions.numeric import total
 from strikeline.history.volatility import with_returns
 from strikeline.keys import BOOK_DAY
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.skew import salted_join
-from strikeline.operators.valuation import MIN_VOL, with_measures
+from strikeline.operators.valuation import MIN_VOL
 from strikeline.workspace import materialize
 
 SPOT_SHOCKS_PCT = (-20, -10, -5, 0, 5, 10, 20)
@@ -17,6 +19,9 @@ VOL_SHOCKS_PTS = (-5, 0, 5, 10)
 LOOKBACK_DAYS = 365
 # Value at risk is exceeded in one scenario out of this many.
 SCENARIOS_PER_BREACH = 20
+# Long enough to bridge a weekend with holidays.
+BACKTEST_DAYS = 7
+CENT = 0.01
 
 
 def stress_grid(
@@ -39,7 +44,7 @@ def stress_grid(
         },
     )
     return (
-        _with_gain(shocked, spot="mark_spot + spot_move", vol="shocked_vol")
+        with_repricing_gain(shocked, spot="mark_spot + spot_move", vol="shocked_vol")
         .groupBy(*BOOK_DAY, "spot_shock_pct", "vol_shock_pts")
         .agg(F.sum("gain").alias("full_pnl"), F.sum("predicted").alias("greek_pnl"))
     )
@@ -51,25 +56,42 @@ def historical_var(valued: DataFrame, spots: DataFrame) -> DataFrame:
     A scenario is a date on which any symbol has a return. A lot is repriced only for the dates on which its
     own symbol moved; the scenarios that leave a book untouched are added as zeros at the end.
     """
-    returns = materialize(
-        with_returns(spots).dropna(subset="log_return").selectExpr("symbol", "trade_dt AS scenario", "log_return")
+    return _value_at_risk(valued.where("valid"), _returns(spots))
+
+
+def var_backtest(valued: DataFrame, spots: DataFrame) -> DataFrame:
+    """Set each value at risk against the loss that the same lots made in the next day's price moves.
+
+    The next day is the first scenario date within ``BACKTEST_DAYS``; without one there is no row. For a sound
+    model the book's ``breach_rate`` so far settles near 5 percent.
+    """
+    lots, returns = valued.where("valid"), _returns(spots)
+    following = _calendar(returns, -BACKTEST_DAYS, -1, F.min("scenario").alias("scenario"))
+    moved = salted_join(lots.join(following, "as_of"), returns, ["symbol", "scenario"], "position_id", "left")
+    outcomes = _repriced(moved).groupBy(*BOOK_DAY, F.col("scenario").alias("next_dt")).agg(
+        (0 - total("gain")).alias("next_loss")
+    )
+    tested = _value_at_risk(lots, returns).join(outcomes, list(BOOK_DAY)).selectExpr(
+        *BOOK_DAY, "next_dt", "var95", "next_loss", f"next_loss > var95 + {CENT}D AS breach"
     )
+    so_far = Window.partitionBy("book_id").orderBy("as_of")
+    return tested.withColumn("breach_rate", F.expr("avg(int(breach))").over(so_far))
+
+
+def _returns(spots: DataFrame) -> DataFrame:
+    moves = with_returns(spots).dropna(subset="log_return")
+    return materialize(moves.selectExpr("symbol", "trade_dt AS scenario", "log_return"))
+
+
+def _value_at_risk(lots: DataFrame, returns: DataFrame) -> DataFrame:
     losses = (
-        _scenario_gains(valued.where("valid"), returns)
+        _repriced(_with_past_moves(lots, returns))
         .groupBy(*BOOK_DAY, "scenario")
         .agg((0 - F.sum("gain")).alias("loss"))
         .groupBy(*BOOK_DAY)
         .agg(F.collect_list("loss").alias("losses"))
     )
-    scenario_counts = (
-        returns.select("scenario")
-        .distinct()
-        .selectExpr("scenario", f"explode(sequence(0, {LOOKBACK_DAYS - 1})) AS age")
-        .groupBy(F.date_add("scenario", "age").alias("as_of"))
-        .agg(F.count("*").alias("scenario_count"))
-    )
-    # One row per calendar day, whatever the number of symbols or books.
-    books = losses.join(F.broadcast(scenario_counts), "as_of")
+    books = losses.join(_calendar(returns, 0, LOOKBACK_DAYS - 1, F.count("*").alias("scenario_count")), "as_of")
     falling = "sort_array(concat(losses, array_repeat(0D, int(scenario_count) - size(losses))), false)"
     worst = F.expr(f"slice({falling}, 1, int(ceil(scenario_count / {SCENARIOS_PER_BREACH})))")
     return books.withColumn("worst", worst).selectExpr(
@@ -80,17 +102,27 @@ def historical_var(valued: DataFrame, spots: DataFrame) -> DataFrame:
     )
 
 
-def _scenario_gains(lots: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each lot's ``gain`` in every scenario that moves its symbol; a single row of nulls if none does."""
+def _calendar(returns: DataFrame, youngest: int, oldest: int, summary: Column) -> DataFrame:
+    """For every ``as_of``, a summary of the scenario dates whose age in days lies in the given range."""
+    days = (
+        returns.select("scenario")
+        .distinct()
+        .selectExpr("scenario", f"explode(sequence({youngest}, {oldest})) AS age")
+        .groupBy(F.date_add("scenario", "age").alias("as_of"))
+        .agg(summary)
+    )
+    # One row per calendar day, whatever the number of symbols or books.
+    return F.broadcast(days)
+
+
+def _with_past_moves(lots: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each lot once per scenario of its lookback that moves its symbol; once, with nulls, if none does."""
     # A year's lookback reaches into at most one earlier calendar year, which makes the year an equality key.
     moves = returns.withColumn("_year", F.expr("explode(array(year(scenario), year(scenario) + 1))"))
     in_reach = f"datediff(as_of, scenario) BETWEEN 0 AND {LOOKBACK_DAYS - 1}"
     dated = lots.withColumn("_year", F.year("as_of"))
-    moved = salted_join(dated, moves, ["symbol", "_year"], "position_id", "left", condition=in_reach)
-    return _with_gain(moved, spot="mark_spot * exp(log_return)", vol="vol")
+    return salted_join(dated, moves, ["symbol", "_year"], "position_id", "left", condition=in_reach)
 
 
-def _with_gain(valued: DataFrame, spot: str, vol: str) -> DataFrame:
-    """Add each lot's ``gain`` from repricing it at the SQL expressions ``spot`` and ``vol``."""
-    moved = valued.withColumns({"undly_price": F.expr(spot), "iv": F.expr(vol), "value_before": F.col("fairvalue")})
-    return with_measures(moved, ["fairvalue"]).withColumn("gain", F.expr("shares * (fairvalue - value_before)"))
+def _repriced(moved: DataFrame) -> DataFrame:
+    return with_repricing_gain(moved, spot="mark_spot * exp(log_return)", vol="vol")

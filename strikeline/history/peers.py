@@ -49,8 +49,12 @@ def _change_series(vols: DataFrame) -> DataFrame:
     steps = vols.withColumns(
         {"period": F.shiftleft(F.lag(day).over(series), 32) + day, "change": F.col("iv30") - F.lag("iv30").over(series)}
     )
-    collected = steps.dropna(subset="change").groupBy("symbol").agg(F.expr("collect_list(struct(period, change)) AS steps"))
-    return collected.selectExpr("symbol", "steps.period AS periods", "steps.change AS changes")
+    return (
+        steps.dropna(subset="change")
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("period", "change")).alias("steps"))
+        .selectExpr("symbol", "steps.period AS periods", "steps.change AS changes")
+    )
 
 
 def _best_in_tile(peers: int, min_shared: int) -> Callable[[pd.DataFrame], pd.DataFrame]:

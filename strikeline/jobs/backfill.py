@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.functions.conventions import TEXTBOOK, Convention
-from strikeline.operators.quotes import quotes_of_days, trade_dates
+from strikeline.operators.quotes import on_trade_dates, trade_dates, type_quotes
 from strikeline.plans.analytics import option_analytics
 from strikeline.sources.parquet import distinct_days, read_table, replace_partitions
 
@@ -41,7 +41,7 @@ def backfill_analytics(
     if run_no is None:
         run_no = (finished.agg(F.max("run_no")).first()[0] or 0) + 1
     for step in batched(pending, days_per_step):
-        analytics = option_analytics(quotes_of_days(quotes, step), rates, dividends, convention)
+        analytics = option_analytics(type_quotes(on_trade_dates(quotes, step)), rates, dividends, convention)
         replace_partitions(analytics, analytics_path(folder), "trade_dt")
         days = F.explode(F.lit([day.isoformat() for day in step]).cast("array<date>"))
         record = spark.range(0, 1, numPartitions=1).select(days.alias("trade_dt"), F.lit(run_no).alias("run_no"))

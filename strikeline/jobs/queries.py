@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strikeline.jobs import backfill, corrections, loading, publishing, refresh
 from strikeline.keys import SYMBOL_DAY
 from strikeline.operators.chains import chain_depth
-from strikeline.operators.quotes import QUOTE_FIELDS, is_late, quotes_of_days
+from strikeline.operators.quotes import QUOTE_FIELDS, is_late, on_trade_dates, type_quotes
 from strikeline.plans.analytics import option_analytics
 from strikeline.sources.database import session_database
 from strikeline.sources.parquet import distinct_days, read_table
@@ -30,7 +30,7 @@ def append_daily_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, database, table = Tables(spark, data_dir), session_database(spark), f"analytics_{uuid.uuid4().hex[:12]}"
     quotes, rates, dividends = tables.market(raw_quotes=True)
     *earlier, latest = _priced_days(tables) or [date.max]
-    database.write(option_analytics(quotes_of_days(quotes, earlier), rates, dividends), table)
+    database.write(option_analytics(type_quotes(on_trade_dates(quotes, earlier)), rates, dividends), table)
     for _ in range(2):
         publishing.append_daily_analytics(quotes, rates, dividends, latest, database, table)
     appended = F.expr(f"trade_dt = DATE '{latest}'").alias("appended")

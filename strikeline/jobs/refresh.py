@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from strikeline.jobs.corrections import effective_corrections
 from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN
 from strikeline.operators.chains import pairable, prepare_quotes
-from strikeline.operators.quotes import QUOTE_FIELDS, quotes_of_days, type_quotes
+from strikeline.operators.quotes import QUOTE_FIELDS, on_trade_dates, type_quotes
 from strikeline.operators.skew import join_on, salted_join
 from strikeline.operators.valuation import with_implied_vol
 from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions, write_partitioned
@@ -32,22 +32,22 @@ class TouchedChains:
         size = F.expr("sum(64 + octet_length(concat_ws('', symbol, opt_type)))")
         bytes_per_day = dict(self._chains.groupBy("trade_dt").agg(size).collect())
         self._is_small = sum(bytes_per_day.values()) <= BROADCAST_BYTES
-        self.days = sorted(bytes_per_day)
+        self._days = sorted(bytes_per_day)
 
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to these chains."""
-        return self._filter(rows, "semi")
+    def quotes(self, feed: DataFrame) -> DataFrame:
+        """The typed quotes of these chains."""
+        return self._filter(type_quotes(on_trade_dates(feed, self._days)), "semi")
 
     def stored(self, path: str, schema: StructType) -> DataFrame:
         """The rows that the table at ``path`` holds for these chains."""
-        return self.inside(read_partitions(self._chains.sparkSession, path, schema, "trade_dt", self.days))
+        return self._filter(read_partitions(self._chains.sparkSession, path, schema, "trade_dt", self._days), "semi")
 
     def replace(self, path: str, rows: DataFrame, changes: DataFrame) -> None:
         """Make ``rows`` the table's rows for these chains, on the trade dates that occur in ``changes``."""
         days = distinct_days(changes, "trade_dt")
         if days:
             others = self._filter(read_partitions(rows.sparkSession, path, rows.schema, "trade_dt", days), "anti")
-            replace_partitions(others.unionByName(quotes_of_days(rows, days)), path, "trade_dt")
+            replace_partitions(others.unionByName(on_trade_dates(rows, days)), path, "trade_dt")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:
@@ -68,7 +68,7 @@ def refresh_late_chains(
     A chain is ``admitted`` if it only now is deep enough, which also brings in its punctual quotes.
     """
     touched = TouchedChains(pairable(type_quotes(late)))
-    fresh = materialize(prepare_quotes(touched.inside(quotes_of_days(quotes, touched.days)), rates, dividends))
+    fresh = materialize(prepare_quotes(touched.quotes(quotes), rates, dividends))
     counts = _compare(touched.stored(path, fresh.schema), fresh, CHAIN).where("rows_before <> rows_after")
     change = "IF(rows_before = 0, 'admitted', 'grown') AS change"
     changes = materialize(counts.selectExpr(*CHAIN, change, "rows_before", "rows_after"))
@@ -92,10 +92,10 @@ def restate_corrected_chains(
     corrected = materialize(effective_corrections(corrections))
     replacements = type_quotes(corrected.where("change_kind = 'U'").select(*_QUOTE))
     placed = pairable(replacements).select("quote_id", *CHAIN)
-    left = read_table(quotes.sparkSession, path, placed.schema).join(corrected, "quote_id", "semi")
-    touched = TouchedChains(left.unionByName(placed))
+    vacated = read_table(quotes.sparkSession, path, placed.schema).join(corrected, "quote_id", "semi")
+    touched = TouchedChains(vacated.unionByName(placed))
 
-    unchanged = touched.inside(quotes_of_days(quotes.select(*_QUOTE), touched.days)).join(corrected, "quote_id", "anti")
+    unchanged = touched.quotes(quotes.select(*_QUOTE)).join(corrected, "quote_id", "anti")
     fresh = materialize(_implied_vols(unchanged.unionByName(replacements), rates, dividends))
     stored = touched.stored(path, fresh.schema)
     counts = _compare(stored.where("is_current"), fresh, _IDENTITY)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.functions.buckets import moneyness, term
+from strikeline.keys import CONTRACT_DAY
 from strikeline.operators.frames import computed_once
 from strikeline.operators.quantiles import exact_quantiles
 from strikeline.operators.quotes import is_two_sided, usable_quotes
@@ -32,8 +33,7 @@ def liquidity_by_bucket(quotes: DataFrame) -> DataFrame:
     buckets = {"trade_month": F.trunc("trade_dt", "month"), "term": term(), "moneyness": moneyness()}
     keys = ("symbol", *buckets)
     spreads = (
-        computed_once(usable_quotes(quotes), "bid", "ask")
-        .where(is_two_sided())
+        _two_sided(quotes)
         .withColumns(buckets)
         .selectExpr("quote_id", *keys, "(ask - bid) / mid AS spread", "int(bid = 0) AS no_bids")
         .distinct()
@@ -42,3 +42,30 @@ def liquidity_by_bucket(quotes: DataFrame) -> DataFrame:
     return exact_quantiles(spreads, keys, "spread", quantiles, sums=["no_bids"]).selectExpr(
         *keys, "row_count AS quote_count", *quantiles, "no_bids / row_count AS no_bid_share"
     )
+
+
+def best_bid_offer(quotes: DataFrame) -> DataFrame:
+    """The highest bid and lowest ask among each dealer's last two-sided quote of a contract and day.
+
+    On equal prices the earlier quote has priority. Where the bid meets the ask the market is ``locked``, and
+    where it is higher ``crossed``: one dealer could be bought from and another sold to at a profit.
+    """
+    last_quotes = (
+        _two_sided(quotes)
+        .groupBy(*CONTRACT_DAY, "dealer")
+        .agg(F.max(F.struct("sent_at", "quote_id", "bid", "ask")).alias("last"))
+        .select(*CONTRACT_DAY, "dealer", "last.*")
+    )
+    best = last_quotes.groupBy(*CONTRACT_DAY).agg(
+        F.count("*").alias("dealer_count"),
+        F.max("bid").alias("best_bid"),
+        F.expr("min_by(dealer, struct(-bid, sent_at, quote_id))").alias("bid_dealer"),
+        F.min("ask").alias("best_ask"),
+        F.expr("min_by(dealer, struct(ask, sent_at, quote_id))").alias("ask_dealer"),
+    )
+    state = "CASE WHEN best_bid > best_ask THEN 'crossed' WHEN best_bid = best_ask THEN 'locked' ELSE 'normal' END"
+    return best.withColumn("market_state", F.expr(state))
+
+
+def _two_sided(quotes: DataFrame) -> DataFrame:
+    return computed_once(usable_quotes(quotes), "bid", "ask").where(is_two_sided())

@@ -44,6 +44,11 @@ def liquidity_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.liquidity_by_bucket(Tables(spark, data_dir).quotes())
 
 
+def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's best closing bid and ask across dealers, with locked and crossed markets marked."""
+    return activity.best_bid_offer(Tables(spark, data_dir).quotes())
+
+
 def approx_iv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated range of implied volatility per symbol and term, and for the market."""
     return estimates.approx_iv_quantiles(with_implied_vol(prepare_quotes(*Tables(spark, data_dir).market())))

@@ -22,8 +22,11 @@ def svi_calibration(smiles: DataFrame, min_points: int = 10) -> DataFrame:
     points = with_total_variance(smiles).groupBy(*EXPIRY).agg(
         F.count("*").alias("point_count"), F.expr("sort_array(collect_list(struct(k, total_var)))").alias("points")
     )
-    fits = points.where(F.col("point_count") >= min_points).withColumn("fit", over_points(fit_svi, F.col("points"), _SVI))
-    return fits.select(*EXPIRY, "point_count", "fit.*")
+    return (
+        points.where(F.col("point_count") >= min_points)
+        .withColumn("fit", over_points(fit_svi, F.col("points"), _SVI))
+        .select(*EXPIRY, "point_count", "fit.*")
+    )
 
 
 def arbitrage_free_surface(smiles: DataFrame) -> DataFrame:
@@ -53,8 +56,10 @@ def surface_variance(k: str) -> Column:
 def monotone_price_repair(closing: DataFrame) -> DataFrame:
     """Change each chain's mids as little as possible so that calls never rise and puts never fall with the strike."""
     by_rising_value = F.expr("struct(IF(opt_type = 'C', -strike, strike) AS place, quote_id, strike, mid)")
-    chains = closing.repartition(*CHAIN).groupBy(*CHAIN).agg(F.sort_array(F.collect_list(by_rising_value)).alias("quote"))
-    repaired = chains.withColumn("repaired_mid", over_points(nearest_rising, F.arrays_zip("quote.mid"), "array<double>"))
+    ladder = F.sort_array(F.collect_list(by_rising_value))
+    chains = closing.repartition(*CHAIN).groupBy(*CHAIN).agg(ladder.alias("quote"))
+    in_order = over_points(nearest_rising, F.arrays_zip("quote.mid"), "array<double>")
+    repaired = chains.withColumn("repaired_mid", in_order)
     return repaired.selectExpr(*CHAIN, "inline(arrays_zip(quote, repaired_mid))").selectExpr(
         "quote.quote_id",
         *CHAIN,

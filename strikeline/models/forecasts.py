@@ -70,12 +70,11 @@ def expiry_itm_model(solved_closing: DataFrame, penalty: float = 0.0005) -> Data
         )
     )
     finals = closes.selectExpr("symbol", "trade_dt AS exp_dt", "spot AS final_spot").distinct()
-    labelled = materialize(
-        salted_join(closes.dropna(subset="iv"), finals, ["symbol", "exp_dt"], "quote_id", "left").selectExpr(
-            "quote_id", "model_prob", "iv", "is_call", "IF(is_call = 1, final_spot > strike, final_spot < strike) AS expired_itm"
-        )
-    )
-    probability = _fit_logistic(labelled, ["model_prob", "iv", "is_call"], "expired_itm", penalty)
+    settled = salted_join(closes.dropna(subset="iv"), finals, ["symbol", "exp_dt"], "quote_id", "left")
+    features = ["model_prob", "iv", "is_call"]
+    outcome = "IF(is_call = 1, final_spot > strike, final_spot < strike) AS expired_itm"
+    labelled = materialize(settled.selectExpr("quote_id", *features, outcome))
+    probability = _fit_logistic(labelled, features, "expired_itm", penalty)
     return labelled.select("quote_id", "model_prob", "expired_itm", probability.alias("itm_prob"))
 
 
@@ -96,9 +95,9 @@ def spread_cost_model(closing: DataFrame) -> DataFrame:
     The log spread is linear in ``SPREAD_FEATURES``, plus the dealer's habit in that symbol: its mean training
     residual, shrunk towards zero, and zero for a pair never seen. Bid and ask are never inputs.
     """
-    observed = closing.withColumn("actual_spread", F.expr("IF(bid >= 0 AND bid < ask, ask - bid, NULL)"))
     inputs = ("dealer", "opt_type", "dte", "strike", "undly_price", "mid", "volume", "open_int")
-    quotes = with_formulas(materialize(observed.select("quote_id", *SYMBOL_DAY, *inputs, "actual_spread")), SPREAD_FEATURES)
+    target = "IF(bid >= 0 AND bid < ask, ask - bid, NULL) AS actual_spread"
+    quotes = with_formulas(materialize(closing.selectExpr("quote_id", *SYMBOL_DAY, *inputs, target)), SPREAD_FEATURES)
     is_training = F.col("trade_dt") <= training_cutoff(quotes)
     training = quotes.where(is_training).dropna(subset="actual_spread")
 

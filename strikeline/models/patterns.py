@@ -15,6 +15,12 @@ from strikeline.surface.term_structure import iv_at_moneyness
 from strikeline.workspace import materialize
 
 FACTOR_MONEYNESS = (90, 95, 100, 105, 110)
+# A clustering is good enough once the squared distances within clusters are this share of the total.
+GOOD_SPLIT = 0.5
+MAX_STARTS = 5
+
+_FACTORS = "array<struct<share double, loadings array<double>>>"
+_SCORES = ("level_z", "slope_z")
 
 
 def smile_factors(smiles: DataFrame, components: int = 3, moneyness: Sequence[int] = FACTOR_MONEYNESS) -> DataFrame:
@@ -31,7 +37,7 @@ def smile_factors(smiles: DataFrame, components: int = 3, moneyness: Sequence[in
     changes = vectors.dropna().withColumns({name: F.col(name) - F.lag(name).over(history) for name in names}).dropna()
     cells = ", ".join(f"struct(covar_pop({row}, {column}) AS cell)" for row in names for column in names)
     summary = changes.selectExpr("count(*) AS sample_count", f"array({cells}) AS covariance")
-    factors = over_points(principal_components, F.col("covariance"), "array<struct<share double, loadings array<double>>>")
+    factors = over_points(principal_components, F.col("covariance"), _FACTORS)
     return (
         summary.withColumn("factors", factors)
         .selectExpr("sample_count", f"posexplode(slice(factors, 1, {components})) AS (position, factor)")
@@ -45,28 +51,40 @@ def smile_factors(smiles: DataFrame, components: int = 3, moneyness: Sequence[in
     )
 
 
-def vol_regimes(vols: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
+def vol_regimes(vols: DataFrame, regimes: int = 4) -> DataFrame:
     """Cluster symbol-days by the standardised level and term slope of implied volatility, with k-means.
 
     Regimes are numbered by rising level, and each row carries the means of its own regime.
     """
-    points = materialize(vols.selectExpr(*SYMBOL_DAY, "ln(iv30) AS level", "ln(iv90 / iv30) AS slope"))
-    features = ("level", "slope")
-    scales = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    scores = points.withColumns(
-        {f"{name}_z": (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(features, scales)}
-    ).withColumn("features", array_to_vector(F.array("level_z", "slope_z")))
-
-    if any(spread for _, spread in scales):
-        model = KMeans(k=regimes, seed=seed, initSteps=5, maxIter=100, predictionCol="cluster").fit(scores)
-        assigned = model.transform(scores)
-    else:
-        assigned = scores.withColumn("cluster", F.lit(0))
-    centres = assigned.groupBy("cluster").agg(F.avg("level_z"), F.avg("slope_z")).collect()
+    points = materialize(vols.selectExpr(*SYMBOL_DAY, "ln(iv30) AS level_z", "ln(iv90 / iv30) AS slope_z"))
+    scores, total_squares = _standardize(points, _SCORES)
+    assigned = _with_cluster(scores, regimes, total_squares)
+    centres = assigned.groupBy("cluster").agg(*map(F.avg, _SCORES)).collect()
     entries = (
         entry
         for regime, (cluster, level, slope) in enumerate(sorted(centres, key=lambda centre: centre[1:]), start=1)
         for entry in (F.lit(cluster), F.struct(F.lit(regime), F.lit(level), F.lit(slope)))
     )
     by_cluster = F.create_map(*entries).cast("map<int, struct<regime int, centre_level double, centre_slope double>>")
-    return assigned.withColumn("own", by_cluster[F.col("cluster")]).select(*SYMBOL_DAY, "level_z", "slope_z", "own.*")
+    return assigned.withColumn("own", by_cluster[F.col("cluster")]).select(*SYMBOL_DAY, *_SCORES, "own.*")
+
+
+def _standardize(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int]:
+    """Turn columns into z-scores, 0 for a constant column, and also return the sum of all their squares."""
+    count, *scales = rows.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
+    varying = {name: (F.col(name) - mean) / spread for name, (mean, spread) in zip(names, scales) if spread}
+    return rows.withColumns(dict.fromkeys(names, F.lit(0.0)) | varying), count * len(varying)
+
+
+def _with_cluster(scores: DataFrame, clusters: int, total_squares: int) -> DataFrame:
+    """Add ``cluster``. A start can waste its centres on a few outliers, so a poor split is tried again."""
+    if not total_squares:
+        return scores.withColumn("cluster", F.lit(0))
+    vectors = scores.withColumn("features", array_to_vector(F.array(*_SCORES)))
+    models = []
+    for seed in range(1, MAX_STARTS + 1):
+        models.append(KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, predictionCol="cluster").fit(vectors))
+        summary = models[-1].summary
+        if summary.trainingCost <= GOOD_SPLIT * total_squares and all(summary.clusterSizes):
+            break
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -4,7 +4,6 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class MissingColumnsError(ValueError):

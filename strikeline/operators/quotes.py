@@ -35,11 +35,11 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     return with_days_to_expiry(typed)
 
 
-def quotes_of_days(quotes: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The typed quotes of some trade dates, from raw or typed ones. The filter reaches the scan either way."""
+def on_trade_dates(quotes: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The raw or typed quotes of some trade dates. Applied before ``type_quotes``, this reaches the scan."""
     is_raw = _is_raw(quotes)
     literals = [f"'{day}'".replace("-", "") if is_raw else f"DATE '{day}'" for day in days]
-    return type_quotes(quotes.where(f"trade_dt IN ({', '.join(literals)})" if literals else "false"))
+    return quotes.where(f"trade_dt IN ({', '.join(literals)})" if literals else "false")
 
 
 def trade_dates(quotes: DataFrame) -> DataFrame:

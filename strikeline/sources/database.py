@@ -105,7 +105,8 @@ class Database:
 
     def _properties(self) -> dict[str, str]:
         credentials = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        return {"numPartitions": str(self.connections), "batchsize": str(self.batch_size), **self.options, **credentials}
+        tuning = {"numPartitions": str(self.connections), "batchsize": str(self.batch_size)}
+        return {**tuning, **self.options, **credentials}
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:

@@ -11,6 +11,9 @@ from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.sources.csv_files import QUOTE_HEADER
 
+# A large file is parsed by many tasks, in chunks of this many lines.
+LINES_PER_CHUNK = 4096
+
 _LINE_ENDS = r"(?:\r?\n)++"
 _LEADING_BLANK_LINES = r"\A\uFEFF?(?:\r?\n)*+"
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
@@ -55,7 +58,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     )
     pieces = "IF(readable, array_remove(slice(lines, 2, size(lines)), ''), array(csv_text))"
     lines = (
-        files.withColumn("text", F.explode(F.expr(pieces)))
+        files.selectExpr("*", f"posexplode({pieces}) AS (line_no, text)")
+        .repartition("file_id", F.expr(f"line_no div {LINES_PER_CHUNK}"))
         .withColumn("fields", F.when(F.col("readable"), _fields(F.col("text"))))
         .withColumn("status", F.expr("IF(readable, IF(size(fields) = width, 'ok', 'malformed'), 'bad_header')"))
     )
@@ -66,7 +70,8 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .withColumns({name: compact_date(name) for name in ("trade_dt", "exp_dt")})
         .withColumns({name: number(name) for name in ("undly_price", "strike", "mid")})
     )
-    return typed.selectExpr("file_id", "file_name", "status", *QUOTE_FIELDS, "IF(status = 'ok', NULL, text) AS raw_text")
+    raw_text = "IF(status = 'ok', NULL, text) AS raw_text"
+    return typed.selectExpr("file_id", "file_name", "status", *QUOTE_FIELDS, raw_text)
 
 
 def _fields(line: Column) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strikeline.functions.numeric import interpolate
 from strikeline.kernels.arrow import over_points
 from strikeline.kernels.slopes import median_slope
-from strikeline.keys import EXPIRY
+from strikeline.keys import EXPIRY, SYMBOL_DAY
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.strikes import call_put_pairs
 from strikeline.operators.valuation import with_measures
@@ -68,6 +69,21 @@ def model_free_vol(smiles: DataFrame) -> DataFrame:
     )
 
 
+def volatility_index(smiles: DataFrame, days: int = 30) -> DataFrame:
+    """A daily index per symbol: the model-free volatility at a constant term, in percentage points.
+
+    Total variance is interpolated between the two expiries around ``days``. Unlike at-the-money volatility
+    the index also prices the wings. A day whose expiries do not span the term has no row.
+    """
+    variance = interpolate("dte", "fair_variance * dte", at=str(days)) / days
+    index = model_free_vol(smiles).where("fair_variance >= 0").groupBy(*SYMBOL_DAY).agg(
+        F.expr(f"max(IF(dte <= {days}, exp_dt, NULL))").alias("near_exp_dt"),
+        F.expr(f"min(IF(dte >= {days}, exp_dt, NULL))").alias("next_exp_dt"),
+        (100 * F.sqrt(variance)).alias("index_level"),
+    )
+    return index.dropna(subset="index_level")
+
+
 def implied_distribution(analytics: DataFrame) -> DataFrame:
     """The market's distribution of the price at expiry, from the slope and curvature of put prices.
 

@@ -51,6 +51,11 @@ def model_free_vol(spark: SparkSession, data_dir: str) -> DataFrame:
     return implied.model_free_vol(Tables(spark, data_dir).smiles())
 
 
+def volatility_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily 30-day volatility index, from model-free variances."""
+    return implied.volatility_index(Tables(spark, data_dir).smiles())
+
+
 def implied_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's probabilities for the underlying price at each expiry."""
     return implied.implied_distribution(Tables(spark, data_dir).closing_analytics())

@@ -28,7 +28,8 @@ CORRECTIONS = pa.schema(
 
 ODD_NUMBERS = (None, "", " ", "N/A", "NaN", "inf", "-Infinity", "1e999", "1,25", "1.9%", "5d", "5f", "0x1p3", "\t5")
 ODD_NUMBERS += ("5\n", "1 0", ".", "+", "1e", "٥", "0", "-0.00", "-3", " 7.5 ", "+.5", "8.", "1.2E+01", "1e-9", "1e9")
-ODD_DATES = (None, "", "2020-01-02", "20200230", "20201301", "00000101", " 2020012", "2020012 ", "2020012T", "202001021")
+ODD_DATES = (None, "", "2020-01-02", "20200230", "20201301", "00000101")
+ODD_DATES += (" 2020012", "2020012 ", "2020012T", "202001021")
 
 _ids = count(1)
 
@@ -65,7 +66,8 @@ def correction(original, change_kind="U", hours=1, **fields):
     """A correction of a raw quote, stamped ``hours`` after it."""
     row = {name: original[name] if change_kind == "U" else None for name in QUOTE_FIELDS}
     stamp = original["sent_at"] + timedelta(hours=hours)
-    return row | dict(correction_id=next(_ids), quote_id=original["quote_id"], change_kind=change_kind, sent_at=stamp) | fields
+    row |= {"correction_id": next(_ids), "quote_id": original["quote_id"], "change_kind": change_kind, "sent_at": stamp}
+    return row | fields
 
 
 def frame(spark: SparkSession, rows, schema=None) -> DataFrame:
@@ -168,7 +170,8 @@ def _positions(rng, history):
     odd += [{name: None} for name in ("symbol", "exp_dt", "opt_type", "pos_size", "multiplier")]
     odd += [{"pos_size": 2**31 - 1, "book_id": 9}, {"symbol": "UNQUOTED", "book_id": 8}, {"opt_type": "c"}]
     expiring = next(row for row in history if row["trade_dt"] == row["exp_dt"])
-    return [lot(held) for held in history[::25]] + [lot(held, **one) for held in (history[900], expiring) for one in odd]
+    ordinary = [lot(held) for held in history[::25]]
+    return ordinary + [lot(held, **one) for held in (history[900], expiring) for one in odd]
 
 
 def _odd_corrections(history):

@@ -14,7 +14,8 @@ from tests.comparison import run_sql
 def test_iv_quantiles_lie_within_one_percent_of_their_rank(spark, history_dir):
     solved = run_sql(definition("implied_vol"), history_dir).to_pandas().dropna(subset="iv")
     solved["term"] = np.select([solved.dte < 30, solved.dte <= 360], ["short", "middle"], "long")
-    groups = dict(list(solved.groupby(["symbol", "term"]))) | {(None, term): rows for term, rows in solved.groupby("term")}
+    groups = dict(list(solved.groupby(["symbol", "term"])))
+    groups |= {(None, term): rows for term, rows in solved.groupby("term")}
     estimates = queries.approx_iv_quantiles(spark, history_dir).collect()
     assert sorted(map(str, (row[:2] for row in estimates))) == sorted(map(str, groups))
     for symbol, term, count, *quantiles in estimates:

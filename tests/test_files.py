@@ -37,7 +37,7 @@ def test_free_text_survives_loading(spark, tmp_path, multiline):
 
 def test_quotes_are_stored_by_trade_date_without_empty_markets(spark, tmp_path):
     lines = [LINE, LINE.replace("7.64", "0"), LINE.replace("7.64", "N/A"), "AAA,20200230,20200315,,x,95,-1"]
-    path = written(tmp_path / "quotes.csv", "\n".join(["﻿" + HEADER.lower(), *lines]))
+    path = written(tmp_path / "quotes.csv", "\n".join(["\ufeff" + HEADER.lower(), *lines]))
     stored = loading.load_quotes(spark, path, str(tmp_path / "table"))
     assert set(map(tuple, stored.collect())) == {
         ("AAA", DAY, EXPIRY, "C", 100, 95, 7.64, 73, 1, 100, 2020),
@@ -47,7 +47,8 @@ def test_quotes_are_stored_by_trade_date_without_empty_markets(spark, tmp_path):
 
 
 def test_rates_are_read_by_name_and_filled(spark, tmp_path):
-    path = written(tmp_path / "rates.csv", "12M,Date,Day,ON,1W,1M,2M\n3.02,6.1.2020,We,,,,2.12\n3,02.01.2020,Th,1.5,,2,\n")
+    lines = ["12M,Date,Day,ON,1W,1M,2M", "3.02,6.1.2020,We,,,,2.12", "3,02.01.2020,Th,1.5,,2,"]
+    path = written(tmp_path / "rates.csv", "\n".join(lines))
     assert sorted(map(tuple, loading.load_rates(spark, path).collect())) == [
         (DAY, "Th", 1.5, None, 2, None, 3),
         (date(2020, 1, 6), "Mo", 1.5, None, None, 2.12, 3.02),
@@ -64,7 +65,11 @@ def test_dividends_read_the_same_in_any_layout(spark, tmp_path, text):
 
 @pytest.mark.parametrize(
     ("read", "header", "missing"),
-    [(read_quote_csv, HEADER[:-4], "MID"), (read_rate_csv, "Date,ON,1W,1M,2M", "12M"), (read_dividend_csv, "Date;Value", "SYMBOL")],
+    [
+        (read_quote_csv, HEADER[:-4], "MID"),
+        (read_rate_csv, "Date,ON,1W,1M,2M", "12M"),
+        (read_dividend_csv, "Date;Value", "SYMBOL"),
+    ],
 )
 def test_a_missing_column_is_named_with_its_file(spark, tmp_path, read, header, missing):
     with pytest.raises(MissingColumnsError, match=rf"\['{missing}'\] are missing from .*input.csv"):

@@ -114,7 +114,8 @@ def test_there_are_as_many_regimes_as_distinct_points_up_to_four(spark, levels):
 
 def test_forecast_is_the_ridge_solution_on_the_earlier_dates(spark, history_dir, vols):
     before, after, last = vols.groupby("symbol").shift(1), vols.groupby("symbol").shift(-1), cutoff(vols)
-    design = np.column_stack([np.ones(len(vols)), *np.log([vols.iv30, vols.iv90, before.iv30, vols.spot / before.spot])])
+    features = np.log([vols.iv30, vols.iv90, before.iv30, vols.spot / before.spot])
+    design = np.column_stack([np.ones(len(vols)), *features])
     training, later = before.iv30.notna() & (after.trade_dt <= last), before.iv30.notna() & (vols.trade_dt >= last)
     penalised = np.vstack([design[training], math.sqrt(0.001) * np.eye(5)[1:]])
     weights = np.linalg.lstsq(penalised, [*np.log(after.iv30[training]), 0, 0, 0, 0])[0]
@@ -124,14 +125,16 @@ def test_forecast_is_the_ridge_solution_on_the_earlier_dates(spark, history_dir,
 
 
 def test_forecast_is_null_without_training_rows(spark):
-    days = [{"symbol": "AAA", "trade_dt": DAY.replace(day=day), "spot": 1.0, "iv30": 0.2, "iv90": 0.2} for day in (2, 3)]
+    flat = {"symbol": "AAA", "spot": 1.0, "iv30": 0.2, "iv90": 0.2}
+    days = [flat | {"trade_dt": DAY.replace(day=day)} for day in (2, 3)]
     assert [row.forecast_iv30 for row in forecasts.vol_forecast(frame(spark, days)).collect()] == [None]
 
 
 def test_probabilities_are_those_of_the_exact_logistic_fit(spark, history_dir, closes):
     rows = run_sql(definition("solved_closing_rows"), history_dir).to_pandas().sort_values("quote_id")
     spots = closes.groupby(list(SYMBOL_DAY)).spot.first()
-    gain = (spots.reindex(zip(rows.symbol, rows.exp_dt)).to_numpy() - rows.strike) * np.where(rows.opt_type == "C", 1, -1)
+    final_spot = spots.reindex(zip(rows.symbol, rows.exp_dt)).to_numpy()
+    gain = (final_spot - rows.strike) * np.where(rows.opt_type == "C", 1, -1)
     model_prob = abs(rows.dual_delta) * np.exp(rows.rf_rate * rows.dte / 365) / 100
     design = np.column_stack([np.ones(len(rows)), model_prob, rows.iv, rows.opt_type == "C"])
     x, y, weights, ridge = design[gain.notna()], gain.dropna() > 0, np.zeros(4), np.diag([0, 0.001, 0.001, 0.001])

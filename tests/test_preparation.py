@@ -55,7 +55,8 @@ def test_rate_gaps_are_filled_from_the_past_across_years(spark):
         ("31.12.2018", None, None, None),
         ("3.6.2016", "-0.4", None, "1"),
     ]
-    raw = frame(spark, [dict(zip(("rate_date", "r_on", "r_1w", "r_1m"), row), r_2m="1", r_12m="1") for row in published])
+    names = ("rate_date", "r_on", "r_1w", "r_1m")
+    raw = frame(spark, [dict(zip(names, row), r_2m="1", r_12m="1") for row in published])
     filled = fill_rate_gaps(type_rates(raw)).select("rate_dt", "week_day", "r_on", "r_1w", "r_1m")
     assert Counter(map(tuple, filled.collect())) == Counter(
         [

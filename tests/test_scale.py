@@ -11,14 +11,14 @@ from strikeline.catalog import all_queries
 from strikeline.history.peers import vol_correlation_peers
 from strikeline.operators.chains import prepare_quotes
 from strikeline.operators.quantiles import exact_quantiles
-from strikeline.operators.quotes import quotes_of_days, type_quotes
+from strikeline.operators.quotes import on_trade_dates, type_quotes
 from strikeline.operators.skew import salted_join
 from strikeline.sources.database import session_database
 from strikeline.sources.parquet import write_partitioned
 from strikeline.surface.term_structure import constant_maturity_vol
 from strikeline.workspace import materialize, new_folder, shared_folder
 from tests.comparison import assert_same_rows
-from tests.made_up import DAY, flat_market, quote
+from tests.made_up import DAY, flat_market, frame, quote
 
 ROWS = 300_000
 
@@ -64,7 +64,7 @@ def test_jobs_within_a_symbol_and_day_need_one_scan_and_two_shuffles(spark, samp
 
 def test_a_choice_of_days_reaches_every_scan(spark, sample, tmp_path, plan_of):
     raw, rates, dividends = sample.market(raw_quotes=True)
-    plan = plan_of(prepare_quotes(quotes_of_days(raw, [DAY]), rates, dividends), "formatted")
+    plan = plan_of(prepare_quotes(type_quotes(on_trade_dates(raw, [DAY])), rates, dividends), "formatted")
     assert plan.count("EqualTo(trade_dt,20200102)") == 2
 
     write_partitioned(sample.quotes(), str(tmp_path / "typed"), "trade_dt")
@@ -97,7 +97,7 @@ def test_salting_spreads_a_hot_key(spark, settings):
 def test_quantiles_are_exact_for_any_signs_ties_and_group_sizes(spark):
     rng = np.random.default_rng(2)
     groups = [np.array([3.0]), np.array([-1e300, 0.0, 5e-324]), rng.normal(size=4001), rng.integers(0, 3, 500) * 0.1]
-    rows = spark.createDataFrame([(key, float(x)) for key, group in enumerate(groups) for x in group], "key int, x double")
+    rows = frame(spark, [{"key": key, "x": x} for key, group in enumerate(groups) for x in group])
     probabilities = {"lowest": 0.0, "median": 0.5, "high": 0.93, "highest": 1.0}
     found = exact_quantiles(rows, ["key"], "x", probabilities).orderBy("key").collect()
     for row, group in zip(found, groups, strict=True):

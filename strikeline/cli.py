@@ -1,21 +1,48 @@
 """The command line: the scheduled jobs and every named query."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.catalog import all_queries
 from strikeline.functions.conventions import CONVENTIONS
-from strikeline.jobs import backfill, loading, publishing
+from strikeline.jobs import backfill, corrections, loading, publishing, refresh
 from strikeline.operators.frames import MissingColumnsError
+from strikeline.operators.quotes import is_late
+from strikeline.quality.validation import quarantine_quotes
 from strikeline.session import build_session
-from strikeline.sources.database import CREDENTIALS, WRITE_MODES, Database
+from strikeline.sources.database import CREDENTIALS, WRITE_MODES, Database, session_database
 from strikeline.sources.supplier_files import read_supplier_folder
 from strikeline.sources.tables import Tables
 from strikeline.streaming.jobs import STREAMS
 
+_OPTIONS = {
+    "data": dict(required=True, help="folder with the raw Parquet tables"),
+    "quotes": dict(required=True, help="quote CSV file or folder"),
+    "rates": dict(required=True, help="rate CSV file"),
+    "dividends": dict(required=True, help="dividend CSV file"),
+    "files": dict(required=True, help="the supplier's folder"),
+    "symbol": dict(help="the underlying, for files without a symbol column"),
+    "multiline": dict(action="store_true", help="quoted text may hold line breaks"),
+    "output": dict(required=True, help="folder of the table to write"),
+    "quarantine": dict(required=True, help="folder for what is rejected"),
+    "report": dict(help="new folder for the whole result; without it the first rows are shown"),
+    "create": dict(action="store_true", help="make the table's first load"),
+    "append": dict(action="store_true", help="add to existing tables"),
+    "mode": dict(choices=WRITE_MODES, default="errorifexists", help="overwrite replaces only the dates written"),
+    "url": dict(help=f"JDBC URL, by default the session's; the login is in {' and '.join(CREDENTIALS.values())}"),
+    "table": dict(required=True, help="database table"),
+    "connections": dict(type=int, default=Database.connections, help="most database connections at a time"),
+    "jdbc-option": dict(nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed on to Spark"),
+    "convention": dict(choices=CONVENTIONS, default="textbook", help="the formulas to use"),
+    "date": dict(type=date.fromisoformat, required=True, help="trade date, as in 2022-01-03"),
+    "first": dict(type=date.fromisoformat, default=date.min, help="first trade date"),
+    "last": dict(type=date.fromisoformat, default=date.max, help="last trade date"),
+    "every": dict(help="interval such as '1 minute'; without it the job ends once it has caught up"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -31,22 +58,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _report(all_queries()[args.name](spark, args.data), args.report)
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     files = args.quotes, args.rates, args.dividends
     reading = {"convention": CONVENTIONS[args.convention], "symbol": args.symbol, "multiline": args.multiline}
-    publishing.quotes_to_database(spark, *files, _database(args), args.table, args.mode, **reading)
+    publishing.quotes_to_database(spark, *files, _database(spark, args), args.table, args.mode, **reading)
 
 
 def _append_day(spark: SparkSession, args: argparse.Namespace) -> None:
-    inputs = Tables(spark, args.data).market(raw_quotes=True)
-    publishing.append_daily_analytics(*inputs, args.date, _database(args), args.table, CONVENTIONS[args.convention])
+    inputs, convention = Tables(spark, args.data).market(raw_quotes=True), CONVENTIONS[args.convention]
+    publishing.append_daily_analytics(*inputs, args.date, _database(spark, args), args.table, convention)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,60 +86,79 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.ingest_quote_files(read_supplier_folder(spark, args.files), args.output, args.quarantine, args.mode)
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    quarantine_quotes(Tables(spark, args.data).raw("option_quotes"), args.output, args.quarantine, args.append)
+
+
+def _merge_corrections(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    if args.create:
+        corrections.store_quotes(tables.raw("option_quotes"), args.output)
+    corrections.merge_corrections(tables.raw("quote_corrections"), args.output, args.quarantine)
+
+
+def _refresh_late(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    quotes, *market = tables.market(raw_quotes=True)
+    if args.create:
+        refresh.store_prepared_quotes(quotes, *market, args.output)
+    else:
+        late = tables.quotes().where(is_late())
+        _report(refresh.refresh_late_chains(quotes, late, *market, args.output), args.report)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    quotes, *market = tables.market(raw_quotes=True)
+    if args.create:
+        refresh.store_implied_vols(quotes, *market, args.output)
+    feed = tables.raw("quote_corrections")
+    _report(refresh.restate_corrected_chains(quotes, feed, *market, args.output), args.report)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.name](Tables(spark, args.data), args.output, args.every).awaitTermination()
 
 
-def _database(args: argparse.Namespace) -> Database:
-    return Database(args.url, dict(args.jdbc_option), args.connections)
+def _report(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    data, output, quotes, formulas, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="folder with the raw Parquet tables")
-    output.add_argument("--output", required=True, help="folder to write to")
-    quotes.add_argument("--quotes", required=True, help="quote CSV file or folder")
-    quotes.add_argument("--symbol", help="the underlying, for files without a symbol column")
-    quotes.add_argument("--multiline", action="store_true", help="quoted text may hold line breaks")
-    formulas.add_argument("--convention", choices=CONVENTIONS, default="textbook")
-    database.add_argument("--url", required=True, help=f"JDBC URL; log in with {' and '.join(CREDENTIALS.values())}")
-    database.add_argument("--table", required=True)
-    database.add_argument("--connections", type=int, default=Database.connections)
-    database.add_argument("--jdbc-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(args.url or session_database(spark).url, dict(args.jdbc_option), args.connections)
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strikeline", description="Option-chain analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+    def command(name: str, run: Callable | None, purpose: str, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    command("list", None, "list the named queries")
-    query = command("query", _query, "run a named query", data)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
+    quote_files = ("quotes", "symbol", "multiline")
+    database = ("url", "table", "connections", "jdbc-option", "convention")
+    maintained = ("data", "output", "create")
 
-    full = command("to-database", _to_database, "price CSV files into a table", quotes, database, formulas)
-    full.add_argument("--rates", required=True, help="rate CSV file")
-    full.add_argument("--dividends", required=True, help="dividend CSV file")
+    full = command("to-database", _to_database, "price CSV files", *quote_files, "rates", "dividends", *database)
     full.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
-
-    daily = command("append-day", _append_day, "add one trade date to a table", data, database, formulas)
-    daily.add_argument("--date", type=date.fromisoformat, required=True)
-
-    history = command("backfill", _backfill, "build or resume the analytics history", data, output, formulas)
-    history.add_argument("--first", type=date.fromisoformat, default=date.min)
-    history.add_argument("--last", type=date.fromisoformat, default=date.max)
-
-    load = command("load-quotes", _load_quotes, "store quote files as a typed table", quotes, output)
-    ingest = command("ingest", _ingest, "load a folder of quote files whose layouts differ", output)
-    ingest.add_argument("--files", required=True, help="the supplier's folder")
-    ingest.add_argument("--quarantine", required=True, help="folder for rejected files and lines")
-    for loader in (load, ingest):
-        loader.add_argument("--mode", choices=WRITE_MODES, default="errorifexists")
-
-    stream = command("stream", _stream, "start or resume a job on the live feeds", data, output)
+    command("append-day", _append_day, "add one trade date to a database table", "data", "date", *database)
+    command("backfill", _backfill, "build or resume the history", "data", "output", "first", "last", "convention")
+    command("load-quotes", _load_quotes, "store quote files as a typed table", *quote_files, "output", "mode")
+    command("ingest", _ingest, "load quote files whose layouts differ", "files", "output", "quarantine", "mode")
+    command("validate", _validate, "set faulty quotes aside", "data", "output", "quarantine", "append")
+    command("merge-corrections", _merge_corrections, "apply corrections to stored quotes", *maintained, "quarantine")
+    command("refresh-late", _refresh_late, "take late quotes into stored prepared quotes", *maintained, "report")
+    command("restate", _restate, "restate stored implied volatilities after corrections", *maintained, "report")
+    stream = command("stream", _stream, "start or resume a job on the live feeds", "data", "output", "every")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help="interval such as '1 minute'; without it the job ends once it has caught up")
+    query = command("query", _query, "run a named query", "data", "report")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    command("list", None, "list the named queries")
     return parser

@@ -39,6 +39,7 @@ class Convention:
     measures: Mapping[str, str]
 
 
+# The one-month and twelve-month rates lie at 30 and 360 days, a year has 365 days, and vega is weighted to 22.
 TEXTBOOK = Convention(
     rates={
         "rf_rate": "(r_1m + (dte - 30) * (r_12m - r_1m) / 330) / 100",

@@ -1,18 +1,9 @@
-"""The batch jobs as queries over a data folder: each runs in fresh working space and reports what it stored."""
-
-import uuid
-from datetime import date
+"""Batch jobs as queries over a data folder: each runs in fresh working space and reports what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strikeline.jobs import backfill, corrections, loading, publishing, refresh
-from strikeline.keys import SYMBOL_DAY
-from strikeline.operators.chains import chain_depth
-from strikeline.operators.quotes import QUOTE_FIELDS, is_late, on_trade_dates, type_quotes
-from strikeline.plans.analytics import option_analytics
-from strikeline.sources.database import session_database
-from strikeline.sources.parquet import distinct_days, read_table
+from strikeline.jobs import corrections, loading, refresh
+from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.sources.tables import Tables
 from strikeline.workspace import new_folder
 
@@ -25,50 +16,6 @@ def ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_id", "status", *QUOTE_FIELDS)
 
 
-def append_daily_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history, run the daily job twice for the latest date, and sum up the table per symbol and day."""
-    tables, database, table = Tables(spark, data_dir), session_database(spark), f"analytics_{uuid.uuid4().hex[:12]}"
-    quotes, rates, dividends = tables.market(raw_quotes=True)
-    *earlier, latest = _priced_days(tables) or [date.max]
-    database.write(option_analytics(type_quotes(on_trade_dates(quotes, earlier)), rates, dividends), table)
-    for _ in range(2):
-        publishing.append_daily_analytics(quotes, rates, dividends, latest, database, table)
-    appended = F.expr(f"trade_dt = DATE '{latest}'").alias("appended")
-    return database.read(spark, table, split_by="trade_dt").groupBy(*SYMBOL_DAY, appended).agg(
-        F.count("*").alias("row_count"),
-        F.count("iv").alias("solved_count"),
-        F.avg("iv").alias("mean_iv"),
-        F.sum("vega").alias("total_vega"),
-    )
-
-
-def backfill_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the first half of the dates, resume for the rest, and sum up the folder per trade date."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "backfill")
-    inputs = tables.market(raw_quotes=True)
-    days = _priced_days(tables)
-    if first_half := days[: len(days) // 2]:
-        backfill.backfill_analytics(*inputs, folder, last=first_half[-1], run_no=1)
-    backfill.backfill_analytics(*inputs, folder, run_no=2)
-    stored = read_table(spark, backfill.analytics_path(folder), "trade_dt date, symbol string, iv double, gamma double")
-    totals = stored.groupBy("trade_dt").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbol_count"),
-        F.count("iv").alias("solved_count"),
-        F.avg("iv").alias("mean_iv"),
-        F.sum("gamma").alias("total_gamma"),
-    )
-    return backfill.finished_dates(spark, folder).join(totals, "trade_dt")
-
-
-def refresh_late_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the punctual quotes, take in the late ones, and list the chains that grew or were admitted."""
-    quotes, rates, dividends = Tables(spark, data_dir).market()
-    path = new_folder(spark, "prepared-quotes")
-    refresh.store_prepared_quotes(quotes.where(~is_late()), rates, dividends, path)
-    return refresh.refresh_late_chains(quotes, quotes.where(is_late()), rates, dividends, path)
-
-
 def merge_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw quotes, merge the correction feed into them, and list the quotes that remain."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "corrected-quotes")
@@ -84,7 +31,3 @@ def restate_corrected_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, rates, dividends = tables.market(raw_quotes=True)
     refresh.store_implied_vols(quotes, rates, dividends, path)
     return refresh.restate_corrected_chains(quotes, tables.raw("quote_corrections"), rates, dividends, path)
-
-
-def _priced_days(tables: Tables) -> list[date]:
-    return distinct_days(chain_depth(*tables.market()).where("kept"), "trade_dt")

@@ -13,6 +13,7 @@ from strikeline.operators.market_data import pair_with_market, with_market_rates
 from strikeline.operators.quotes import drop_empty_markets, with_contract_terms, with_days_to_expiry
 from strikeline.operators.skew import join_by_slice
 
+# A chain with fewer rows than this is too thin to keep.
 MIN_DEPTH = 40
 
 

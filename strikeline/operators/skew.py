@@ -26,9 +26,9 @@ def join_by_slice(
     """Give each row the facts that ``look_up`` works out for its key.
 
     The rows of a key are cut into slices of neighbouring ids. ``look_up`` receives one row per key and
-    slice, with its size as ``slice_rows``, and may add columns, drop rows or repeat them. An ordinary key
-    has a slice or two, so that table is small. A hot key has up to ``MAX_SLICES``, each joined on its own.
-    Without a ``row_id`` column every key is one slice.
+    slice, with its size as ``slice_rows``, and may add columns, drop rows or repeat them. A key whose rows
+    were sent together has a slice or two, so that table is small. A hot key has up to ``MAX_SLICES``, each
+    joined on its own. Without a ``row_id`` column every key is one slice.
     """
     has_id = row_id in rows.columns
     run = F.expr(f"try_cast({row_id} AS bigint) div {IDS_PER_SLICE}") if has_id else F.hash(*keys)

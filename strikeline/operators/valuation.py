@@ -14,6 +14,7 @@ from strikeline.kernels.arrow import over_columns
 from strikeline.kernels.volatility import solve_volatility
 from strikeline.operators.frames import with_formulas
 
+# The range of yearly volatilities that the solver searches.
 MIN_VOL = 0.0001
 MAX_VOL = 5.0
 IV_STATUSES = ("ok", "invalid_input", "below_bound", "above_bound", "out_of_bracket")

@@ -31,11 +31,9 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     return computed_once(checked.drop(*values), "reasons")
 
 
-def quarantine_quotes(
-    raw: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "errorifexists"
-) -> DataFrame:
+def quarantine_quotes(raw: DataFrame, accepted_path: str, quarantine_path: str, append: bool = False) -> DataFrame:
     """Split raw quotes, unchanged, into an accepted and a quarantine table, and return the latter as stored."""
-    checked = with_reasons(raw)
+    checked, mode = with_reasons(raw), "append" if append else "errorifexists"
     checked.where("reasons = ''").drop("reasons").write.mode(mode).parquet(accepted_path)
     checked.where("reasons <> ''").write.mode(mode).parquet(quarantine_path)
     return raw.sparkSession.read.schema(checked.schema).parquet(quarantine_path)

@@ -3,14 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikeline.sources.parquet import read_partitions, read_table, replace_partitions
 
 
+class Reach(NamedTuple):
+    """What a batch can touch: its days pick partitions, and its range of quote ids lets Spark skip files."""
+
+    days: list[date]
+    quote_ids: Column
+
+
+def reach_of(batch: DataFrame, day: str) -> Reach:
+    """Summarise a batch in one row per value of the date column ``day``."""
+    spans = batch.groupBy(day).agg(F.min("quote_id"), F.max("quote_id")).collect()
+    if not spans:
+        return Reach([], F.lit(False))
+    days, lowest, highest = zip(*spans)
+    return Reach(sorted(days), F.col("quote_id").between(min(lowest), max(highest)))
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Parquet partitioned by ``day`` and ``batch_id``. A batch that is repeated overwrites only its own rows."""
@@ -20,10 +37,12 @@ class BatchTable:
     day: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of ``rows`` as all that this batch adds."""
         columns = StructType.fromDDL(self.schema).names
         replace_partitions(rows.selectExpr(*columns, f"{batch_id} AS batch_id"), self.path, self.day, "batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rows stored so far."""
         return read_table(spark, self.path, self.schema)
 
     def read_days(self, spark: SparkSession, days: Sequence[date], last_batch: int) -> DataFrame:
@@ -31,7 +50,7 @@ class BatchTable:
         stored = read_partitions(spark, self.path, f"{self.schema}, batch_id bigint", self.day, days)
         return stored.where(F.col("batch_id") <= last_batch)
 
-    def unseen(self, rows: DataFrame, message_id: str, days: Sequence[date], batch_id: int) -> DataFrame:
-        """One copy of each row that no earlier batch stored. Copies are identical, so they share their day."""
-        stored = self.read_days(rows.sparkSession, days, batch_id - 1)
+    def unseen(self, rows: DataFrame, message_id: str, reach: Reach, batch_id: int) -> DataFrame:
+        """One copy of each row that no earlier batch stored. Copies are identical, so they lie within reach."""
+        stored = self.read_days(rows.sparkSession, reach.days, batch_id - 1).where(reach.quote_ids)
         return rows.distinct().join(stored.select(message_id), message_id, "anti")

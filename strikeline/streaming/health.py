@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.functions.dates import utc_date
 from strikeline.operators.quotes import is_late, is_usable, type_quotes
-from strikeline.sources.parquet import distinct_days, read_table, replace_partitions
-from strikeline.streaming.batch_table import BatchTable
+from strikeline.sources.parquet import read_table, replace_partitions
+from strikeline.streaming.batch_table import BatchTable, reach_of
 from strikeline.streaming.feeds import start_job
 
 WINDOW = "15 minutes"
@@ -31,9 +31,10 @@ def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> Stre
     flags = {"unusable": ~is_usable(), "zero_mid": F.col("mid") == 0, "late": is_late()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch, "sent_dt")
-        seen.append(seen.unseen(batch, "quote_id", days, batch_id), batch_id)
-        counts = seen.read_days(batch.sparkSession, days, batch_id).groupBy("sent_dt", "dealer", "window_start").agg(
+        reach = reach_of(batch, "sent_dt")
+        seen.append(seen.unseen(batch, "quote_id", reach, batch_id), batch_id)
+        touched_days = seen.read_days(batch.sparkSession, reach.days, batch_id)
+        counts = touched_days.groupBy("sent_dt", "dealer", "window_start").agg(
             F.count("*").alias("quote_count"), *(F.count_if(name).alias(f"{name}_count") for name in flags)
         )
         replace_partitions(counts, f"{folder}/windows", "sent_dt")

@@ -26,16 +26,22 @@ def track_latest_quotes(feed: DataFrame, folder: str, every: str | None = None)
     """Keep one stored row per contract with its newest usable quote and the first day it was quoted.
 
     The table is partitioned by expiry, so expired contracts are never rewritten. Merging takes a maximum and
-    a minimum, which neither a repeated quote nor a repeated batch can change.
+    a minimum, which neither a repeated quote nor a repeated batch can change. The table is the job's only
+    memory, so each update goes to a spare copy first: a crash while one is swapped leaves the other whole.
     """
-    path = f"{folder}/latest"
+    path, spare_path = f"{folder}/latest", f"{folder}/spare"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_partitions(batch.sparkSession, path, _SCHEMA, "exp_dt", distinct_days(batch, "exp_dt"))
-        merged = batch.unionByName(stored).groupBy(*CONTRACT).agg(
+        expiries = distinct_days(batch, "exp_dt")
+
+        def stored(table: str) -> DataFrame:
+            return read_partitions(batch.sparkSession, table, _SCHEMA, "exp_dt", expiries)
+
+        merged = batch.unionByName(stored(path)).unionByName(stored(spare_path)).groupBy(*CONTRACT).agg(
             F.max(F.struct(*_PRICE)).alias("price"), F.min("first_trade_dt").alias("first_trade_dt")
         )
-        replace_partitions(merged.select(*CONTRACT, "price.*", "first_trade_dt"), path, "exp_dt")
+        replace_partitions(merged.select(*CONTRACT, "price.*", "first_trade_dt"), spare_path, "exp_dt")
+        replace_partitions(stored(spare_path), path, "exp_dt")
 
     usable = usable_quotes(type_quotes(feed)).selectExpr(*CONTRACT, *_PRICE, "trade_dt AS first_trade_dt")
     return start_job(usable, handle, folder, every)

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
 from strikeline.functions.parsing import number
-from strikeline.sources.parquet import distinct_days
-from strikeline.streaming.batch_table import BatchTable
+from strikeline.streaming.batch_table import BatchTable, reach_of
 from strikeline.streaming.feeds import start_job
 
 MAX_DELAY_DAYS = 2
@@ -37,18 +36,18 @@ def match_corrections(
     corrections = BatchTable(f"{folder}/corrections", f"{_CORRECTION}, new_mid double, {_STAMP}", "sent_dt")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, days = batch.sparkSession, distinct_days(batch, "sent_dt")
+        spark, reach = batch.sparkSession, reach_of(batch, "sent_dt")
         is_quote = F.col("correction_id").isNull()
-        quotes.append(quotes.unseen(batch.where(is_quote), "quote_id", days, batch_id), batch_id)
-        corrections.append(corrections.unseen(batch.where(~is_quote), "correction_id", days, batch_id), batch_id)
+        quotes.append(quotes.unseen(batch.where(is_quote), "quote_id", reach, batch_id), batch_id)
+        corrections.append(corrections.unseen(batch.where(~is_quote), "correction_id", reach, batch_id), batch_id)
 
-        in_reach = _days_in_reach(days)
-        originals = quotes.read_days(spark, in_reach, batch_id).selectExpr(
+        days = _partner_days(reach.days)
+        originals = quotes.read_days(spark, days, batch_id).where(reach.quote_ids).selectExpr(
             "quote_id", "symbol", "old_mid", "sent_at AS quoted_at", "batch_id AS quote_batch"
         )
         delay = F.unix_micros("sent_at") - F.unix_micros("quoted_at")
         pairs = (
-            corrections.read_days(spark, in_reach, batch_id)
+            corrections.read_days(spark, days, batch_id)
             .join(originals, "quote_id")
             .where(F.greatest("batch_id", "quote_batch") == batch_id)
             .where(delay.between(0, MAX_DELAY_DAYS * MICROS_PER_DAY))
@@ -64,5 +63,5 @@ def match_corrections(
     return start_job(both, handle, folder, every)
 
 
-def _days_in_reach(days: list[date]) -> list[date]:
+def _partner_days(days: list[date]) -> list[date]:
     return sorted({day + timedelta(shift) for day in days for shift in range(-MAX_DELAY_DAYS, MAX_DELAY_DAYS + 1)})

@@ -11,7 +11,7 @@ from strikeline.operators.quotes import QUOTE_FIELDS, type_quotes
 from strikeline.operators.skew import join_by_slice, join_on
 from strikeline.operators.valuation import with_analytics
 from strikeline.sources.parquet import distinct_days
-from strikeline.streaming.batch_table import BatchTable
+from strikeline.streaming.batch_table import BatchTable, reach_of
 from strikeline.streaming.feeds import start_job
 
 _CHAIN = "symbol string, trade_dt date, exp_dt date, opt_type string"
@@ -34,7 +34,7 @@ def price_quotes(
     priced = priced_quotes(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = priced.unseen(batch, "quote_id", distinct_days(batch, "trade_dt"), batch_id)
+        new = priced.unseen(batch, "quote_id", reach_of(batch, "trade_dt"), batch_id)
         priced.append(with_analytics(prepare_quotes(new, rates, dividends, min_depth=1)), batch_id)
 
     return start_job(_pairable(feed), handle, folder, every)

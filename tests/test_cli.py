@@ -15,10 +15,28 @@ def test_list_describes_every_query(capsys):
 
 
 def test_query_writes_its_whole_result(spark, sample_dir, tmp_path):
-    main(["query", "vega_ladder", "--data", sample_dir, "--output", str(tmp_path / "ladder")])
+    main(["query", "vega_ladder", "--data", sample_dir, "--report", str(tmp_path / "ladder")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "ladder")), all_queries()["vega_ladder"](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("commands", "table"),
+    [
+        (["backfill --first 2022-01-04"], "analytics"),
+        (["validate --quarantine {scratch}/bad", "validate --quarantine {scratch}/bad --append"], ""),
+        (["merge-corrections --create --quarantine {scratch}/bad"], ""),
+        (["refresh-late --create", "refresh-late"], ""),
+        (["restate --create --report {scratch}/changes"], ""),
+        (["stream latest_quotes"], "latest"),
+    ],
+    ids=lambda value: value[0].split()[0] if isinstance(value, list) else "",
+)
+def test_job_commands_fill_their_table(spark, sample_dir, tmp_path, commands, table):
+    for command in commands:
+        main([*command.format(scratch=tmp_path).split(), "--data", sample_dir, "--output", str(tmp_path / "output")])
+    assert not spark.read.parquet(str(tmp_path / "output" / table)).isEmpty()
+
+
 def test_a_missing_column_ends_with_a_message(spark, tmp_path, capsys):
     (tmp_path / "quotes.csv").write_text("SYMBOL,MID\n")
     with pytest.raises(SystemExit, match="1"):

@@ -1,4 +1,4 @@
-"""Reading text, filling gaps, pairing and the depth rule, on small cases with known answers."""
+"""Reading text, filling gaps, pairing and the depth rule, on small made-up cases with known answers."""
 
 import random
 import re
@@ -26,6 +26,7 @@ def prepared(spark, rows, market=None):
 
 
 def test_numbers_are_finite_decimal_text(spark):
+    # The garbled texts are made up for the test.
     rng = random.Random(3)
     texts = [*ODD_NUMBERS, *("".join(rng.choices("0019.+-eE dfxXp\t", k=rng.randint(1, 6))) for _ in range(20_000))]
     decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strikeline.definitions import definition
+from strikeline.sources.parquet import replace_partitions
 from strikeline.sources.tables import Tables
 from strikeline.streaming import feeds, health, jobs, latest, matching, pricing
 from tests.comparison import assert_same_rows, run_sql
@@ -59,3 +60,24 @@ def test_three_deliveries_and_a_crash_give_the_batch_result(spark, sample_dir, t
 
     assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
     assert_same_rows(read(spark, folder).drop("sent_dt"), run_sql(definition(f"stream_{name}"), sample_dir))
+
+
+@pytest.mark.parametrize("damaged", ["spare", "latest"])
+def test_latest_quotes_survive_a_crash_in_the_middle_of_a_swap(spark, sample_dir, tmp_path, monkeypatch, damaged):
+    tables, folder = Tables(spark, str(tmp_path)), str(tmp_path / "job")
+
+    def lose_the_puts(rows, path, by):
+        if not path.endswith(damaged):
+            return replace_partitions(rows, path, by)
+        replace_partitions(rows.where("opt_type = 'C'"), path, by)
+        raise OSError("made-up failure")
+
+    deliver(sample_dir, tmp_path, 0)
+    jobs.latest_quotes(tables, folder).awaitTermination()
+    deliver(sample_dir, tmp_path, 1)
+    deliver(sample_dir, tmp_path, 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(latest, "replace_partitions", lose_the_puts)
+        jobs.latest_quotes(tables, folder).awaitTermination()
+    jobs.latest_quotes(tables, folder).awaitTermination()
+    assert_same_rows(latest.latest_quotes(spark, folder), run_sql(definition("stream_latest_quotes"), sample_dir))

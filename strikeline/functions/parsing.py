@@ -8,8 +8,8 @@ def number(name: str) -> Column:
     """Finite decimal text such as ``95``, `` 1.25 `` or ``1.2E+01``.
 
     Spark's cast also accepts control characters at either end, a type suffix (``1d``), hexadecimal text
-    and the names of non-finite values. Looking at the two ends rules these out at a third of the cost of a
-    regular expression, which matters because this runs several times for every quote.
+    and the names of non-finite values. A few comparisons rule these out more cheaply than a regular
+    expression, which matters because this runs several times for every quote.
     """
     text = f"trim(`{name}`)"
     decimal = (

@@ -68,7 +68,7 @@ def refresh_late_chains(
     A chain is ``admitted`` if it only now is deep enough, which also brings in its punctual quotes.
     """
     touched = TouchedChains(pairable(type_quotes(late)))
-    fresh = materialize(prepare_quotes(touched.quotes(quotes), rates, dividends))
+    fresh = materialize(prepare_quotes(materialize(touched.quotes(quotes)), rates, dividends))
     counts = _compare(touched.stored(path, fresh.schema), fresh, CHAIN).where("rows_before <> rows_after")
     change = "IF(rows_before = 0, 'admitted', 'grown') AS change"
     changes = materialize(counts.selectExpr(*CHAIN, change, "rows_before", "rows_after"))

@@ -23,7 +23,7 @@ def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
     while high - low > 1e-15 * max(1, abs(low), abs(high)):
         middle = (low + high) / 2
         low, high = (low, middle) if _inversions(y - middle * x) > rank else (middle, high)
-    return (low + high) / 2
+    return 0.0 if low <= 0 <= high else (low + high) / 2
 
 
 def _inversions(values: np.ndarray) -> int:

@@ -22,6 +22,6 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library gives the same results on any other session."""
+    """Start or join a session. The settings affect only speed, never results."""
     builder = SparkSession.builder.appName("strikeline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

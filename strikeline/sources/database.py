@@ -134,7 +134,9 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach a database embedded in another process.")
-    folder = urlparse(new_folder(spark, "database")).path
+    folder = urlparse(new_folder(spark, "database"))
+    if folder.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {URL_SETTING}: an embedded database cannot be kept on {folder.scheme}.")
     # Derby ships with Spark. Unless told otherwise it logs to the working directory.
     spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:{folder};create=true")
+    return Database(f"jdbc:derby:{folder.path};create=true")

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition returns, odd rows included."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -33,7 +35,12 @@ def test_only_estimates_and_fits_lack_a_definition():
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name in DEFINED])
-def test_query_matches_its_definition(spark, history_dir, name):
-    expected = run_sql(definition(name), history_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, history_dir), expected, CASH_TOLERANCE.get(name, 1e-9))
+def test_query_matches_its_definition(spark, history_dir, capsys, name):
+    with ThreadPoolExecutor() as meanwhile:
+        expected = meanwhile.submit(run_sql, definition(name), history_dir)
+        result = all_queries()[name](spark, history_dir)
+    assert expected.result().num_rows > 0
+    assert_same_rows(result, expected.result(), CASH_TOLERANCE.get(name, 1e-9))
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

@@ -49,9 +49,9 @@ def test_svi_curves_beat_parabolas(spark, history_dir, smiles):
     assert wins >= 0.8 * len(fits)
 
 
-def test_surfaces_are_close_to_the_quotes_and_free_of_arbitrage(spark, sample_dir):
-    surface = queries.arbitrage_free_surface(spark, sample_dir).cache()
-    assert surface.count() == run_sql(definition("smile_points"), sample_dir).num_rows
+def test_surfaces_are_close_to_the_quotes_and_free_of_arbitrage(spark, history_dir, smiles):
+    surface = queries.arbitrage_free_surface(spark, history_dir).cache()
+    assert surface.count() == len(smiles)
     assert surface.agg(F.median(F.abs(F.col("fitted_iv") - F.col("iv")))).first()[0] < 0.01
 
     wide = surface.dropDuplicates(EXPIRY).withColumn("step", F.expr("explode(sequence(-100, 100))"))

@@ -91,12 +91,17 @@ def mark_vol_check(positions: DataFrame, smiles: DataFrame) -> DataFrame:
     )
 
 
+def expiring_lots(positions: DataFrame) -> DataFrame:
+    """The lots that are held on the day of their expiry."""
+    return positions.where("exp_dt = as_of")
+
+
 def expiry_settlement(positions: DataFrame, spots: DataFrame) -> DataFrame:
     """The cash that each book receives for the lots that expire each day, at that day's spot.
 
     A lot without a spot, a proper strike or a size cannot be settled and is only counted.
     """
-    expiring = positions.where("exp_dt = as_of")
+    expiring = expiring_lots(positions)
     closes = spots.withColumnRenamed("trade_dt", "as_of")
     can_settle = is_finite("strike") & F.expr("strike > 0 AND spot * pos_size * multiplier IS NOT NULL")
     payoff = F.when(can_settle, F.expr("greatest(IF(opt_type = 'C', spot - strike, strike - spot), 0)"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.books import positions, risk, scenarios
 from strikeline.keys import BOOK_DAY
-from strikeline.operators.closing import daily_spots
+from strikeline.operators.closing import closing_quotes, daily_spots
+from strikeline.operators.quotes import on_trade_dates, type_quotes
+from strikeline.sources.parquet import distinct_days
 from strikeline.sources.tables import Tables
 
 
@@ -54,7 +56,9 @@ def mark_vol_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiry_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash settlement of the positions that expire each day."""
     tables = Tables(spark, data_dir)
-    return positions.expiry_settlement(tables.positions(), daily_spots(tables.closing()))
+    expiring = positions.expiring_lots(tables.positions())
+    quotes = on_trade_dates(tables.raw("option_quotes"), distinct_days(expiring, "as_of"))
+    return positions.expiry_settlement(expiring, daily_spots(closing_quotes(type_quotes(quotes))))
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:

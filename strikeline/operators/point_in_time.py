@@ -9,6 +9,7 @@ from strikeline.operators.chains import pairable
 from strikeline.operators.market_data import TENOR_DAYS, with_market_rates
 from strikeline.operators.running import as_of, latest_known
 from strikeline.operators.skew import join_by_slice
+from strikeline.workspace import materialize
 
 
 def point_in_time_rates(quotes: DataFrame, rates: DataFrame, dividends: DataFrame) -> DataFrame:
@@ -25,6 +26,7 @@ def point_in_time_rates(quotes: DataFrame, rates: DataFrame, dividends: DataFram
     yields = dividends.dropna(subset="div_value").groupBy("symbol", "div_dt").agg(F.max("div_value").alias("div_value"))
 
     def known_market(slices: DataFrame) -> DataFrame:
+        slices = materialize(slices.drop("slice_rows"))
         days = _with_last_known(slices.select("trade_dt").distinct(), curves).select("trade_dt", "curve.*")
         # One row per trade date, whatever the number of quotes.
         return as_of(slices, yields, ["symbol"], "trade_dt", "div_dt").join(F.broadcast(days), "trade_dt", "left")

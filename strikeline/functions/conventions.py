@@ -73,7 +73,8 @@ _DIVIDEND_GROWTH = "(1 + try_divide(div_value, undly_price))"
 
 # Legacy formulas, for users who must reproduce figures that were computed with them. The departures from
 # the textbook are deliberate: ``dte`` and ``r_12m`` trade places, the yield is treated as a cash amount,
-# delta, vega and gamma leave out the yield discount, and puts get the charm of a call.
+# delta, vega and gamma leave out the yield discount, theta uses the carry as its rate, puts get the charm of
+# a call, color has another denominator, and vomma multiplies probabilities instead of d1 and d2.
 AS_WRITTEN = Convention(
     rates={
         "rf_rate": _finite("(r_1m + (r_12m - 30) * (dte - r_1m) / 330) / 100"),

@@ -29,7 +29,9 @@ def deliver(sample_dir, data_dir, part):
         rows = pq.read_table(f"{sample_dir}/{table}.parquet")
         folder = data_dir / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows.take(np.random.default_rng(5).permutation(len(rows))[part::3]), folder / f"{part}.parquet")
+        # Spark skips hidden files, so a running job never sees a half-written one.
+        pq.write_table(rows.take(np.random.default_rng(5).permutation(len(rows))[part::3]), folder / ".upload")
+        (folder / ".upload").rename(folder / f"{part}.parquet")
 
 
 def start_and_crash_before_committing(stream, handle, folder, every):
@@ -81,3 +83,19 @@ def test_latest_quotes_survive_a_crash_in_the_middle_of_a_swap(spark, sample_dir
         jobs.latest_quotes(tables, folder).awaitTermination()
     jobs.latest_quotes(tables, folder).awaitTermination()
     assert_same_rows(latest.latest_quotes(spark, folder), run_sql(definition("stream_latest_quotes"), sample_dir))
+
+
+def test_a_running_job_picks_up_new_files(spark, sample_dir, tmp_path):
+    folder = str(tmp_path / "job")
+    deliver(sample_dir, tmp_path, 0)
+    job = jobs.feed_health(Tables(spark, str(tmp_path)), folder, every="1 second")
+    try:
+        job.processAllAvailable()
+        deliver(sample_dir, tmp_path, 1)
+        deliver(sample_dir, tmp_path, 2)
+        # The first wait can end on a listing that began before the files were there.
+        job.processAllAvailable()
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert_same_rows(health.feed_health(spark, folder), run_sql(definition("stream_feed_health"), sample_dir))

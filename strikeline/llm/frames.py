@@ -1,0 +1,74 @@
+"""DataFrame steps that the corpus operators share: working tables, unique ids and joins on hot keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strikeline.workspace import new_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+HOT_KEYS = 10_000
+SLICE_ROWS = 256
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared folder and return that table, which survives the loss of any executor.
+
+    Nothing reads the shuffle files behind a written table again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
+    """Skip rows without an id, and of rows that share one keep the greatest by the ``content`` columns.
+
+    The ids are checked on their own first, so that the content of a sound table is not shuffled.
+    """
+    rows = rows.where(F.col(id_column).isNotNull())
+    if rows.groupBy(id_column).count().where("count > 1").count() == 0:
+        return rows
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct(*content, F.to_json(row)))
+    return rows.groupBy(id_column).agg(greatest.alias("row")).select("row.*")
+
+
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as a long and ``text``, once per id."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id", "text")
+
+
+def join_skewed(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a stored ``table`` so that the rows of a frequent key are spread over many tasks.
+
+    ``counts``, by default the table itself, has one row per key whose column ``count`` tells how many of
+    ``rows`` hold it. The ``HOT_KEYS`` most frequent keys are broadcast and cut into slices by the
+    ``spread_by`` columns. Any other key holds less than one row in ``HOT_KEYS`` and is joined in one piece.
+    """
+    slices = F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(4 * shuffle_partitions(rows)))
+    frequent = (table if counts is None else counts).where(F.col("count") > SLICE_ROWS)
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys, slices.alias("_slices")))
+    width = F.coalesce("_slices", F.lit(1))
+    left = rows.join(hot, list(keys), "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), width))
+    right = table.join(hot, list(keys), "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), width - 1)))
+    return left.drop("_slices").join(right.drop("_slices"), [*keys, "_slice"], how).drop("_slice")

@@ -58,7 +58,7 @@ def _repeated_runs(docs: DataFrame, min_lines: int, long_line: int, doublings: i
     if min_lines < 1 or doublings < 1:
         raise ValueError("A run needs at least one line and a pass at least one doubling.")
     suffixes, levels = _sort_suffixes(_suffixes(docs, min_lines, long_line), 2**doublings)
-    suffixes = suffixes.where("head IS NOT NULL")
+    suffixes = suffixes.withColumn("head", F.explode("heads"))
 
     entry = F.struct("order", *PLACE, "remaining")
     bounds = F.min(entry).alias("lowest"), F.max(entry).alias("highest"), F.min(F.struct(*PLACE)).alias("source")
@@ -69,13 +69,14 @@ def _repeated_runs(docs: DataFrame, min_lines: int, long_line: int, doublings: i
     copies = join_skewed(suffixes.select("head", *PLACE), intervals, ["head"], PLACE)
     copies = copies.where(F.struct(*PLACE) > F.col("source"))
     end = F.col("line") + F.col("n_lines")
-    before = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    maximal = copies.withColumn("reached", F.max(end).over(before)).where(end > F.coalesce("reached", F.lit(0)))
+    longest_first = Window.partitionBy("doc_id").orderBy("line", F.desc("n_lines"), "source")
+    reached = F.max(end).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
+    maximal = copies.withColumn("reached", reached).where(end > F.coalesce("reached", F.lit(0)))
     return maximal.select(*PLACE, "n_lines", *(F.col("source")[name].alias(f"source_{name}") for name in PLACE))
 
 
 def _suffixes(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """One row per repeated line, ranked by its line id. ``head`` holds the ids of the shortest run from there."""
+    """One row per repeated line, ranked by its line id. ``heads`` has the ids of the shortest runs from there."""
     filled = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
     lines = docs.select("doc_id", F.posexplode(filled).alias("line", "content"))
     is_long = (F.length("content") >= long_line).alias("is_long")
@@ -87,6 +88,7 @@ def _suffixes(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     stretch = Window.partitionBy("doc_id", "stretch")
     remaining = F.max("line").over(stretch) - F.col("line") + 1
     following = F.collect_list("rank").over(stretch.orderBy("line").rowsBetween(0, min_lines - 1))
+    heads = F.array(F.when(F.col("is_long"), F.array("rank")), F.when(remaining >= min_lines, following))
     return repeated.withColumn("stretch", F.col("line") - numbered).select(
         *PLACE,
         "stretch",
@@ -94,7 +96,7 @@ def _suffixes(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
         F.array("rank").alias("order"),
         F.count("*").over(stretch).alias("stretch_lines"),
         remaining.alias("remaining"),
-        F.when(F.col("is_long"), F.array("rank")).when(remaining >= min_lines, following).alias("head"),
+        F.array_distinct(F.array_compact(heads)).alias("heads"),
     )
 
 

@@ -1,7 +1,7 @@
 """Joins that spread a hot key over many tasks.
 
-Both derive the split from a row's id, never from chance or row order, so a task that is run again sends
-its rows where the lost one did. Both leave a plain shuffle under each side of the join, which is the shape
+All derive the split from a row's id, never from chance or row order, so a task that is run again sends
+its rows where the lost one did. All leave a plain shuffle under each side of the join, which is the shape
 that Spark's adaptive execution needs to split whatever skew remains, such as copies of a single row.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 IDS_PER_SLICE = 4096
 MAX_SLICES = 4096
 SALTS = 16
+HOT_KEYS = 10_000
+SLICE_ROWS = 256
 
 
 def join_by_slice(
@@ -55,6 +57,34 @@ def salted_join(
     return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how, nullable, condition).drop("_salt")
 
 
+def join_skewed(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with a stored ``table`` so that the rows of a frequent key are spread over many tasks.
+
+    ``counts``, by default the table itself, has one row per key whose column ``count`` tells how many of
+    ``rows`` hold it. The ``HOT_KEYS`` most frequent keys are broadcast and cut into slices by the
+    ``spread_by`` columns. Any other key holds less than one row in ``HOT_KEYS`` and is joined in one piece.
+    """
+    slices = F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(4 * shuffle_partitions(rows)))
+    frequent = (table if counts is None else counts).where(F.col("count") > SLICE_ROWS)
+    hot = F.broadcast(frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys, slices.alias("_slices")))
+    width = F.coalesce("_slices", F.lit(1))
+    left = rows.join(hot, list(keys), "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), width))
+    right = table.join(hot, list(keys), "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), width - 1)))
+    return left.drop("_slices").join(right.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

@@ -43,6 +43,13 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute, and with its file system."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 def _read(spark: SparkSession, table: str, pattern: str, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     folders = _existing(spark, pattern)

@@ -1,9 +1,11 @@
 """Reading and writing byte ranges of shared files from inside tasks, on any store that PyArrow supports."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -13,19 +15,19 @@ OPEN_FILES = 32
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a new folder and return its full URI, which means the same place to every executor."""
+    """Create a new folder and return its full path, which means the same place to every executor."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if file_system.exists(path):
         raise FileExistsError(f"{folder} exists already.")
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.makeQualified(path).toString()
 
 
 @contextmanager
-def new_file(uri: str) -> Iterator[pa.NativeFile]:
+def new_file(name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only when complete, so a repeated task leaves no torn file."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = _locate(name)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -36,7 +38,7 @@ class RangeReader:
     """Byte ranges of the files in a folder. The most recently used files stay open."""
 
     def __init__(self, folder: str):
-        self._file_system, self._folder = FileSystem.from_uri(folder)
+        self._file_system, self._folder = _locate(folder)
         self._open: dict[str, pa.NativeFile] = {}
 
     def read(self, name: str, offset: int = 0, length: int | None = None) -> bytes:
@@ -52,3 +54,8 @@ class RangeReader:
     def __exit__(self, *_) -> None:
         for file in self._open.values():
             file.close()
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """PyArrow's form of a full path as Spark writes it: unescaped, and with Hadoop's own name for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

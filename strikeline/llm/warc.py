@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strikeline.llm.capture_index import URL_PUNCTUATION, look_up, url_key, write_index
 from strikeline.llm.files import RangeReader, make_folder, new_file
 from strikeline.llm.frames import join_skewed, one_row_per_id, shuffle_partitions, store
+from strikeline.sources.parquet import qualified
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END_OF_HEADERS = b"\r\n\r\n"
@@ -48,7 +49,7 @@ def write_archive(
     file_bytes: int = 256 << 20,
     block_lines: int = 3000,
 ) -> str:
-    """Write one record per ``page_id``, ``url`` and ``html`` into a new shared ``folder``, and return its URI.
+    """Write one record per ``page_id``, ``url`` and ``html`` into a new shared ``folder``, and return its full path.
 
     The payload is the HTML in UTF-8; null gives an empty one. Of equal payloads of at least ``min_revisit_bytes``
     the smallest id is a response and the others revisit it. A file ends with the record that takes it to
@@ -83,13 +84,14 @@ def write_archive(
 
 
 def fetch_pages(urls: DataFrame, archive: str) -> DataFrame:
-    """Every capture of each ``url`` in the archive at this URI, found in the index and read by byte range.
+    """Every capture of each ``url`` in the ``archive`` folder, found in the index and read by byte range.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that a revisit repeats), the full
     ``payload`` also of a revisit, and the place of the ``record``. URLs with one key (see ``url_key``) find the
     same captures, which come once however often they are asked for. A null URL finds the pages that had none,
     and a URL that was never captured finds nothing.
     """
+    archive = qualified(urls.sparkSession, archive)
 
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with RangeReader(archive) as reader:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strikeline.llm.frames import store
 from strikeline.llm.words import chunks, concatenate, ragged
+from strikeline.operators.frames import computed_once
 
 UNDETERMINED = "und"
 PIECE_BYTES = 256
@@ -66,9 +67,11 @@ def identify_language(docs: DataFrame, model: DataFrame) -> DataFrame:
 
     @F.arrow_udf("lang string, score double")
     def cross_parse(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(chunk["text"], shared.value) for chunk in chunks([pa.record_batch({"text": texts})])])
+        batch = pa.record_batch({"text": texts})
+        return pa.concat_arrays([_judge(chunk["text"], shared.value) for chunk in chunks([batch])])
 
     judged = docs.withColumn("lang_pred", cross_parse(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
+    judged = computed_once(judged, "lang_pred")
     return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 

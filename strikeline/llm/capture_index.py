@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.llm.files import RangeReader, make_folder, new_file
-from strikeline.llm.frames import shuffle_partitions
+from strikeline.operators.skew import shuffle_partitions
 
 MAX_SHARDS = 20_000
 BATCH_ROWS = 2000

@@ -12,8 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import join_skewed, store, texts_by_id
+from strikeline.llm.ids import texts_by_id
 from strikeline.llm.words import NON_ALPHANUMERIC, Words, alphanumeric_words, chunks, ragged
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 FILTER_BITS = 1 << 26
 PROBE_SCHEMA = "doc_id long, n_words long, probes array<struct<shingle long, position long, before long, context string>>"

@@ -13,9 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import one_row_per_id, shuffle_partitions, store
+from strikeline.llm.ids import one_row_per_id
 from strikeline.llm.links import TALLY_SCHEMA, Tally, copy_classes, with_links
 from strikeline.llm.words import offsets_of, ragged
+from strikeline.operators.skew import shuffle_partitions
+from strikeline.workspace import store
 
 MAX_PIVOTS = 2048
 CANDIDATES_PER_PIVOT = 4

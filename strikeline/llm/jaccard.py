@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import join_skewed, store, texts_by_id
+from strikeline.llm.ids import texts_by_id
 from strikeline.llm.links import TALLY_SCHEMA, Tally, copy_classes, with_links
 from strikeline.llm.words import Words, chunks, offsets_of
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 # A set of this many shared shingles takes up as much of a block as one more set.
 SHINGLES_PER_SEAT = 1000

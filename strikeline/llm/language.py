@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import store
 from strikeline.llm.words import chunks, concatenate, ragged
 from strikeline.operators.frames import computed_once
+from strikeline.workspace import store
 
 UNDETERMINED = "und"
 PIECE_BYTES = 256

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import texts_by_id
+from strikeline.llm.ids import texts_by_id
 from strikeline.llm.words import alphanumeric_words
 
 MAX_TEMPLATE_WORDS = 100_000

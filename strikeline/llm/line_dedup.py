@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import join_skewed, one_row_per_id, store
+from strikeline.llm.ids import one_row_per_id
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 PLACE = ("doc_id", "line")
 PAST_THE_END = -1

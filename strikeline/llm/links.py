@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import join_skewed, store
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 TALLY_SCHEMA = "id long, root long, links long"
 

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import one_row_per_id, store
+from strikeline.llm.ids import one_row_per_id
 from strikeline.llm.words import Words, chunks
+from strikeline.workspace import store
 
 MAX_SOURCES = 1_000_000
 MAX_NEWTON_STEPS = 200

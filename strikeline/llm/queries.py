@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strikeline.llm.decontamination import find_contamination
 from strikeline.llm.embedding_dedup import dedup_embeddings
-from strikeline.llm.frames import one_row_per_id
+from strikeline.llm.ids import one_row_per_id
 from strikeline.llm.jaccard import jaccard_join
 from strikeline.llm.language import fit_languages, identify_language
 from strikeline.llm.licenses import scan_licenses

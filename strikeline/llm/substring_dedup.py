@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.llm.fm_index import FMIndex
-from strikeline.llm.frames import join_skewed, store, texts_by_id
+from strikeline.llm.ids import texts_by_id
 from strikeline.llm.words import Words, chunks, offsets_of, ragged
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 HOME = ("home_doc", "home_block")
 PIECE = ("doc_id", "offset")

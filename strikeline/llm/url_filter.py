@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.llm.frames import join_skewed, one_row_per_id, store
+from strikeline.llm.ids import one_row_per_id
 from strikeline.llm.words import lower_ascii
+from strikeline.operators.skew import join_skewed
+from strikeline.workspace import store
 
 ALLOW, BLOCK = "allow", "block"
 RATE_BINS = 20

@@ -19,8 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strikeline.llm.capture_index import URL_PUNCTUATION, look_up, url_key, write_index
 from strikeline.llm.files import RangeReader, make_folder, new_file
-from strikeline.llm.frames import join_skewed, one_row_per_id, shuffle_partitions, store
+from strikeline.llm.ids import one_row_per_id
+from strikeline.operators.skew import join_skewed, shuffle_partitions
 from strikeline.sources.parquet import qualified
+from strikeline.workspace import store
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END_OF_HEADERS = b"\r\n\r\n"

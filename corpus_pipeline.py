@@ -18,12 +18,13 @@ from strikeline.llm.queries import SOURCE_WEIGHTS
 from strikeline.sources.tables import Tables
 from strikeline.workspace import store
 
-MIN_LANGUAGE_SCORE = 0.65
+# A language is clear if it is more likely than all the others together.
+CLEAR_LANGUAGE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from the documents' own labels, relabel them all, and drop those without a letter or a clear language."""
-    judged = identify_language(_packed(docs), fit_languages(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    judged = identify_language(_packed(docs), fit_languages(docs)).where(F.col("score") > CLEAR_LANGUAGE)
     return _unpacked(judged.withColumn("rest", F.col("rest").withField("lang", F.col("lang_pred"))), docs)
 
 

@@ -18,7 +18,7 @@ from strikeline.operators.skew import join_skewed
 from strikeline.workspace import store
 
 FILTER_BITS = 1 << 26
-PROBE_SCHEMA = "doc_id long, n_words long, probes array<struct<shingle long, position long, before long, context string>>"
+PROBE = "struct<shingle long, position long, before long, context string>"
 
 Finder = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -104,9 +104,9 @@ def _finder(shingles: DataFrame) -> Callable[[], Finder]:
     It rests on a bit set of fixed size, so the broadcast is bounded. A larger benchmark only lets more shingles
     through, which the join then drops.
     """
-    widths = [row.width for row in shingles.select("width").distinct().collect()]
+    widths = np.array([row.width for row in shingles.select("width").distinct().collect()], np.int64)
     slots = shingles.select(F.pmod("shingle", F.lit(FILTER_BITS)).cast("int").alias("slot"))
-    cells = slots.groupBy(F.expr("slot DIV 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits"))
+    cells = slots.groupBy(F.expr("slot DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, slot % 64)) AS bits"))
     shared = shingles.sparkSession.sparkContext.broadcast(cells.toArrow())
 
     def start_task() -> Finder:
@@ -114,7 +114,7 @@ def _finder(shingles: DataFrame) -> Callable[[], Finder]:
         bits[shared.value["cell"].to_numpy()] = shared.value["bits"].to_numpy()
 
         def find(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            text, width = (grid.ravel() for grid in np.meshgrid(np.arange(len(words.counts)), widths or [1], indexing="ij"))
+            text, width = np.repeat(np.arange(len(words.counts)), len(widths)), np.tile(widths, len(words.counts))
             scan, position = ragged(np.maximum(words.counts[text] - width + 1, 0))
             firsts = words.offsets[text][scan] + position
             hashes = words.span_hashes(firsts, firsts + width[scan])
@@ -156,7 +156,7 @@ def _probe(texts: DataFrame, prefixes: DataFrame, window_words: int) -> DataFram
             probes = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(chunk) + 1)), found.to_struct_array())
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": words.counts, "probes": probes})
 
-    return texts.mapInArrow(probe, PROBE_SCHEMA)
+    return texts.mapInArrow(probe, f"doc_id long, n_words long, probes array<{PROBE}>")
 
 
 def _is_contained() -> Column:
@@ -166,7 +166,8 @@ def _is_contained() -> Column:
 
     def extend(state: Column, is_equal: Column) -> Column:
         streak = F.when(is_equal, state["streak"] + 1).otherwise(0)
-        return F.struct(streak.alias("streak"), (state["found"] + (streak >= F.col("width")).cast("int")).alias("found"))
+        found = state["found"] + (streak >= F.col("width")).cast("int")
+        return F.struct(streak.alias("streak"), found.alias("found"))
 
     start = F.struct(F.lit(0).alias("streak"), F.lit(0).alias("found"))
     return F.aggregate(equal, start, extend)["found"] >= F.col("required")

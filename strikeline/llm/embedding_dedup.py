@@ -132,7 +132,8 @@ def _join_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     lengths = pc.list_value_length(tile["embedding"]).to_numpy()
     for length in np.intersect1d(lengths[own == low], lengths[own == high]):
         left, right = (np.flatnonzero((own == block) & (lengths == length)) for block in (low, high))
-        (lefts, left_norms), (rights, right_norms) = (_matrix(tile["embedding"].take(side), length) for side in (left, right))
+        lefts, left_norms = _matrix(tile["embedding"].take(left), length)
+        rights, right_norms = _matrix(tile["embedding"].take(right), length)
         directions = (rights / right_norms[:, None]).T.copy()
         for first in range(0, len(left), MATRIX_ROWS):
             rows = np.arange(first, min(first + MATRIX_ROWS, len(left)))

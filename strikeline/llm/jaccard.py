@@ -124,7 +124,8 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, similarity: Fra
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = join_skewed(shingles, frequencies, ["shingle"], ["id"]).groupBy("id").agg(by_rarity.alias("shared"))
     prefix_length = (F.size("shared") - _least_overlap(similarity) + 1).cast("int")
-    ordered = ordered.join(sets, "id").where(prefix_length > 0).withColumn("prefix", F.slice("shared", 1, prefix_length))
+    prefix = F.slice("shared", 1, prefix_length)
+    ordered = ordered.join(sets, "id").where(prefix_length > 0).withColumn("prefix", prefix)
     return store(ordered.withColumn("group", F.xxhash64("size", "prefix")), "ordered-sets")
 
 
@@ -143,9 +144,8 @@ def _tiles(sets: DataFrame, similarity: Fraction, block_sets: int) -> DataFrame:
 
     holders = F.min("group").alias("lead"), F.count("*").alias("count"), F.sum("members").alias("holders")
     leads = store(postings.groupBy("token").agg(*holders).where("holders > 1").drop("holders"), "prefix-leads")
-    routes = join_skewed(postings, leads, ["token"], ["group"]).groupBy("group")
-    routes = routes.agg(F.collect_set("lead").alias("leads"), F.max("members").alias("count"), F.max("seats").alias("seats"))
-    routes = store(routes, "group-routes")
+    route = F.collect_set("lead").alias("leads"), F.max("members").alias("count"), F.max("seats").alias("seats")
+    routes = store(join_skewed(postings, leads, ["token"], ["group"]).groupBy("group").agg(*route), "group-routes")
     attendance = F.sum("count").alias("count"), F.ceil(F.sum("seats") / block_sets).alias("blocks")
     meetings = routes.withColumn("lead", F.explode("leads")).groupBy("lead").agg(*attendance)
     crowded = store(meetings.where("blocks > 1"), "crowded-meetings")
@@ -171,7 +171,8 @@ def _join_tile(tile: pa.RecordBatch, similarity: Fraction) -> pa.Table:
     first_members: dict[tuple[int, bytes], int] = {}
     keys = zip(sizes.tolist(), (prefix.values.to_numpy().tobytes() for prefix in tile["prefix"]), strict=True)
     group = np.array([first_members.setdefault(key, row) for row, key in enumerate(keys)])
-    (left_groups, left_of), (right_groups, right_of) = (np.unique(group[side], return_inverse=True) for side in (left, right))
+    left_groups, left_of = np.unique(group[left], return_inverse=True)
+    right_groups, right_of = np.unique(group[right], return_inverse=True)
 
     candidates = _filter_groups(tile, left_groups, right_groups, similarity)[np.ix_(left_of, right_of)]
     if tile["low"][0] == tile["high"][0]:

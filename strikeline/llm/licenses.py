@@ -48,7 +48,9 @@ TEMPLATES = (
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike License"),
     Template("cc0", "CC0 Universal Public Domain Dedication"),
     Template("gpl", "under the GNU General Public License"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template(
+        "isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    ),
     Template("lgpl", "under the GNU Lesser General Public License"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),

@@ -66,9 +66,9 @@ def _repeated_runs(docs: DataFrame, min_lines: int, long_line: int, doublings: i
     bounds = F.min(entry).alias("lowest"), F.max(entry).alias("highest"), F.min(F.struct(*PLACE)).alias("source")
     intervals = suffixes.groupBy("head").agg(*bounds, F.count("*").alias("count")).where("count > 1")
     n_lines = F.when(F.col("common") >= min_lines, F.col("common")).otherwise(1).alias("n_lines")
-    intervals = store(_with_common_prefix(intervals, levels).select("head", "source", "count", n_lines), "line-intervals")
+    intervals = _with_common_prefix(intervals, levels).select("head", "source", "count", n_lines)
 
-    copies = join_skewed(suffixes.select("head", *PLACE), intervals, ["head"], PLACE)
+    copies = join_skewed(suffixes.select("head", *PLACE), store(intervals, "line-intervals"), ["head"], PLACE)
     copies = copies.where(F.struct(*PLACE) > F.col("source"))
     end = F.col("line") + F.col("n_lines")
     longest_first = Window.partitionBy("doc_id").orderBy("line", F.desc("n_lines"), "source")

@@ -20,6 +20,7 @@ MAX_SOURCES = 1_000_000
 MAX_NEWTON_STEPS = 200
 LOTS = 256
 CELL = ("source_number", "size")
+ROUNDED_SCHEMA = "source_number long, size long, rounded_up long"
 
 
 def mix_sources(
@@ -54,7 +55,7 @@ def mix_sources(
     sources = sources.append_column("tilt", [_solve_tilts(histogram, sources, max_copies)])
 
     cells = _with_rates(histogram, sources, max_copies).select(*CELL, "count", "rate", "target")
-    rounded = cells.groupBy("source_number").applyInArrow(_round_source, "source_number long, size long, rounded_up long")
+    rounded = cells.groupBy("source_number").applyInArrow(_round_source, ROUNDED_SCHEMA)
     return _with_copies(_with_rates(sizes, sources, max_copies), rounded, seed).select(
         "doc_id", "source", "size", "source_size", "target", "rate", "copies", F.expr("size * copies").alias("taken")
     )
@@ -166,4 +167,5 @@ def _with_copies(rated: DataFrame, rounded: DataFrame, seed: int) -> DataFrame:
     lots = rated.groupBy(*CELL, "lot").count().join(rounded, list(CELL))
     lots = lots.select(*CELL, "lot", (F.col("rounded_up") - before).alias("quota"))
     number = F.row_number().over(Window.partitionBy(*CELL, "lot").orderBy("draw", "doc_id"))
-    return rated.join(lots, [*CELL, "lot"]).withColumn("copies", F.floor("rate") + (number <= F.col("quota")).cast("long"))
+    copies = F.floor("rate") + (number <= F.col("quota")).cast("long")
+    return rated.join(lots, [*CELL, "lot"]).withColumn("copies", copies)

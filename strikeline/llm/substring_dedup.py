@@ -60,7 +60,8 @@ def dedup_substrings(docs: DataFrame, *, window_words: int = 50, shard_words: in
         return _search_shard(shard, window_words)
 
     matches = store(shards.applyInArrow(search, "doc_id long, start long, end long"), "repeated-passages")
-    per_document = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("matches"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    per_document = matches.groupBy("doc_id").agg(in_order.alias("matches"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_matches, RESULT_SCHEMA)
 
 
@@ -133,7 +134,8 @@ def _search_shard(shard: pa.Table, window_words: int) -> pa.Table:
     distinct = pieces["text"].dictionary_encode()
     content = distinct.indices.to_numpy()
     words = pc.ascii_split_whitespace(distinct.dictionary)
-    symbols, lengths = words.flatten().dictionary_encode().indices.to_numpy() + 1, pc.list_value_length(words).to_numpy()
+    symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
+    lengths = pc.list_value_length(words).to_numpy()
     doc_ids = pieces["doc_id"].to_numpy()
     documents = np.unique(doc_ids, return_inverse=True)[1]
     index = FMIndex(symbols, lengths, documents[np.unique(content, return_index=True)[1]])
@@ -154,11 +156,11 @@ def _cut_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         spans = [_merge(matches or []) for matches in chunk["matches"].to_pylist()]
-        shortened = pa.array([_without(words, text, cuts) if cuts else None for text, cuts in enumerate(spans)], pa.binary())
+        shortened = [_without(words, text, cuts) if cuts else None for text, cuts in enumerate(spans)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
-                "text": pc.coalesce(shortened.view(pa.string()), chunk["text"]),
+                "text": pc.coalesce(pa.array(shortened, pa.binary()).view(pa.string()), chunk["text"]),
                 "n_words": words.counts,
                 "n_removed": [sum(end - start for start, end in cuts) for cuts in spans],
                 "spans": pa.array(spans, span_type),

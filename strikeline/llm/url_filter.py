@@ -113,17 +113,18 @@ def _tree(leaves: DataFrame, min_support: int) -> DataFrame:
     support = steps.groupBy(*place).agg(F.sum("count").alias("support"), F.count("*").alias("count"))
     fixed = store(support.where(F.col("support") >= min_support), "url-segments")
     steps = join_skewed(steps, fixed.drop("count"), place, ["leaf"], "left", counts=fixed)
-    steps = steps.withColumn("segment", F.when(F.expr("depth > 0 AND support IS NULL"), "*").otherwise(F.col("segment")))
+    steps = steps.withColumn("segment", F.expr("IF(depth > 0 AND support IS NULL, '*', segment)"))
     node = F.bit_xor(F.xxhash64(*place)).over(Window.partitionBy("leaf").orderBy("depth"))
     return steps.withColumn("node", node).withColumn("parent", F.col("node").bitwiseXOR(F.xxhash64(*place)))
 
 
 def _merged_branches(steps: DataFrame, min_support: int) -> DataFrame:
-    """The common ``name`` of each node that merges with siblings. These are first pooled by their share of bad pages."""
+    """The common ``name`` of each node that merges with siblings. They are pooled first by rate of bad pages."""
     labels = F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), F.count("*").alias("count")
     branches = steps.where("depth > 0").groupBy("parent", "node", "segment").agg(*labels)
     rate_bin = F.round(F.try_divide("bad", "labelled") * RATE_BINS).cast("long")
-    branches = store(branches.where(F.col("labelled") >= max(min_support, 1)).withColumn("bin", rate_bin), "url-branches")
+    branches = branches.where(F.col("labelled") >= max(min_support, 1)).withColumn("bin", rate_bin)
+    branches = store(branches, "url-branches")
 
     @F.arrow_udf("array<string>")
     def merged_names(siblings: pa.Array) -> pa.Array:
@@ -152,7 +153,8 @@ def _merge_bins(bins: list[dict]) -> list[str | None]:
 
 
 def _chi_square(first: list[dict], second: list[dict]) -> float:
-    (n1, n2), (bad1, bad2) = ([sum(entry[name] for entry in group) for group in (first, second)] for name in ("labelled", "bad"))
+    n1, n2 = (sum(entry["labelled"] for entry in group) for group in (first, second))
+    bad1, bad2 = (sum(entry["bad"] for entry in group) for group in (first, second))
     pooled = (bad1 + bad2) / (n1 + n2)
     variance = pooled * (1 - pooled) * (1 / n1 + 1 / n2)
     return (bad1 / n1 - bad2 / n2) ** 2 / variance if variance else 0.0

@@ -28,7 +28,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 END_OF_HEADERS = b"\r\n\r\n"
 BATCH_BYTES = 4 << 20
 RANGE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-CAPTURE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "refers_to": pa.int64(), "key": pa.string(), "record": RANGE})
+CAPTURE = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "refers_to": pa.int64(), "key": pa.string(), "record": RANGE}
+)
 ENTRY = pa.schema({"page_id": pa.int64(), "url": pa.string(), "record": RANGE, "response": RANGE})
 PAGE = pa.schema(
     {
@@ -77,9 +79,11 @@ def write_archive(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_files((page for batch in batches for page in batch.to_pylist()), folder, stamp, file_bytes)
 
-    captures = store(records.sortWithinPartitions("page_id").mapInArrow(write_files, from_arrow_schema(CAPTURE)), "captures")
+    captures = records.sortWithinPartitions("page_id").mapInArrow(write_files, from_arrow_schema(CAPTURE))
+    captures = store(captures, "captures")
     responses = captures.select(F.col("page_id").alias("refers_to"), F.col("record").alias("response"))
-    resolved = join_skewed(captures.where("refers_to IS NOT NULL"), responses, ["refers_to"], ["page_id"], counts=repeats)
+    revisiting = captures.where("refers_to IS NOT NULL")
+    resolved = join_skewed(revisiting, responses, ["refers_to"], ["page_id"], counts=repeats)
     entries = resolved.unionByName(captures.where("refers_to IS NULL"), allowMissingColumns=True)
     write_index(entries.select("key", F.to_json(F.struct(*ENTRY.names)).alias("entry")), f"{folder}/index", block_lines)
     return folder
@@ -106,7 +110,8 @@ def fetch_pages(urls: DataFrame, archive: str) -> DataFrame:
                         pages, size = [], 0
                 yield pa.RecordBatch.from_pylist(pages, PAGE)
 
-    entries = look_up(urls, f"{archive}/index").select(F.inline(F.array(F.from_json("entry", from_arrow_schema(ENTRY)))))
+    fields = F.inline(F.array(F.from_json("entry", from_arrow_schema(ENTRY))))
+    entries = look_up(urls, f"{archive}/index").select(fields)
     by_file = entries.repartition(shuffle_partitions(urls), "record.file", F.expr(f"record.offset DIV {BATCH_BYTES}"))
     return by_file.sortWithinPartitions("record").mapInArrow(read_records, from_arrow_schema(PAGE))
 
@@ -162,6 +167,7 @@ def _read_page(reader: RangeReader, entry: dict) -> dict:
 
 def _read_record(reader: RangeReader, place: dict) -> tuple[dict[str, str], bytes]:
     """The headers and the HTTP body of the record at a place."""
-    head, _, rest = gzip.decompress(reader.read(place["file"], place["offset"], place["length"])).partition(END_OF_HEADERS)
+    record = gzip.decompress(reader.read(place["file"], place["offset"], place["length"]))
+    head, _, rest = record.partition(END_OF_HEADERS)
     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     return headers, rest[: int(headers["Content-Length"])].partition(END_OF_HEADERS)[2]

@@ -16,8 +16,12 @@ def brute_force(text, items, containment, shingle_words):
         length = min(len(item), 13)
         width = min(length, shingle_words)
         for window in (item[first : first + length] for first in range(len(item) - length + 1) if item):
-            for start in (start for start in range(len(words) - length + 1) if set(window) & set(words[start : start + length])):
-                equal = [words[start + k : start + k + width] == window[k : k + width] for k in range(length - width + 1)]
+            for start in (
+                start for start in range(len(words) - length + 1) if set(window) & set(words[start : start + length])
+            ):
+                equal = [
+                    words[start + k : start + k + width] == window[k : k + width] for k in range(length - width + 1)
+                ]
                 if sum(equal) >= math.ceil(containment * len(equal)):
                     hit.update(range(start, start + length))
                     item_ids.update([] if item_id is None else [str(item_id)])
@@ -29,11 +33,15 @@ def test_hits_match_brute_force(spark, containment, shingle_words):
     rng = random.Random(1)
     first, second = [f"a{number}" for number in range(20)], [f"b{number}" for number in range(15)]
     items = [(9, first), (10, first[5:] + second), (10, ["Short", "Ünï", "item"]), (11, ["solo"]), (None, ["no", "id"])]
-    items = [(item_id, " ".join(words)) for item_id, words in [*items, items[0], (12, ["ha"] * 14)]] + [(13, None), (14, "?")]
+    items = [
+        (item_id, " ".join(words)) for item_id, words in [*items, items[0], (12, ["ha"] * 14)]
+    ] + [(13, None), (14, "?")]
     lists = [prose(rng, rng.randrange(9)) + edited(rng, first + second, rng.randrange(4)) for _ in range(20)]
     lists += [first[:12], first[3:16], first[8:], ["ha"] * 12, ["ha"] * 40, prose(rng, 5000) + second]
     lists += [prose(rng, 19) + ["solo"], prose(rng, 20) + ["solo"]]
-    texts = dict(enumerate([*map(" ".join, lists), *ODD_TEXTS, "SHORT-Ünï, item!", "short ünï item", "no id solo solo"]))
+    texts = dict(
+        enumerate([*map(" ".join, lists), *ODD_TEXTS, "SHORT-Ünï, item!", "short ünï item", "no id solo solo"])
+    )
     benchmark = table(spark, items, ITEMS)
     settings = {"containment": containment, "shingle_words": shingle_words}
     found = by_id(find_contamination(documents(spark, texts, untidy=True), benchmark, **settings))

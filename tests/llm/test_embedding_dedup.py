@@ -25,7 +25,9 @@ def test_links_across_cells_in_a_crowded_cell_and_among_odd_rows_match_brute_for
     rng = np.random.default_rng(1)
     spread = rng.normal(size=(150, 3)) * rng.uniform(0.1, 50, (150, 1))
     crowded = [1, 2, 3] + rng.normal(size=(80, 3)) * 0.3
-    others = [[1e200, 2e200, 3e200], [1e-200, 2e-200, 3e-200], [1.0, 2.0], [1.0, 2.1], [0, 0, 0, 1.0], [0, 0, 0.01, 1.0]]
+    others = [
+        [1e200, 2e200, 3e200], [1e-200, 2e-200, 3e-200], [1.0, 2.0], [1.0, 2.1], [0, 0, 0, 1.0], [0, 0, 0.01, 1.0]
+    ]
     vectors = dict(enumerate([*spread.tolist(), *crowded.tolist(), *spread[:9].tolist(), *others, *UNUSABLE * 2], -7))
     rows = [*vectors.items(), (0, vectors[0]), (None, vectors[0])]
     found = dedup_embeddings(table(spark, rows, VECTORS), threshold=0.985, block_rows=25)

@@ -72,7 +72,9 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, settings):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     counts = store(rows.groupBy("key").count().where("key % 2 = 0"), "counts")
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = join_skewed(rows, counts, ["key"], ["id"], "left").withColumn("task", F.spark_partition_id()).toPandas()
+        joined = join_skewed(
+            rows, counts, ["key"], ["id"], "left"
+        ).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined["id"]) == list(range(30_000))
     assert joined["count"].notna().equals(joined["key"] % 2 == 0)
     assert joined["task"].value_counts().max() < 30_000 / 4

@@ -9,7 +9,9 @@ from tests.llm.corpora import ODD_TEXTS, blank_separated, by_id, documents, edit
 
 def brute_force(texts, width=5, threshold="0.75"):
     words = {doc_id: blank_separated(lower_ascii(text)) for doc_id, text in texts.items()}
-    sets = {i: {tuple(w[k : k + width]) for k in range(max(len(w) - width + 1, min(len(w), 1)))} for i, w in words.items()}
+    sets = {
+        i: {tuple(w[k : k + width]) for k in range(max(len(w) - width + 1, min(len(w), 1)))} for i, w in words.items()
+    }
 
     def are_linked(one, other):
         shared = len(sets[one] & sets[other])

@@ -38,7 +38,9 @@ def test_the_automaton_parses_like_a_search_for_the_longest_match(known, texts):
 def test_held_out_documents_are_recognised_and_teach_nothing(spark, sample, tmp_path):
     docs = sample.raw("documents")
     held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
-    docs.withColumn("lang", F.when(held_out, "leaked").otherwise(docs.lang)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumn("lang", F.when(held_out, "leaked").otherwise(docs.lang)).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     found = document_languages(spark, str(tmp_path)).join(docs, "doc_id").where("held_out").collect()
     assert len(found) == docs.where(held_out).count()
     assert sum(row.lang_pred == row.lang for row in found) >= 0.95 * len(found)

@@ -55,7 +55,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
     assert all(row[name] == "extra" for row in kept.values() for name in given.columns[5:])
 
     mixed = corpus_pipeline.mix_to_weights(spark, docs.where(F.col("doc_id").isin(*CLEAN)), data_dir).toPandas()
-    assert mixed["source"].fillna("null").value_counts().to_dict() == pytest.approx({"books": 37.5, "web": 15, "null": 7.5}, abs=0.5)
+    assert mixed["source"].fillna("null").value_counts().to_dict() == pytest.approx(
+        {"books": 37.5, "web": 15, "null": 7.5}, abs=0.5
+    )
     assert all(sorted(copies) == list(range(1, len(copies) + 1)) for _, copies in mixed.groupby("doc_id")["copy"])
 
 

@@ -17,7 +17,9 @@ def test_matching_statistics_are_the_longest_matches_in_smaller_documents(pieces
     symbols = np.array([ord(letter) - 96 for text in texts for letter in text])
     sequences = symbols, np.array([len(text) for text in texts]), np.array(owners)
     expected = [
-        sum(any(text[start : end + 1] in held for other, held in pieces if other < owner) for end in range(start, len(text)))
+        sum(
+            any(text[start : end + 1] in held for other, held in pieces if other < owner) for end in range(start, len(text))
+        )
         for owner, text in pieces
         for start in range(len(text))
     ]
@@ -44,7 +46,9 @@ def test_passages_copies_and_odd_rows_match_brute_force(spark, shard_words):
     base, passage, long, twice = (prose(rng, n) for n in (400, 70, 12_000, 60))
     lists = [edited(rng, base, rng.randrange(8)) for _ in range(25)]
     lists += [prose(rng, rng.randrange(60)) + passage[: rng.randrange(45, 71)] + prose(rng, 20) for _ in range(40)]
-    lists += [long, edited(rng, long, 30), twice * 2, passage[:49], passage[:50], ["la"] * 700, ["la"] * 51, ["La"] * 51]
+    lists += [
+        long, edited(rng, long, 30), twice * 2, passage[:49], passage[:50], ["la"] * 700, ["la"] * 51, ["La"] * 51
+    ]
     texts = ["".join(word + rng.choice(["  ", "\n", "\t", " ", " "]) for word in words) for words in lists]
     texts = dict(zip(rng.sample(range(-20, 200), len(texts) + len(ODD_TEXTS)), [*texts, *ODD_TEXTS], strict=True))
     found = dedup_substrings(documents(spark, texts, untidy=True), shard_words=shard_words)
@@ -54,7 +58,9 @@ def test_passages_copies_and_odd_rows_match_brute_force(spark, shard_words):
 def test_a_tiny_vocabulary_matches_brute_force(spark):
     rng = random.Random(2)
     texts = {doc_id: " ".join(rng.choices(["é\u00a0", "b\x1c"], k=rng.randrange(60))) for doc_id in range(60)}
-    assert_matches_brute_force(by_id(dedup_substrings(documents(spark, texts), window_words=11, shard_words=300)), texts, 11)
+    assert_matches_brute_force(
+        by_id(dedup_substrings(documents(spark, texts), window_words=11, shard_words=300)), texts, 11
+    )
 
 
 def test_empty_table(spark):

@@ -57,7 +57,9 @@ def test_templates_generalise_merge_and_judge_unlabelled_pages(spark):
 
 def test_pages_of_symbols_are_labelled_bad(spark):
     # The junk is made up for the test.
-    cases = {"<p>Plain words &amp; é.</p><script>1+1;{}[]</script>": False, "<b>a### b$$$</b>": True, "": True, None: None}
+    cases = {
+        "<p>Plain words &amp; é.</p><script>1+1;{}[]</script>": False, "<b>a### b$$$</b>": True, "": True, None: None
+    }
     pages = table(spark, enumerate(cases), "page_id long, html string")
     found = by_id(pages.select("page_id", mostly_symbols(F.col("html")).alias("bad")))
     assert [found[page_id]["bad"] for page_id in range(len(cases))] == list(cases.values())

@@ -39,7 +39,9 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def archive(spark, folder):
     pages = table(spark, [*ROWS, ROWS[-1], (None, "http://no-id.test/", "")], PAGES)
-    return write_archive(pages, str(folder), captured_at=datetime(2020, 1, 2, tzinfo=UTC), file_bytes=4000, block_lines=5)
+    return write_archive(
+        pages, str(folder), captured_at=datetime(2020, 1, 2, tzinfo=UTC), file_bytes=4000, block_lines=5
+    )
 
 
 def test_every_page_comes_back_exactly(spark, archive):

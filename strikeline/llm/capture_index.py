@@ -16,7 +16,6 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strikeline.llm.files import RangeReader, make_folder, new_file
 from strikeline.operators.skew import shuffle_partitions

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from strikeline.llm.words import offsets_of, ragged
+from strikeline.llm.words import offsets_of
 
 
 class WaveletTree:

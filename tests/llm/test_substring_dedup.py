@@ -18,7 +18,8 @@ def test_matching_statistics_are_the_longest_matches_in_smaller_documents(pieces
     sequences = symbols, np.array([len(text) for text in texts]), np.array(owners)
     expected = [
         sum(
-            any(text[start : end + 1] in held for other, held in pieces if other < owner) for end in range(start, len(text))
+            any(text[start : end + 1] in held for other, held in pieces if other < owner)
+            for end in range(start, len(text))
         )
         for owner, text in pieces
         for start in range(len(text))

@@ -7,7 +7,7 @@ that Spark's adaptive execution needs to split whatever skew remains, such as co
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDS_PER_SLICE = 4096
@@ -15,6 +15,7 @@ MAX_SLICES = 4096
 SALTS = 16
 HOT_KEYS = 10_000
 SLICE_ROWS = 256
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def join_by_slice(
@@ -80,6 +81,12 @@ def join_skewed(
     return left.drop("_slices").join(right.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
+    """Mark a stored table for a broadcast if it measures at most ``BROADCAST_BYTES``, and else for a shuffle."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("merge")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

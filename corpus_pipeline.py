@@ -15,6 +15,7 @@ from strikeline.llm.language import fit_languages, identify_language
 from strikeline.llm.line_dedup import dedup_lines
 from strikeline.llm.mixing import mix_sources
 from strikeline.llm.queries import SOURCE_WEIGHTS
+from strikeline.operators.skew import broadcast_if_small
 from strikeline.sources.tables import Tables
 from strikeline.workspace import store
 
@@ -49,8 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix itself: each document once for every copy taken, numbered from 1 in the column ``copy``."""
     copies = store(mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies"), "mix")
-    mixed = _packed(docs).join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return _unpacked(mixed, docs.drop("copy"), "copy")
+    mixed = _packed(docs).join(broadcast_if_small(copies), "doc_id")
+    return _unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.drop("copy"), "copy")
 
 
 STAGES = [
@@ -82,4 +83,5 @@ def _unpacked(packed: DataFrame, like: DataFrame, *more: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return _unpacked(_packed(docs).join(store(dropped.select("doc_id"), "dropped"), "doc_id", "anti"), docs)
+    ids = broadcast_if_small(store(dropped.select("doc_id"), "dropped"))
+    return _unpacked(_packed(docs).join(ids, "doc_id", "anti"), docs)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from strikeline.llm.ids import texts_by_id
 from strikeline.llm.links import TALLY_SCHEMA, Tally, copy_classes, with_links
 from strikeline.llm.words import Words, chunks, offsets_of
-from strikeline.operators.skew import join_skewed
+from strikeline.operators.skew import broadcast_if_small, join_skewed
 from strikeline.workspace import store
 
 # A set of this many shared shingles takes up as much of a block as one more set.
@@ -119,7 +119,7 @@ def _with_open_prefix(classes: DataFrame, texts: DataFrame, width: int, similari
 
 def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Give each set its ``shared`` shingles, rarest first, those of them in its ``prefix``, and its ``group``."""
-    shingles = store(_shingle_rows(texts.join(sets, "id", "semi"), width), "shingles")
+    shingles = store(_shingle_rows(texts.join(broadcast_if_small(sets), "id", "semi"), width), "shingles")
     frequencies = store(shingles.groupBy("shingle").count().where("count > 1"), "shingle-frequencies")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = join_skewed(shingles, frequencies, ["shingle"], ["id"]).groupBy("id").agg(by_rarity.alias("shared"))

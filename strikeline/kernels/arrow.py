@@ -1,4 +1,8 @@
-"""Adapters that turn NumPy routines into Spark functions over Arrow batches."""
+"""Adapters that turn NumPy routines into Spark functions over Arrow batches.
+
+Filters on other columns pass these functions and reach the scan. A filter on the result would call the routine
+a second time, so callers fence that one column with ``computed_once``.
+"""
 
 from collections.abc import Callable
 from itertools import pairwise
@@ -42,5 +46,4 @@ def _numbers(array: pa.Array) -> np.ndarray:
 
 def _as_function(run: Callable, name: str, result_type: DataType) -> Callable[..., Column]:
     run.__name__ = name
-    # The routines are deterministic. The flag only stops Spark from copying the call into later filters.
-    return F.arrow_udf(run, result_type).asNondeterministic()
+    return F.arrow_udf(run, result_type)

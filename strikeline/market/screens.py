@@ -39,5 +39,5 @@ def credit_spread_screen(closing: DataFrame, count: int = 3) -> DataFrame:
     best = over_points(
         best_credit_spreads, F.col("legs"), f"array<struct<{_SPREAD}>>", count=count, least=0.000001, decimals=9
     )
-    spreads = chains.withColumn("best", best).selectExpr(*CHAIN, "posexplode(best) AS (position, spread)")
+    spreads = chains.select(*CHAIN, F.posexplode(best).alias("position", "spread"))
     return spreads.selectExpr(*CHAIN, "position + 1 AS spread_rank", "spread.*")

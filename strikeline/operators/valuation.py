@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strikeline.functions.conventions import MEASURES, TEXTBOOK, WORKING_TERMS, Convention
 from strikeline.kernels.arrow import over_columns
 from strikeline.kernels.volatility import solve_volatility
-from strikeline.operators.frames import with_formulas
+from strikeline.operators.frames import computed_once, with_formulas
 
 # The range of yearly volatilities that the solver searches.
 MIN_VOL = 0.0001
@@ -49,8 +49,8 @@ def with_implied_vol(rows: DataFrame, lowest: float = MIN_VOL, highest: float =
         highest=highest,
     )
     status = F.expr("coalesce(_obstacle, IF(iv IS NULL, 'out_of_bracket', 'ok'))")
-    solved = with_formulas(rows, _PRICE_BOUNDS).withColumn("iv", iv).withColumn("iv_status", status)
-    return solved.drop(*_PRICE_BOUNDS)
+    solved = computed_once(with_formulas(rows, _PRICE_BOUNDS).withColumn("iv", iv), "iv")
+    return solved.withColumn("iv_status", status).drop(*_PRICE_BOUNDS)
 
 
 def with_measures(rows: DataFrame, names: Sequence[str] = MEASURES, convention: Convention = TEXTBOOK) -> DataFrame:

@@ -7,7 +7,7 @@ from strikeline.functions.numeric import interpolate
 from strikeline.kernels.arrow import over_points
 from strikeline.kernels.slopes import median_slope
 from strikeline.keys import EXPIRY, SYMBOL_DAY
-from strikeline.operators.frames import with_formulas
+from strikeline.operators.frames import computed_once, with_formulas
 from strikeline.operators.strikes import call_put_pairs
 from strikeline.operators.valuation import with_measures
 
@@ -42,7 +42,8 @@ def box_spread_rate(closing: DataFrame) -> DataFrame:
         .where("strike_count >= 2")
     )
     factors = ladders.withColumn("discount_factor", over_points(median_slope, F.col("points"), "double"))
-    return factors.drop("points").withColumn("box_rate", F.expr("-ln(discount_factor) * 365 / dte"))
+    rate = F.expr("-ln(discount_factor) * 365 / dte")
+    return computed_once(factors.drop("points"), "discount_factor").withColumn("box_rate", rate)
 
 
 def model_free_vol(smiles: DataFrame) -> DataFrame:

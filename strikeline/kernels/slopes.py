@@ -1,43 +1,64 @@
 """Order statistics of the slopes between points, without forming all pairs of a large set."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Up to this many points one small matrix of slopes is faster than searching.
-DIRECT_POINTS = 512
+LISTED_PAIRS = 2**17
+RESOLUTION = 1e-14
 
 
-def median_slope(x: np.ndarray, y: np.ndarray, direct_points: int = DIRECT_POINTS) -> float:
+def median_slope(x: np.ndarray, y: np.ndarray) -> float:
     """The Theil-Sen estimate: the median slope over all pairs of points, for strictly rising ``x``."""
-    if len(x) <= direct_points:
-        run = x - x[:, None]
-        return float(np.median(((y - y[:, None]) / run)[run > 0]))
     pairs = len(x) * (len(x) - 1) // 2
     return float(np.mean([_slope_of_rank(x, y, rank) for rank in {(pairs - 1) // 2, pairs // 2}]))
 
 
 def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
-    """Bisect on the slope. The pairs less steep than ``t`` are the inversions of ``y - t * x``."""
+    """Narrow an interval around the wanted slope, then select it among the slopes of the pairs inside.
+
+    Two points change places in the order of ``y - t * x`` as ``t`` passes their slope. The interval is halved
+    until it holds few enough pairs to list, or until all that it holds agree to rounding error.
+    """
     steps = np.diff(y) / np.diff(x)
-    low, high = steps.min(), steps.max()
-    x, y = x - np.median(x), y - np.median(y)
-    while high - low > 1e-15 * max(1, abs(low), abs(high)):
+    centred_x, centred_y = x - np.median(x), y - np.median(y)
+    low, low_order, below = steps.min(), np.arange(len(x)), 0
+    high, high_order, up_to = steps.max(), low_order[::-1], len(x) * (len(x) - 1) // 2
+    while up_to - below > LISTED_PAIRS and high - low > RESOLUTION * max(1, abs(low), abs(high)):
         middle = (low + high) / 2
-        low, high = (low, middle) if _inversions(y - middle * x) > rank else (middle, high)
-    return 0.0 if low <= 0 <= high else (low + high) / 2
-
-
-def _inversions(values: np.ndarray) -> int:
-    """How many pairs are in falling order, by a merge sort that handles each level in one step."""
-    size = len(values)
-    ranks = np.argsort(np.argsort(values, kind="stable"))
-    position = np.arange(size)
-    count, width = 0, 2
-    while width < 2 * size:
-        merged = np.argsort(position // width * size + ranks, kind="stable")
-        # In a merge, an element moves left by the number of larger ones that stood before it.
-        count += int(np.maximum(merged - position, 0).sum())
-        ranks, width = ranks[merged], 2 * width
-    return count
+        order = np.argsort(centred_y - middle * centred_x, kind="stable")
+        passed = sum(int(overtaken.sum()) for *_, overtaken in _merges(order))
+        if passed > rank:
+            high, high_order, up_to = middle, order, passed
+        else:
+            low, low_order, below = middle, order, passed
+    first, second = high_order[_inverted_pairs(np.argsort(high_order)[low_order])]
+    slopes = np.sort((y[second] - y[first]) / (x[second] - x[first]))
+    return slopes[(rank - below) * len(slopes) // (up_to - below)] + 0.0
+
+
+def _merges(ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Merge-sort a permutation, one level at a time.
+
+    Yields the ranks before and after the level and, for each merged one, where the left half of its merge ended
+    and how many of the last ranks in that half it overtook.
+    """
+    position, width = np.arange(len(ranks)), 2
+    while width < 2 * len(ranks):
+        source = np.argsort(position // width * len(ranks) + ranks, kind="stable")
+        yield ranks, ranks[source], position // width * width + width // 2, np.maximum(source - position, 0)
+        ranks, width = ranks[source], 2 * width
+
+
+def _inverted_pairs(ranks: np.ndarray) -> np.ndarray:
+    """The pairs of ranks in falling order. More than ``LISTED_PAIRS`` have equal slopes, so some stand for all."""
+    pairs = []
+    for before, after, left_end, overtaken in _merges(ranks):
+        totals = np.cumsum(overtaken)
+        numbers = np.arange(0, totals[-1], max(-(-totals[-1] // LISTED_PAIRS), 1))
+        mover = np.searchsorted(totals, numbers, side="right")
+        pairs.append((before[left_end[mover] - totals[mover] + numbers], after[mover]))
+    return np.concatenate(pairs, axis=1)
 
 
 def steepest_descents(x: np.ndarray, y: np.ndarray, to_x: np.ndarray, to_y: np.ndarray, gap: float) -> np.ndarray:

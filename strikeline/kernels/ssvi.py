@@ -7,59 +7,88 @@ With ``theta`` the at-the-money total variance of an expiry, its total variance
 ``rho``, ``eta`` as a share of its limit, ``gamma``, and the forward volatility up to each expiry.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
-MAX_STEPS = 40
+# A fit has converged once a step gains less than this share of the loss, or no step gains anything.
+LEAST_GAIN = 1e-4
+MAX_DAMPING = 1e12
+MAX_STEPS = 5000
 # Volatility errors beyond about this size count less and less, so that a bad quote cannot bend the surface.
 ERROR_SCALE = 0.02
-_NUDGE = 1e-6
+_NUDGE = 1e-7
 
 
-def fit_ssvi(years: np.ndarray, k: np.ndarray, iv: np.ndarray) -> list[tuple[float, float, float]]:
-    """Return ``theta, rho, psi`` for each distinct value of ``years``, in rising order."""
+def fit_ssvi(
+    years: np.ndarray, k: np.ndarray, iv: np.ndarray, weight: np.ndarray
+) -> tuple[list[tuple[float, float, float]], bool, float]:
+    """``theta, rho, psi`` for each distinct value of ``years`` in rising order, whether the fit converged, and its
+    root mean squared error in volatility.
+    """
     terms, expiry = np.unique(years, return_inverse=True)
     spans = np.diff(terms, prepend=0)
 
-    def slices(unknowns: np.ndarray) -> tuple[np.ndarray, ...]:
-        rho, share, gamma = unknowns[:, 0:1], unknowns[:, 1:2], unknowns[:, 2:3]
-        theta = np.cumsum(unknowns[:, 3:] ** 2 * spans, axis=1)
-        return theta, rho, 2 * share / np.sqrt(1 + np.abs(rho)) * (theta / (1 + theta)) ** (1 - gamma)
+    def levels(unknowns: np.ndarray) -> np.ndarray:
+        return np.cumsum(unknowns[3:] ** 2 * spans)
 
-    def errors(unknowns: np.ndarray) -> np.ndarray:
-        theta, rho, psi = slices(unknowns)
-        theta, skew = theta[:, expiry], psi[:, expiry] * k
+    def errors(shape: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        rho, theta, skew = shape[0], theta[expiry], _psi(shape, theta)[expiry] * k
         variance = (theta + rho * skew + np.sqrt(skew * (skew + 2 * rho * theta) + theta * theta)) / 2
         return np.sqrt(variance / years) - iv
 
-    nearest_first = np.argsort(np.abs(k))
-    levels = [np.median(iv[nearest_first[expiry[nearest_first] == index][:5]]) for index in range(len(terms))]
-    forward = np.sqrt(np.diff(np.maximum.accumulate(np.square(levels) * terms), prepend=0) / spans)
+    def loss(unknowns: np.ndarray) -> float:
+        return weight @ np.log1p((errors(unknowns[:3], levels(unknowns)) / ERROR_SCALE) ** 2)
+
+    def normal_equations(unknowns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A point depends on the shape and its own expiry's level only, so its terms are summed per expiry."""
+        shape, theta = unknowns[:3], levels(unknowns)
+        error = errors(shape, theta)
+        by_shape = np.array([errors(nudged, theta) - error for nudged in shape + _NUDGE * np.eye(3)]) / _NUDGE
+        by_level = (errors(shape, theta * (1 + _NUDGE)) - error) / (_NUDGE * theta[expiry])
+        robust = weight / (1 + (error / ERROR_SCALE) ** 2)
+        # A forward volatility raises the level of its own expiry and of all later ones.
+        sums = np.array([np.bincount(expiry, robust * by_level * term) for term in (*by_shape, by_level, error)])
+        onwards, lift = np.cumsum(sums[:, ::-1], axis=1)[:, ::-1], 2 * unknowns[3:] * spans
+        mixed, later = onwards[:3] * lift, np.maximum.outer(*[np.arange(len(terms))] * 2)
+        curvature = [[robust * by_shape @ by_shape.T, mixed], [mixed.T, onwards[3, later] * np.outer(lift, lift)]]
+        return np.concatenate([robust * by_shape @ error, onwards[4] * lift]), np.block(curvature)
+
+    by_nearness = np.split(iv[np.lexsort((np.abs(k), expiry))], np.cumsum(np.bincount(expiry))[:-1])
+    at_the_money = np.array([np.median(smile[:5]) for smile in by_nearness])
+    forward = np.sqrt(np.diff(np.maximum.accumulate(at_the_money**2 * terms), prepend=0) / spans)
     low = np.concatenate([[-0.999, 0, 0], np.full(len(terms), 1e-4)])
     high = np.concatenate([[0.999, 1, 0.5], np.full(len(terms), np.inf)])
     start = np.concatenate([[-0.4, 0.6, 0.45], np.maximum(forward, 0.01)])
-    theta, rho, psi = slices(_robust_least_squares(errors, start, low, high)[None])
-    return [(level, rho.item(), slope) for level, slope in zip(theta[0].tolist(), psi[0].tolist())]
+    fitted, converged = _minimise(loss, normal_equations, start, low, high)
+    shape, theta = fitted[:3], levels(fitted)
+    slices = [(level, float(shape[0]), slope) for level, slope in zip(theta.tolist(), _psi(shape, theta).tolist())]
+    return slices, converged, float(np.sqrt(np.average(errors(shape, theta) ** 2, weights=weight)))
+
+
+def _psi(shape: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    rho, share, gamma = shape
+    return 2 * share / np.sqrt(1 + abs(rho)) * (theta / (1 + theta)) ** (1 - gamma)
 
 
-def _robust_least_squares(errors, unknowns: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Levenberg-Marquardt steps within bounds on the Cauchy loss. ``errors`` takes one trial per row."""
-    nudges = np.vstack([np.zeros(len(unknowns)), _NUDGE * np.eye(len(unknowns))])
-    current, damping = errors(unknowns + nudges), 1e-3
+def _minimise(
+    loss: Callable, normal_equations: Callable, unknowns: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Levenberg-Marquardt steps within bounds. Returns the best point found and whether it is a minimum."""
+    before, damping = loss(unknowns), 1e-3
     for _ in range(MAX_STEPS):
-        slopes = (current[1:] - current[0]) / _NUDGE
-        weighted = slopes / (1 + (current[0] / ERROR_SCALE) ** 2)
-        gradient = weighted @ current[0]
+        gradient, curvature = normal_equations(unknowns)
         free = np.where(gradient > 0, unknowns > low, unknowns < high)
-        curvature = weighted[free] @ slopes[free].T
-        trial = unknowns.copy()
-        trial[free] -= np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + 1e-12), gradient[free])
-        trial = trial.clip(low, high)
-        reached = errors(trial + nudges)
-        before, after = (np.log1p((found[0] / ERROR_SCALE) ** 2).sum() for found in (current, reached))
-        if not after < before:
-            damping *= 10
-            continue
-        unknowns, current, damping = trial, reached, damping / 3
-        if after > 0.9999 * before:
-            break
-    return unknowns
+        curvature, after = curvature[np.ix_(free, free)], before
+        while not after < before:
+            if damping > MAX_DAMPING:
+                return unknowns, bool(np.isfinite(before))
+            trial = unknowns.copy()
+            trial[free] -= np.linalg.solve(curvature + np.diag(damping * curvature.diagonal() + 1e-12), gradient[free])
+            trial = trial.clip(low, high)
+            after = loss(trial)
+            damping = max(damping / 3, 1 / MAX_DAMPING) if after < before else damping * 10
+        if after > (1 - LEAST_GAIN) * before:
+            return trial, True
+        unknowns, before = trial, after
+    return unknowns, False

@@ -19,7 +19,8 @@ def solve_volatility(
 
     The log of that call's price is increasing and concave in volatility (Choi, Huh and Su 2023, "Tighter
     uniform bounds for Black-Scholes implied volatility"). Newton's method on it therefore climbs from any
-    lower bound to the root without overshooting, typically in five steps. Settled quotes leave the batch.
+    lower bound to the root without overshooting, typically in five steps. Settled quotes leave the batch,
+    and one that has not settled after ``MAX_STEPS`` gets NaN.
     """
     root_years = np.sqrt(years)
     floor, ceiling = lowest * root_years, highest * root_years
@@ -36,6 +37,7 @@ def solve_volatility(
         reached = total_vol[active] + step
         total_vol[active] = reached
         active = active[(step > FINAL_STEP * reached) & (reached <= ceiling[active])]
+    total_vol[active] = np.nan
     return np.where((total_vol >= floor) & (total_vol <= ceiling), total_vol / root_years, np.nan)
 
 

@@ -1,9 +1,10 @@
 """Curves fitted to each smile, chain or surface on its own.
 
-Spark gathers a group's closing quotes, at most one per listed contract, and fits the groups in parallel.
+Spark gathers a smile's or a chain's closing quotes, or a summary of each smile of a surface, and fits these
+groups in parallel.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.kernels.arrow import over_points
@@ -11,10 +12,14 @@ from strikeline.kernels.isotonic import nearest_rising
 from strikeline.kernels.ssvi import fit_ssvi
 from strikeline.kernels.svi import fit_svi
 from strikeline.keys import CHAIN, EXPIRY, SYMBOL_DAY
+from strikeline.operators.frames import computed_once
 from strikeline.operators.strikes import with_total_variance
+from strikeline.workspace import materialize
+
+NODES_PER_SMILE = 64
 
 _SVI = "struct<svi_a double, svi_b double, svi_rho double, svi_m double, svi_sigma double, rmse double>"
-_SLICES = "array<struct<atm_var double, rho double, psi double>>"
+_SURFACE = "struct<slice array<struct<atm_var double, rho double, psi double>>, converged boolean, fit_rmse double>"
 
 
 def svi_calibration(smiles: DataFrame, min_points: int = 10) -> DataFrame:
@@ -22,11 +27,9 @@ def svi_calibration(smiles: DataFrame, min_points: int = 10) -> DataFrame:
     points = with_total_variance(smiles).groupBy(*EXPIRY).agg(
         F.count("*").alias("point_count"), F.expr("sort_array(collect_list(struct(k, total_var)))").alias("points")
     )
-    return (
-        points.where(F.col("point_count") >= min_points)
-        .withColumn("fit", over_points(fit_svi, F.col("points"), _SVI))
-        .select(*EXPIRY, "point_count", "fit.*")
-    )
+    fit = over_points(fit_svi, F.col("points"), _SVI)
+    fitted = points.where(F.col("point_count") >= min_points).withColumn("fit", fit)
+    return computed_once(fitted, "fit").select(*EXPIRY, "point_count", "fit.*")
 
 
 def arbitrage_free_surface(smiles: DataFrame) -> DataFrame:
@@ -34,15 +37,23 @@ def arbitrage_free_surface(smiles: DataFrame) -> DataFrame:
 
     There is one row per smile point, with its market ``iv``, the surface's ``fitted_iv`` and the parameters
     ``atm_var``, ``rho`` and ``psi`` of its expiry, from which ``surface_variance`` gives any other strike.
+    ``converged`` and ``fit_rmse`` describe the whole surface's fit.
+
+    Each smile enters the fit as up to ``NODES_PER_SMILE`` groups of neighbouring strikes, each at its median and
+    weighted by its size. Every quote counts, and yet a fit's size depends only on the number of expiries.
     """
-    point = F.expr("struct(dte, strike, exp_dt, opt_type, quote_id, k, iv, dte / 365 AS years)")
-    days = with_total_variance(smiles).groupBy(*SYMBOL_DAY).agg(F.sort_array(F.collect_list(point)).alias("points"))
-    slices = over_points(fit_ssvi, F.arrays_zip("points.years", "points.k", "points.iv"), _SLICES)
-    fitted = (
-        days.withColumn("slices", F.map_from_arrays(F.array_distinct("points.dte"), slices))
-        .selectExpr(*SYMBOL_DAY, "slices", "inline(points)")
-        .withColumn("slice", F.expr("slices[dte]"))
-        .select("quote_id", *CHAIN, "strike", "dte", "k", "slice.*", "iv")
+    points = materialize(with_total_variance(smiles).select("quote_id", *CHAIN, "strike", "dte", "k", "iv"))
+    grouped = points.withColumn("node", F.ntile(NODES_PER_SMILE).over(Window.partitionBy(*EXPIRY).orderBy("strike")))
+    node = "struct(max(dte) / 365 AS years, median(k) AS k, median(iv) AS iv, double(count(*)) AS weight) AS summary"
+    days = grouped.groupBy(*EXPIRY, "node").agg(F.expr(node)).groupBy(*SYMBOL_DAY).agg(
+        F.sort_array(F.collect_list("summary")).alias("nodes"), F.sort_array(F.collect_set("exp_dt")).alias("exp_dt")
+    )
+    surfaces = computed_once(days.withColumn("fit", over_points(fit_ssvi, F.col("nodes"), _SURFACE)), "fit")
+    slices = surfaces.select(*EXPIRY, "fit.*").selectExpr(
+        *SYMBOL_DAY, "converged", "fit_rmse", "inline(arrays_zip(exp_dt, slice))"
+    )
+    fitted = points.join(slices, list(EXPIRY)).select(
+        "quote_id", *CHAIN, "strike", "dte", "k", "slice.*", "converged", "fit_rmse", "iv"
     )
     return fitted.withColumn("fitted_iv", F.sqrt(surface_variance("k") * 365 / F.col("dte")))
 

@@ -1,5 +1,6 @@
 """Unsupervised models: how smiles move, and which regimes volatility falls into."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -17,12 +18,17 @@ from strikeline.workspace import materialize
 FACTOR_MONEYNESS = (90, 95, 100, 105, 110)
 # A clustering is good enough once the squared distances within clusters are this share of the total.
 GOOD_SPLIT = 0.5
+WORST_SPLIT = 0.6
 MAX_STARTS = 5
 
 _FACTORS = "array<struct<share double, loadings array<double>>>"
 _SCORES = ("level_z", "slope_z")
 
 
+class PoorRegimesWarning(UserWarning):
+    """No start of the clustering gave a tight split in which every regime has rows."""
+
+
 def smile_factors(smiles: DataFrame, components: int = 3, moneyness: Sequence[int] = FACTOR_MONEYNESS) -> DataFrame:
     """The principal components of the day-to-day changes of all smiles, sampled at fixed moneyness.
 
@@ -54,7 +60,8 @@ def smile_factors(smiles: DataFrame, components: int = 3, moneyness: Sequence[in
 def vol_regimes(vols: DataFrame, regimes: int = 4) -> DataFrame:
     """Cluster symbol-days by the standardised level and term slope of implied volatility, with k-means.
 
-    Regimes are numbered by rising level, and each row carries the means of its own regime.
+    Regimes are numbered by rising level, and each row carries the means of its own regime. A split that leaves
+    more than ``WORST_SPLIT`` of the variance, or a regime empty without need, comes with a ``PoorRegimesWarning``.
     """
     points = materialize(vols.selectExpr(*SYMBOL_DAY, "ln(iv30) AS level_z", "ln(iv90 / iv30) AS slope_z"))
     scores, total_squares = _standardize(points, _SCORES)
@@ -87,4 +94,9 @@ def _with_cluster(scores: DataFrame, clusters: int, total_squares: int) -> DataF
         summary = models[-1].summary
         if summary.trainingCost <= GOOD_SPLIT * total_squares and all(summary.clusterSizes):
             break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    share, filled = best.summary.trainingCost / total_squares, sum(map(bool, best.summary.clusterSizes))
+    if share > WORST_SPLIT or (filled < clusters and filled < scores.select(*_SCORES).distinct().count()):
+        problem = f"The best of {len(models)} starts fills {filled} regimes and leaves {share:.0%} of the variance."
+        warnings.warn(problem, PoorRegimesWarning, stacklevel=3)
+    return best.transform(vectors)

@@ -2,13 +2,14 @@
 
 import itertools
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strikeline.kernels import correlation
+from strikeline.kernels import correlation, slopes, ssvi, volatility
 from strikeline.kernels.components import principal_components
 from strikeline.kernels.isotonic import nearest_rising
 from strikeline.kernels.slopes import median_slope
@@ -43,7 +44,31 @@ def test_searched_median_slope_is_the_median_over_all_pairs(points):
     x, y = np.array(sorted(points.items())).T
     expected = np.median([(y[j] - y[i]) / (x[j] - x[i]) for i, j in itertools.combinations(range(len(x)), 2)])
     assert median_slope(x, y) == pytest.approx(expected, abs=1e-13)
-    assert median_slope(x, y, direct_points=0) == pytest.approx(expected, abs=1e-12)
+    with patch.object(slopes, "LISTED_PAIRS", 4):
+        assert median_slope(x, y) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("flat_points", [208, 209, 1500])
+def test_a_median_slope_of_zero_is_exact(flat_points):
+    ends = flat_points * 152 // 209
+    y = np.repeat([138.88, 0, 654.91], [ends, flat_points, ends])
+    assert median_slope(50.0 + np.arange(len(y)), y) == 0
+
+
+def test_an_unsettled_iterate_is_not_a_solution(monkeypatch):
+    monkeypatch.setattr(volatility, "MAX_STEPS", 1)
+    assert np.isnan(solve_volatility(np.array([0.3]), np.array([0.2]), np.array([1.0]), 0.0001, 5)).all()
+
+
+def test_the_surface_fit_reproduces_a_surface_and_says_when_it_is_cut_short(monkeypatch):
+    years, k = (grid.ravel() for grid in np.meshgrid(np.linspace(0.05, 3, 200), np.linspace(-0.3, 0.3, 64)))
+    theta = 0.05 * years**1.2
+    skew = 0.8 * (theta / (1 + theta)) ** 0.7 * k
+    iv = np.sqrt((theta - 0.6 * skew + np.sqrt((skew - 0.6 * theta) ** 2 + 0.64 * theta**2)) / 2 / years)
+    slices, converged, error = fit_ssvi(years, k, iv, np.ones(len(k)))
+    assert converged and error < 1e-6 and slices[-1][:2] == pytest.approx((theta.max(), -0.6), abs=1e-4)
+    monkeypatch.setattr(ssvi, "MAX_STEPS", 1)
+    assert not fit_ssvi(years, k, iv, np.ones(len(k)))[1]
 
 
 @repeatable
@@ -98,7 +123,7 @@ def test_svi_fit_reproduces_an_svi_curve_and_a_flat_one():
 @repeatable
 @given(st.lists(st.tuples(st.sampled_from((0.01, 0.1, 0.5, 3)), st.floats(-2, 2), st.floats(0.001, 5)), min_size=1))
 def test_surface_meets_the_no_arbitrage_conditions_for_any_quotes(points):
-    theta, rho, psi = np.array(fit_ssvi(*np.array(points).T)).T
+    theta, rho, psi = np.array(fit_ssvi(*np.array(points).T, np.ones(len(points)))[0]).T
     assert (theta > 0).all() and (np.diff(theta) > 0).all()
     assert (np.diff(psi) >= 0).all() and (np.diff(psi / theta) <= 1e-12).all()
     assert (psi * (1 + abs(rho)) < 4).all() and (psi**2 * (1 + abs(rho)) <= 4 * theta * (1 + 1e-12)).all()

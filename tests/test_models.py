@@ -51,7 +51,7 @@ def test_svi_curves_beat_parabolas(spark, history_dir, smiles):
 
 def test_surfaces_are_close_to_the_quotes_and_free_of_arbitrage(spark, history_dir, smiles):
     surface = queries.arbitrage_free_surface(spark, history_dir).cache()
-    assert surface.count() == len(smiles)
+    assert surface.count() == surface.where("converged").count() == len(smiles)
     assert surface.agg(F.median(F.abs(F.col("fitted_iv") - F.col("iv")))).first()[0] < 0.01
 
     wide = surface.dropDuplicates(EXPIRY).withColumn("step", F.expr("explode(sequence(-100, 100))"))
@@ -112,6 +112,13 @@ def test_there_are_as_many_regimes_as_distinct_points_up_to_four(spark, levels):
     assert {row.regime for row in patterns.vol_regimes(days).collect()} == set(range(1, len(levels) + 1))
 
 
+def test_a_loose_split_into_regimes_is_reported(spark):
+    days = frame(spark, [{"symbol": "AAA", "trade_dt": DAY, "iv30": level, "iv90": 0.3} for level in (0.1, 0.2, 0.3)])
+    with pytest.MonkeyPatch.context() as patch, pytest.warns(patterns.PoorRegimesWarning, match="fills 2 regimes"):
+        patch.setattr(patterns, "WORST_SPLIT", 0.01)
+        patterns.vol_regimes(days, regimes=2)
+
+
 def test_forecast_is_the_ridge_solution_on_the_earlier_dates(spark, history_dir, vols):
     before, after, last = vols.groupby("symbol").shift(1), vols.groupby("symbol").shift(-1), cutoff(vols)
     features = np.log([vols.iv30, vols.iv90, before.iv30, vols.spot / before.spot])

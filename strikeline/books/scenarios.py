@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.books.positions import with_repricing_gain
-from strikeline.functions.numeric import total
 from strikeline.history.volatility import with_returns
 from strikeline.keys import BOOK_DAY
 from strikeline.operators.frames import with_formulas
-from strikeline.operators.skew import salted_join
+from strikeline.operators.running import as_of
+from strikeline.operators.skew import join_by_slice, join_skewed
 from strikeline.operators.valuation import MIN_VOL
 from strikeline.workspace import materialize
 
@@ -19,8 +19,6 @@ VOL_SHOCKS_PTS = (-5, 0, 5, 10)
 LOOKBACK_DAYS = 365
 # Value at risk is exceeded in one scenario out of this many.
 SCENARIOS_PER_BREACH = 20
-# Long enough to bridge a weekend with holidays.
-BACKTEST_DAYS = 7
 CENT = 0.01
 
 
@@ -56,34 +54,39 @@ def historical_var(valued: DataFrame, spots: DataFrame) -> DataFrame:
     A scenario is a date on which any symbol has a return. A lot is repriced only for the dates on which its
     own symbol moved; the scenarios that leave a book untouched are added as zeros at the end.
     """
-    return _value_at_risk(valued.where("valid"), _returns(spots))
+    return _value_at_risk(valued.where("valid"), materialize(with_returns(spots)))
 
 
 def var_backtest(valued: DataFrame, spots: DataFrame) -> DataFrame:
-    """Set each value at risk against the loss that the same lots made in the next day's price moves.
+    """Set each value at risk against the loss that the same lots made in their next price move.
 
-    The next day is the first scenario date within ``BACKTEST_DAYS``; without one there is no row. For a sound
-    model the book's ``breach_rate`` so far settles near 5 percent.
+    Each lot moves as its own symbol does from the last spot up to ``as_of`` to the next one, however long that
+    takes; ``next_dt`` is the latest such date in the book. Lots without both spots are only counted, and a book
+    with no priced lot gets no verdict. For a sound model the ``breach_rate`` so far settles near 5 percent.
     """
-    lots, returns = valued.where("valid"), _returns(spots)
-    following = _calendar(returns, -BACKTEST_DAYS, -1, F.min("scenario").alias("scenario"))
-    moved = salted_join(lots.join(following, "as_of"), returns, ["symbol", "scenario"], "position_id", "left")
-    outcomes = _repriced(moved).groupBy(*BOOK_DAY, F.col("scenario").alias("next_dt")).agg(
-        (0 - total("gain")).alias("next_loss")
-    )
-    tested = _value_at_risk(lots, returns).join(outcomes, list(BOOK_DAY)).selectExpr(
-        *BOOK_DAY, "next_dt", "var95", "next_loss", f"next_loss > var95 + {CENT}D AS breach"
+    lots, prices = valued.where("valid"), materialize(with_returns(spots))
+    series = Window.partitionBy("symbol").orderBy("trade_dt")
+    following = {"next_dt": F.lead("trade_dt").over(series), "log_return": F.lead("log_return").over(series)}
+    next_moves = prices.withColumns(following).select("symbol", "trade_dt", *following)
+
+    def with_next_move(slices: DataFrame) -> DataFrame:
+        return as_of(slices, next_moves, ["symbol"], asked_on="as_of", known_on="trade_dt")
+
+    moved = join_by_slice(lots, ("symbol", "as_of"), "position_id", with_next_move, "left")
+    outcomes = _repriced(moved).groupBy(*BOOK_DAY).agg(
+        F.max("next_dt").alias("next_dt"),
+        F.count("next_dt").alias("priced_count"),
+        F.expr("count_if(next_dt IS NULL)").alias("unpriced_count"),
+        (0 - F.sum("gain")).alias("next_loss"),
     )
+    tested = outcomes.join(_value_at_risk(lots, prices).select(*BOOK_DAY, "var95"), list(BOOK_DAY))
+    tested = tested.withColumn("breach", F.col("next_loss") > F.col("var95") + CENT)
     so_far = Window.partitionBy("book_id").orderBy("as_of")
     return tested.withColumn("breach_rate", F.expr("avg(int(breach))").over(so_far))
 
 
-def _returns(spots: DataFrame) -> DataFrame:
-    moves = with_returns(spots).dropna(subset="log_return")
-    return materialize(moves.selectExpr("symbol", "trade_dt AS scenario", "log_return"))
-
-
-def _value_at_risk(lots: DataFrame, returns: DataFrame) -> DataFrame:
+def _value_at_risk(lots: DataFrame, prices: DataFrame) -> DataFrame:
+    returns = prices.dropna(subset="log_return").selectExpr("symbol", "trade_dt AS scenario", "log_return")
     losses = (
         _repriced(_with_past_moves(lots, returns))
         .groupBy(*BOOK_DAY, "scenario")
@@ -91,7 +94,7 @@ def _value_at_risk(lots: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy(*BOOK_DAY)
         .agg(F.collect_list("loss").alias("losses"))
     )
-    books = losses.join(_calendar(returns, 0, LOOKBACK_DAYS - 1, F.count("*").alias("scenario_count")), "as_of")
+    books = losses.join(_scenario_counts(returns), "as_of")
     falling = "sort_array(concat(losses, array_repeat(0D, int(scenario_count) - size(losses))), false)"
     worst = F.expr(f"slice({falling}, 1, int(ceil(scenario_count / {SCENARIOS_PER_BREACH})))")
     return books.withColumn("worst", worst).selectExpr(
@@ -102,26 +105,33 @@ def _value_at_risk(lots: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(returns: DataFrame, youngest: int, oldest: int, summary: Column) -> DataFrame:
-    """For every ``as_of``, a summary of the scenario dates whose age in days lies in the given range."""
+def _scenario_counts(returns: DataFrame) -> DataFrame:
+    """For every ``as_of``, the number of scenario dates in its lookback."""
     days = (
         returns.select("scenario")
         .distinct()
-        .selectExpr("scenario", f"explode(sequence({youngest}, {oldest})) AS age")
+        .selectExpr("scenario", f"explode(sequence(0, {LOOKBACK_DAYS - 1})) AS age")
         .groupBy(F.date_add("scenario", "age").alias("as_of"))
-        .agg(summary)
+        .agg(F.count("*").alias("scenario_count"))
     )
     # One row per calendar day, whatever the number of symbols or books.
     return F.broadcast(days)
 
 
 def _with_past_moves(lots: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each lot once per scenario of its lookback that moves its symbol; once, with nulls, if none does."""
+    """Each lot once per scenario of its lookback that moves its symbol; once, with nulls, if none does.
+
+    Lots are joined with one array of moves per symbol and day, in as many shares as their number calls for, and
+    multiply only after that.
+    """
     # A year's lookback reaches into at most one earlier calendar year, which makes the year an equality key.
-    moves = returns.withColumn("_year", F.expr("explode(array(year(scenario), year(scenario) + 1))"))
-    in_reach = f"datediff(as_of, scenario) BETWEEN 0 AND {LOOKBACK_DAYS - 1}"
-    dated = lots.withColumn("_year", F.year("as_of"))
-    return salted_join(dated, moves, ["symbol", "_year"], "position_id", "left", condition=in_reach)
+    reached = returns.withColumn("_year", F.expr("explode(array(year(scenario), year(scenario) + 1))"))
+    years = reached.groupBy("symbol", "_year").agg(F.collect_list(F.struct("scenario", "log_return")).alias("_moves"))
+    held = lots.groupBy("symbol", "as_of", F.year("as_of").alias("_year")).count().join(years, ["symbol", "_year"])
+    in_reach = f"filter(_moves, move -> datediff(as_of, move.scenario) BETWEEN 0 AND {LOOKBACK_DAYS - 1}) AS _moves"
+    lookbacks = materialize(held.selectExpr("symbol", "as_of", "count", in_reach))
+    spread = join_skewed(lots, lookbacks.drop("count"), ["symbol", "as_of"], ["position_id"], "left", counts=lookbacks)
+    return spread.selectExpr("* EXCEPT (_moves)", "inline_outer(_moves)")
 
 
 def _repriced(moved: DataFrame) -> DataFrame:

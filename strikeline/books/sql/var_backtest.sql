@@ -1,18 +1,17 @@
 WITH moves AS MATERIALIZED (
-    SELECT symbol, trade_dt AS next_dt, log_return FROM ($realized_vol) WHERE log_return IS NOT NULL
-), next_days AS (
-    SELECT as_of, min(next_dt) AS next_dt
-    FROM (SELECT DISTINCT as_of FROM option_positions) JOIN moves ON next_dt BETWEEN as_of + 1 AND as_of + 7
-    GROUP BY as_of
+    SELECT symbol, prev_dt, trade_dt AS next_dt, log_return FROM ($realized_vol)
 ), solved AS (
     SELECT book_id, as_of, next_dt, opt_type, strike, dte, rf_rate, div_rate, iv, pos_size, multiplier,
            fairvalue AS value_before, mark_spot * exp(coalesce(log_return, 0)) AS undly_price
-    FROM ($valued_positions) JOIN next_days USING (as_of) LEFT JOIN moves USING (symbol, next_dt)
+    FROM ($valued_positions) lot
+    LEFT JOIN moves ON moves.symbol = lot.symbol AND prev_dt <= as_of AND as_of < next_dt
     WHERE valid
 ), outcomes AS (
-    SELECT book_id, as_of, next_dt, sum((value_before - fairvalue) * pos_size * multiplier) AS next_loss
-    FROM ($textbook_measures) GROUP BY ALL
+    SELECT book_id, as_of, max(next_dt) AS next_dt, count(next_dt) AS priced_count,
+           count(*) - count(next_dt) AS unpriced_count,
+           sum((value_before - fairvalue) * pos_size * multiplier) FILTER (next_dt IS NOT NULL) AS next_loss
+    FROM ($textbook_measures) GROUP BY book_id, as_of
 )
-SELECT book_id, as_of, next_dt, var95, next_loss, next_loss > var95 + 0.01 AS breach,
+SELECT outcomes.*, var95, next_loss > var95 + 0.01 AS breach,
        avg(breach::INT) OVER (PARTITION BY book_id ORDER BY as_of) AS breach_rate
-FROM ($historical_var) JOIN outcomes USING (book_id, as_of)
+FROM outcomes JOIN ($historical_var) USING (book_id, as_of)

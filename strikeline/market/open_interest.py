@@ -1,12 +1,11 @@
 """What the open contracts add up to. Net figures take dealers to be long the calls and short the puts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.kernels.arrow import over_points
-from strikeline.kernels.gamma import gamma_flip
 from strikeline.keys import EXPIRY, SYMBOL_DAY
 from strikeline.operators.valuation import with_measures
+from strikeline.workspace import materialize
 
 _HELD = "IF(opt_type = 'C', open_int, -open_int)"
 _CALLS = "sum(IF(opt_type = 'C', open_int, 0))"
@@ -14,6 +13,10 @@ _PUTS = "sum(IF(opt_type = 'C', 0, open_int))"
 
 # Payouts closer than this count as equal.
 PAYOUT_TOLERANCE = 0.001
+# Net gamma has a sign from this size on.
+LEAST_GAMMA = 0.000001
+# Cutting one percent of the spot into this many parts, in turn, places a zero within a millionth of the spot.
+REFINEMENTS = (18, 18, 18)
 
 
 def exposure_by_strike(analytics: DataFrame) -> DataFrame:
@@ -32,19 +35,46 @@ def exposure_by_strike(analytics: DataFrame) -> DataFrame:
 
 
 def gamma_flip_level(analytics: DataFrame, lowest_pct: int = 80, highest_pct: int = 120) -> DataFrame:
-    """Each symbol's net open gamma at the spot, and the nearest underlying price at which it changes sign."""
+    """Each symbol's net open gamma at the spot, and the nearest underlying price at which it changes sign.
+
+    Net gamma is summed at every whole percent of the spot, and then on ever finer grids inside the chosen step.
+    Holdings are never gathered: each pass is an aggregate, and the step reaches them by a join on their expiry.
+    """
     held = analytics.where("open_int > 0").withColumn("undly_price", F.col("spot"))
-    at_spot = with_measures(held, ["gamma", "_d1", "_total_vol", "_yield_discount", "_shares"])
-    peak = f"{_HELD} * _yield_discount * _shares / spot / _total_vol / sqrt(2 * pi())"
-    days = at_spot.groupBy(*SYMBOL_DAY, "spot").agg(
-        F.expr(f"sum({_HELD} * gamma)").alias("net_gamma"),
-        F.expr(f"collect_list(struct({peak}, _d1, _total_vol))").alias("holdings"),
-    )
-    search = {"lowest_pct": lowest_pct, "highest_pct": highest_pct, "least": 0.000001}
-    flip = over_points(gamma_flip, F.col("holdings"), "struct<bracket_pct int, share double>", **search)
-    return days.withColumn("flip", flip).selectExpr(
-        *SYMBOL_DAY, "spot", "net_gamma", "flip.bracket_pct", "flip.share * spot AS flip_price"
-    )
+    at_spot = with_measures(held, ["_d1", "_total_vol", "_yield_discount", "_shares"])
+    peak = f"{_HELD} * _yield_discount * _shares / spot / _total_vol / sqrt(2 * pi()) AS peak"
+    holdings = materialize(at_spot.selectExpr(*EXPIRY, "spot", peak, "_d1", "_total_vol"))
+    expiries = F.collect_set("exp_dt").alias("exp_dt")
+
+    percents = range(lowest_pct, highest_pct + 1)
+    curve = F.array(*(_net_gamma(f"{percent / 100}D") for percent in percents)).alias("curve")
+    days = holdings.groupBy(*SYMBOL_DAY, "spot").agg(_net_gamma("1D").alias("net_gamma"), curve, expiries)
+    nearest_first = ", ".join(map(str, sorted(percents[:-1], key=lambda percent: abs(percent + 0.5 - 100))))
+    ends = f"curve[p - {lowest_pct}], curve[p - {lowest_pct} + 1]"
+    flips = f"filter(array({nearest_first}), p -> least({ends}) < -{LEAST_GAMMA} AND greatest({ends}) > {LEAST_GAMMA})"
+    found = (*SYMBOL_DAY, "spot", "net_gamma", "bracket_pct")
+    days = days.withColumn("bracket_pct", F.expr(f"get({flips}, 0)")).withColumn("low", F.col("bracket_pct") / 100)
+
+    step = 0.01
+    for parts in REFINEMENTS:
+        step /= parts
+        curve = F.array(*(_net_gamma(f"(low + {part * step}D)") for part in range(parts + 1))).alias("curve")
+        inside = days.withColumn("exp_dt", F.explode("exp_dt")).join(holdings.drop("spot"), list(EXPIRY))
+        crossing = F.expr("array_position(transform(curve, gamma -> gamma > 0), curve[0] <= 0)")
+        days = inside.groupBy(*found, "low").agg(curve, expiries)
+        chosen = F.when(crossing > 0, crossing - 2).otherwise(_nearer_end(parts))
+        days = days.withColumn("low", F.col("low") + step * chosen)
+    return days.select(*found, ((F.col("low") + step / 2) * F.col("spot")).alias("flip_price"))
+
+
+def _net_gamma(share: str) -> Column:
+    """Aggregate: the holdings' net gamma at an underlying price of the SQL expression ``share`` times the spot."""
+    return F.expr(f"sum(peak * exp(-0.5D * pow(_d1 + ln({share}) / _total_vol, 2)) / {share})")
+
+
+def _nearer_end(parts: int) -> Column:
+    """The first or last part of a ``curve``, for a zero so close to its end that rounding hides the crossing."""
+    return F.expr(f"IF(abs(curve[0]) < abs(curve[{parts}]), 0, {parts - 1})")
 
 
 def max_pain(closing: DataFrame, multiplier: int = 100) -> DataFrame:

@@ -1,9 +1,8 @@
 """One quote per contract and day: the base of the surface, history and market jobs.
 
 The feed is reduced with a partial aggregate, so a contract quoted a billion times reaches the shuffle as one
-row per input partition. What remains of a symbol and day is at most its listed contracts, however large the
-feed grows. Only from there on do the jobs use windows over a symbol-day, an expiry or a chain, and because
-each of those lies within a symbol-day they share one partitioning.
+row per input partition. Only from there on do the jobs use windows, over an expiry or a chain, and those share
+one partitioning by expiry. No task holds a whole symbol and day: its spot comes from counts per price.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline.keys import CHAIN, CONTRACT_DAY, SYMBOL_DAY
+from strikeline.keys import CHAIN, CONTRACT_DAY, EXPIRY, SYMBOL_DAY
 from strikeline.operators.chains import MIN_DEPTH, pairable
 from strikeline.operators.frames import computed_once
 from strikeline.operators.market_data import pair_with_market, with_market_rates
@@ -33,17 +32,15 @@ def closing_quotes(quotes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def with_spot(closing: DataFrame) -> DataFrame:
     """Add ``spot``: the lower median of the underlying prices on the symbol's closing quotes of the day."""
-    return _by_symbol_day(closing).withColumn("spot", spot().over(Window.partitionBy(*SYMBOL_DAY)))
+    # The join would add this filter to one side only, and unequal sides cannot share one shuffle of the feed.
+    dated = closing.where("exp_dt IS NOT NULL")
+    return _join_spots(dated, dated)
 
 
 def daily_spots(closing: DataFrame) -> DataFrame:
     """One row per symbol and day with its ``spot``."""
-    return closing.groupBy(*SYMBOL_DAY).agg(spot().alias("spot"))
-
-
-def spot() -> Column:
-    """Aggregate: the median ``undly_price``, the lower of two middle values."""
-    return F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY undly_price)")
+    counts = _with_upper_half(closing.groupBy(*SYMBOL_DAY, "undly_price").count())
+    return counts.groupBy(*SYMBOL_DAY).agg(F.min("upper_half").alias("spot"))
 
 
 def solve_closing_quotes(
@@ -64,22 +61,19 @@ def solve_closing_quotes(
     contracts = computed_once(counted, "undly_price", "strike").groupBy(*CONTRACT_DAY).agg(
         F.max(F.when(is_usable(), _by_lateness(carry))).alias("closing"), F.count("*").alias("_quote_rows")
     )
+    # With nothing to prune, the spots and the quotes are read from the same shuffle of the feed.
+    contracts = computed_once(contracts, "closing", "_quote_rows")
     closing = with_days_to_expiry(contracts.select(*CONTRACT_DAY, "closing.*", "_quote_rows"))
-    solved = with_implied_vol(with_market_rates(pair_with_market(closing, rates, dividends, "left")))
-
-    preference = ("_unsolved", F.desc("rf_rate"), F.desc("div_rate"))
-    ordered = _by_symbol_day(solved.withColumn("_unsolved", F.col("iv").isNull()), *preference)
-    chain = Window.partitionBy(*CHAIN).orderBy("strike", *preference)
-    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Pairing repeats all quotes of a symbol-day equally often, which leaves their median as it is.
-    ranked = ordered.withColumn("spot", spot().over(Window.partitionBy(*SYMBOL_DAY))).withColumns(
-        {"_chain_size": F.sum("_quote_rows").over(whole_chain), "_strike_before": F.lag("strike").over(chain)}
-    )
-    chosen = ranked.where("mid IS NOT NULL AND strike IS DISTINCT FROM _strike_before").withColumns(
-        {"iv": F.when(F.col("_chain_size") >= min_depth, F.col("iv")), "otm": is_out_of_the_money()}
-    )
-    working = ("_quote_rows", "_unsolved", "_chain_size", "_strike_before", "iv_status")
-    return with_contract_terms(chosen.drop(*working))
+    paired = _join_spots(with_market_rates(pair_with_market(closing, rates, dividends, "left")), closing)
+
+    # Thin chains reach the solver without a mid, which costs it nothing.
+    is_deep = F.sum("_quote_rows").over(Window.partitionBy(*CHAIN)) >= min_depth
+    sized = paired.withColumns({"_mid": F.col("mid"), "mid": F.when(is_deep, F.col("mid"))}).dropna(subset="_mid")
+    solved = with_implied_vol(sized).withColumn("mid", F.col("_mid"))
+    pairings = Window.partitionBy(*CONTRACT_DAY).orderBy(F.col("iv").isNull(), F.desc("rf_rate"), F.desc("div_rate"))
+    chosen = solved.withColumn("_choice", F.row_number().over(pairings)).where("_choice = 1")
+    marked = chosen.drop("_quote_rows", "_mid", "_choice", "iv_status").withColumn("otm", is_out_of_the_money())
+    return with_contract_terms(marked)
 
 
 def closing_analytics(solved_closing: DataFrame) -> DataFrame:
@@ -106,6 +100,17 @@ def _by_lateness(carry: Sequence[str]) -> Column:
     return F.struct("sent_at", "quote_id", "undly_price", "mid", *carry)
 
 
-def _by_symbol_day(closing: DataFrame, *then_by: Column | str) -> DataFrame:
-    """Shuffle and sort once, in an order that serves the windows over every finer grain."""
-    return closing.repartition(*SYMBOL_DAY).sortWithinPartitions(*CONTRACT_DAY, *then_by)
+def _join_spots(rows: DataFrame, closing: DataFrame) -> DataFrame:
+    """Give ``rows`` the spot of ``closing``. It is worked out beside the day's expiries, and joined by expiry."""
+    prices_and_expiries = "stack(2, undly_price, NULL, NULL, exp_dt) AS (undly_price, exp_dt)"
+    counts = closing.selectExpr(*SYMBOL_DAY, prices_and_expiries).groupBy(*EXPIRY, "undly_price")
+    halves = _with_upper_half(counts.agg(F.count("undly_price").alias("count")))
+    spots = halves.select(*EXPIRY, F.min("upper_half").over(Window.partitionBy(*SYMBOL_DAY)).alias("spot"))
+    return rows.join(spots.hint("merge"), list(EXPIRY))
+
+
+def _with_upper_half(counts: DataFrame) -> DataFrame:
+    """Add ``upper_half``: the price if at least half of the day's ``count`` lies at or below it, else null."""
+    day = Window.partitionBy(*SYMBOL_DAY)
+    reaches_half = 2 * F.sum("count").over(day.orderBy("undly_price")) >= F.sum("count").over(day)
+    return counts.withColumn("upper_half", F.when(reaches_half, F.col("undly_price")))

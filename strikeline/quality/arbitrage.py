@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strikeline.keys import CHAIN, CONTRACT_DAY, EXPIRY, SYMBOL_DAY
 from strikeline.operators.quotes import is_two_sided
 from strikeline.operators.strikes import call_put_pairs, with_nearest_knots, with_total_variance
+from strikeline.workspace import materialize
 
 # Smaller differences are rounding noise.
 TOLERANCE = 0.000001
@@ -34,16 +35,13 @@ def calendar_arbitrage(smiles: DataFrame) -> DataFrame:
     Each point appears twice: as a knot of its own smile and as a probe into the next. One sort then puts
     every probe between the right two knots, with no join of one smile to another.
     """
-    smile_number = F.dense_rank().over(Window.partitionBy(*SYMBOL_DAY).orderBy("exp_dt"))
-    roles = (
-        with_total_variance(smiles)
-        .withColumn("own_smile", smile_number)
-        .withColumn("smile", F.expr("explode(array(own_smile, own_smile + 1))"))
-    )
-    is_knot = F.col("smile") == F.col("own_smile")
-    keys = (*SYMBOL_DAY, "smile")
-    dated = roles.withColumn("next_exp_dt", F.max("exp_dt").over(Window.partitionBy(*keys).orderBy("k")))
-    probes = with_nearest_knots(dated, keys, "k", "total_var", is_knot).where(~is_knot)
+    points = materialize(with_total_variance(smiles).select("quote_id", *CONTRACT_DAY, "k", "total_var"))
+    following = F.lead("exp_dt").over(Window.partitionBy(*SYMBOL_DAY).orderBy("exp_dt"))
+    expiries = points.select(*EXPIRY).distinct().withColumn("next_exp_dt", following)
+    own_and_next = F.explode(F.array_compact(F.array("exp_dt", "next_exp_dt")))
+    roles = points.join(expiries, list(EXPIRY)).withColumn("smile", own_and_next)
+    is_knot = F.col("smile") == F.col("exp_dt")
+    probes = with_nearest_knots(roles, (*SYMBOL_DAY, "smile"), "k", "total_var", is_knot).where(~is_knot)
     return probes.where(F.col("total_var") - F.col("on_curve") > TOLERANCE).selectExpr(
         "quote_id", *CONTRACT_DAY, "next_exp_dt", "total_var", "on_curve AS next_total_var"
     )

@@ -1,6 +1,6 @@
 """Volatility across expiries. Interpolation in time is linear in total variance.
 
-All of it is aggregation within a symbol and day, so closing quotes are not shuffled again.
+Each expiry is reduced to one row where it lies, so closing quotes are not shuffled again.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def daily_vols(solved_closing: DataFrame, terms: Sequence[int] = STANDARD_TERMS)
     """
     expiries = (
         solved_closing.withColumn("smile_strike", F.when(is_smile_point(), F.col("strike")))
-        .groupBy(*SYMBOL_DAY, "dte", "spot")
+        .groupBy(*EXPIRY, "dte", "spot")
         .agg(atm_iv("smile_strike").alias("atm_iv"))
         .withColumn("dte", F.expr("nvl2(atm_iv, dte, NULL)"))
     )
@@ -73,7 +73,7 @@ def vol_surface_grid(
 ) -> DataFrame:
     """Resample each surface onto a grid, first along strikes and then along time, without extrapolating."""
     along_strikes = (
-        smiles.groupBy(*SYMBOL_DAY, "dte")
+        smiles.groupBy(*EXPIRY, "dte")
         .agg(F.array(*map(iv_at_moneyness, moneyness)).alias("vols"))
         .select(*SYMBOL_DAY, "dte", _by_node(moneyness, "vols").alias("moneyness_pct", "vol"))
         .dropna(subset="vol")

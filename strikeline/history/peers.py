@@ -1,8 +1,8 @@
 """The symbols whose implied volatility moves most alike, as candidates for proxy hedges.
 
-An exact answer has to weigh every other symbol, but pairs need not become rows. Symbols are hashed into
-blocks of a fixed size, each task multiplies the matrices of two blocks, and only each symbol's best few
-peers leave the task. Memory per task does not depend on the number of symbols.
+An exact answer has to weigh every other symbol, but pairs need not become rows. Symbols are sorted by the
+span of their history into blocks of a fixed size. A task multiplies the matrices of two blocks that have enough
+periods in common, and only each symbol's best few peers leave it. Its memory does not grow with the symbols.
 """
 
 import math
@@ -27,13 +27,7 @@ def vol_correlation_peers(
 
     Two changes are compared only if they start and end on the same dates.
     """
-    series = materialize(_change_series(vols).where(F.size("changes") >= min_shared))
-    blocks = max(1, math.ceil(series.count() / symbols_per_block))
-    tiles = (
-        series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    )
+    tiles = _tiles(_change_series(vols).where(F.size("changes") >= min_shared), min_shared, symbols_per_block)
     shortlist = tiles.groupBy("left", "right").applyInPandas(
         _best_in_tile(peers, min_shared), "symbol string, peer_symbol string, shared_count bigint, correlation double"
     )
@@ -42,6 +36,19 @@ def vol_correlation_peers(
     return ranked.select("symbol", "peer_rank", "peer_symbol", "shared_count", "correlation")
 
 
+def _tiles(series: DataFrame, min_shared: int, symbols_per_block: int) -> DataFrame:
+    """Each series once for every pair of blocks, ``left`` and ``right``, in which it can find a peer."""
+    series = materialize(series)
+    blocks = max(1, math.ceil(series.count() / symbols_per_block))
+    by_span = series.repartitionByRange(blocks, F.array_max("periods"), F.array_min("periods"), "symbol")
+    blocked = materialize(by_span.withColumn("block", F.spark_partition_id()))
+    covered = blocked.select("block", F.explode("periods").alias("period")).distinct()
+    partners = covered.join(covered.withColumnRenamed("block", "other"), "period").groupBy("block", "other").count()
+    return blocked.join(partners.where(F.col("count") >= min_shared), "block").withColumns(
+        {"left": F.least("block", "other"), "right": F.greatest("block", "other")}
+    )
+
+
 def _change_series(vols: DataFrame) -> DataFrame:
     """One row per symbol with its changes, and for each a number that stands for its start and end dates."""
     series = Window.partitionBy("symbol").orderBy("trade_dt")

@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 PERIODS_PER_STEP = 2048
+PAIRS_PER_STEP = 1024
 # A variance below this share of the sum of squares has lost too many digits and is worked out again.
 DOUBTFUL = 1e-6
 
@@ -28,13 +29,31 @@ def correlations(left: Block, right: Block, min_shared: int) -> tuple[np.ndarray
         result = (xy - x * y / count) / np.sqrt(spread_x * spread_y)
     eligible = (count >= min_shared) & (xx > 0) & (yy > 0)
     result[~eligible] = np.nan
-    for i, j in np.argwhere(eligible & ((spread_x < DOUBTFUL * xx) | (spread_y < DOUBTFUL * yy))):
-        _, ours, theirs = np.intersect1d(left.periods[i], right.periods[j], return_indices=True)
-        a, b = left.values[i][ours], right.values[j][theirs]
-        result[i, j] = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+    doubtful = np.nonzero(eligible & ((spread_x < DOUBTFUL * xx) | (spread_y < DOUBTFUL * yy)))
+    if len(doubtful[0]):
+        means = np.array([x[doubtful], y[doubtful]]) / count[doubtful]
+        result[doubtful] = _centred_correlations(left, right, shared, *doubtful, means)
     return count.astype(np.int64), np.clip(result, -1, 1)
 
 
+def _centred_correlations(
+    left: Block, right: Block, shared: np.ndarray, rows: np.ndarray, columns: np.ndarray, means: np.ndarray
+) -> np.ndarray:
+    """The correlations of some pairs from their values less each pair's own ``means``, many pairs at a time."""
+    squares, products = np.zeros(means.shape), np.zeros(len(rows))
+    lowest, highest = np.full(means.shape, np.inf), np.full(means.shape, -np.inf)
+    for (has_x, x), (has_y, y) in zip(_dense_steps(left, shared), _dense_steps(right, shared)):
+        for start in range(0, len(rows), PAIRS_PER_STEP):
+            pairs = slice(start, start + PAIRS_PER_STEP)
+            both = has_x[rows[pairs]] * has_y[columns[pairs]] > 0
+            centred = (np.array([x[rows[pairs]], y[columns[pairs]]]) - means[:, pairs, None]) * both
+            squares[:, pairs] += (centred**2).sum(axis=2)
+            products[pairs] += centred.prod(axis=0).sum(axis=1)
+            lowest[:, pairs] = np.minimum(lowest[:, pairs], centred.min(axis=2, where=both, initial=np.inf))
+            highest[:, pairs] = np.maximum(highest[:, pairs], centred.max(axis=2, where=both, initial=-np.inf))
+    return products / np.sqrt(np.where(lowest < highest, squares, np.nan).prod(axis=0))
+
+
 def best_per_row(matrix: np.ndarray, count: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the ``count`` highest rounded entries of each row, the leftmost among equals."""
     columns = np.argsort(-matrix.round(decimals), axis=1, kind="stable")[:, :count]

@@ -7,12 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strikeline.books import scenarios
 from strikeline.catalog import all_queries
+from strikeline.history import peers
 from strikeline.history.peers import vol_correlation_peers
 from strikeline.operators.chains import prepare_quotes
+from strikeline.operators.closing import closing_quotes, solve_closing_quotes, with_spot
 from strikeline.operators.quantiles import exact_quantiles
 from strikeline.operators.quotes import on_trade_dates, type_quotes
-from strikeline.operators.skew import salted_join
+from strikeline.operators.skew import BROADCAST_BYTES, broadcast_if_small, salted_join
+from strikeline.plans.analytics import option_analytics
 from strikeline.sources.database import session_database
 from strikeline.sources.parquet import write_partitioned
 from strikeline.surface.term_structure import constant_maturity_vol
@@ -56,10 +60,44 @@ def test_analytics_shuffle_the_quotes_once_and_leave_the_jvm_once(spark, sample_
 @pytest.mark.parametrize(
     "name", ["closing_analytics", "vol_surface_grid", "calendar_arbitrage", "smile_fit", "max_pain", "svi_calibration"]
 )
-def test_jobs_within_a_symbol_and_day_need_one_scan_and_two_shuffles(spark, sample_dir, plan_of, name):
-    plan = plan_of(all_queries()[name](spark, sample_dir))
-    assert len(re.findall(r"FileScan parquet \[quote_id", plan)) == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_jobs_on_closing_quotes_read_the_feed_once(spark, sample_dir, plan_of, name):
+    result = all_queries()[name](spark, sample_dir)
+    result.toArrow()
+    plan = plan_of(result).partition("== Initial Plan ==")[0]
+    scans, reads_a_checkpoint = len(re.findall(r"FileScan parquet \[quote_id", plan)), "ExistingRDD" in plan
+    assert scans + reads_a_checkpoint == 1 and "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [option_analytics, solve_closing_quotes])
+def test_filters_pass_the_solver_and_never_repeat_it(spark, sample, tmp_path, plan_of, job):
+    write_partitioned(sample.quotes(), str(tmp_path / "typed"), "trade_dt")
+    solved = job(spark.read.parquet(str(tmp_path / "typed")), sample.rates(), sample.dividends())
+    plan = plan_of(solved.where(f"trade_dt = DATE '{DAY}' AND symbol = 'AAA' AND iv > 0.3"), "formatted")
+    scans = [scan for scan in re.findall(r"\) Scan parquet.*?ReadSchema", plan, re.DOTALL) if "strike#" in scan]
+    assert scans and len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+    assert all(re.search("PartitionFilters: .*= 2020-01-02", scan) and "EqualTo(symbol,AAA)" in scan for scan in scans)
+
+
+def test_a_hot_symbol_and_day_is_spread_by_expiry(spark, settings):
+    varied = {
+        "exp_dt": f"date_add(DATE '{DAY}', int(id % 200) + 1)",
+        "strike": "double(id DIV 200 + 1)",
+        "undly_price": "id % 7 + 97D",
+    }
+    quotes = type_quotes(one_chain(spark, F.col("id")).withColumns({name: F.expr(sql) for name, sql in varied.items()}))
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(with_spot(closing_quotes(quotes, ["id"])).where("spot = 100")) < 0.25
+        assert largest_task(solve_closing_quotes(quotes, *flat_market(spark), ["id"]).where("spot = 100")) < 0.25
+
+
+def test_the_lots_of_a_hot_symbol_are_repriced_by_most_tasks(spark, settings):
+    lots = materialize(
+        spark.range(100_000).selectExpr("id AS position_id", "'AAA' AS symbol", f"DATE '{DAY}' AS as_of")
+    )
+    returns = spark.range(3).selectExpr("'AAA' AS symbol", f"DATE '{DAY}' - int(id) AS scenario", "0.1D AS log_return")
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(shuffled | {"spark.sql.shuffle.partitions": "64"}):
+        assert largest_task(scenarios._with_past_moves(lots, returns).withColumnRenamed("position_id", "id")) < 1 / 16
 
 
 def test_a_choice_of_days_reaches_every_scan(spark, sample, tmp_path, plan_of):
@@ -94,6 +132,12 @@ def test_salting_spreads_a_hot_key(spark, settings):
         assert largest_task(salted_join(rows, facts, ["key"], "id")) < 0.25
 
 
+@pytest.mark.parametrize(("row_bytes", "join"), [(8, "BroadcastHashJoin"), (BROADCAST_BYTES, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, plan_of, row_bytes, join):
+    joined = spark.range(5).join(broadcast_if_small(spark.range(2), row_bytes), "id", "anti")
+    assert join in plan_of(joined) and joined.count() == 3
+
+
 def test_quantiles_are_exact_for_any_signs_ties_and_group_sizes(spark):
     rng = np.random.default_rng(2)
     groups = [np.array([3.0]), np.array([-1e300, 0.0, 5e-324]), rng.normal(size=4001), rng.integers(0, 3, 500) * 0.1]
@@ -109,6 +153,12 @@ def test_peers_do_not_depend_on_the_block_size(history):
     assert_same_rows(vol_correlation_peers(vols, peers=2, symbols_per_block=2), vol_correlation_peers(vols, peers=2))
 
 
+def test_symbols_of_different_eras_form_no_tile(spark):
+    series = spark.range(6).selectExpr("string(id) AS symbol", "sequence(id % 3 * 10, id % 3 * 10 + 11) AS periods")
+    tiles = peers._tiles(series, min_shared=3, symbols_per_block=2).collect()
+    assert len(tiles) == 6 and all(row.left == row.right for row in tiles)
+
+
 def test_working_space_lies_in_the_shared_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -16,10 +16,9 @@ def load_quotes(
     table_path: str,
     mode: str = "errorifexists",
     symbol: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Store the quotes that have a market, typed and by trade date, and return the table as stored."""
-    quotes = drop_empty_markets(type_quotes(read_quote_csv(spark, quote_path, symbol, multiline)))
+    quotes = drop_empty_markets(type_quotes(read_quote_csv(spark, quote_path, symbol)))
     rows = with_contract_terms(quotes).selectExpr("*", "year(trade_dt) AS trade_year")
     write_partitioned(rows, table_path, "trade_dt", mode=mode)
     return read_table(spark, table_path, rows.schema)
@@ -40,13 +39,15 @@ def ingest_quote_files(
 ) -> DataFrame:
     """Store the good lines of each file's latest delivery, and quarantine the rest with its raw text.
 
-    Returns both tables as stored, in one frame that ``status`` tells apart.
+    ``overwrite`` replaces the trade dates delivered. It erases nothing from the quarantine, which holds the rows
+    of each delivery once. Returns both tables as stored, in one frame that ``status`` tells apart.
     """
     parsed = materialize(parse_deliveries(latest_deliveries(deliveries)))
+    spark = deliveries.sparkSession
     good = parsed.where("status = 'ok'").drop("raw_text")
-    bad = parsed.where("status <> 'ok'").select("file_id", "file_name", "status", "raw_text")
+    bad = parsed.where("status <> 'ok'").select("file_id", "file_name", "sent_at", "status", "raw_text")
     write_partitioned(good, table_path, "trade_dt", mode=mode)
-    write_partitioned(bad, quarantine_path, "status", mode=mode)
-    spark = deliveries.sparkSession
+    new = bad.join(read_table(spark, quarantine_path, bad.schema), ["file_id", "sent_at"], "anti")
+    write_partitioned(new, quarantine_path, "status", mode="append" if mode == "overwrite" else mode)
     stored = read_table(spark, table_path, good.schema)
     return stored.unionByName(read_table(spark, quarantine_path, bad.schema), allowMissingColumns=True)

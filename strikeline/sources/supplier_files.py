@@ -10,6 +10,7 @@ from strikeline.functions.parsing import compact_date, number
 from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.sources.csv_files import QUOTE_HEADER
+from strikeline.sources.parquet import qualified
 
 # A large file is parsed by many tasks, in chunks of this many lines.
 LINES_PER_CHUNK = 4096
@@ -21,13 +22,13 @@ _FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 
 
 def read_supplier_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under ``folder`` as deliveries, stamped with the time they were last changed."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS sent_at",
-        "string(content) AS csv_text",
+    """The CSV files under ``folder`` as deliveries, named by their path below it and stamped with their last change."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.replace("path", F.lit(f"{qualified(spark, folder)}/")).alias("file_name"),
+        F.col("modificationTime").alias("sent_at"),
+        F.col("content").cast("string").alias("csv_text"),
     )
 
 
@@ -71,7 +72,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .withColumns({name: number(name) for name in ("undly_price", "strike", "mid")})
     )
     raw_text = "IF(status = 'ok', NULL, text) AS raw_text"
-    return typed.selectExpr("file_id", "file_name", "status", *QUOTE_FIELDS, raw_text)
+    return typed.selectExpr("file_id", "file_name", "sent_at", "status", *QUOTE_FIELDS, raw_text)
 
 
 def _fields(line: Column) -> Column:

@@ -31,10 +31,28 @@ def test_free_text_survives_loading(spark, tmp_path, multiline):
     with open(tmp_path / "quotes.csv", "w", newline="", encoding="utf-8") as file:
         rows = ([remark, number, *LINE.split(",")] for number, remark in enumerate(remarks))
         csv.writer(file).writerows([["REMARK", "QUOTE_ID", *HEADER.split(",")], *rows])
-    stored = loading.load_quotes(spark, str(tmp_path / "quotes.csv"), str(tmp_path / "table"), multiline=multiline)
+    stored = loading.load_quotes(spark, str(tmp_path / "quotes.csv"), str(tmp_path / "table"))
     assert {row.quote_id: row.remark for row in stored.collect()} == dict(enumerate(remarks))
 
 
+def test_only_files_with_a_quoted_line_break_are_read_in_one_task(spark, tmp_path, settings):
+    written(tmp_path / "large.csv", f"REMARK,{HEADER}\n" + f'"a,""b""",{LINE}\n' * 5000)
+    written(tmp_path / "line break.csv", f'\ufeffREMARK,{HEADER}\r\n"two\nlines",{LINE}\r\n')
+    with settings({"spark.sql.files.maxPartitionBytes": "50k"}):
+        rows = read_quote_csv(spark, str(tmp_path)).selectExpr(
+            "remark", "mid", "spark_partition_id() AS task"
+        ).toPandas()
+    assert rows.remark.value_counts().to_dict() == {'a,"b"': 5000, "two\nlines": 1}
+    assert set(rows.mid) == {"7.64"} and rows.task.nunique() > 4
+
+
+def test_quoted_line_breaks_split_no_rate_and_no_dividend(spark, tmp_path):
+    rates = written(tmp_path / "rates.csv", '\ufeffDate,Day,ON,1W,1M,2M,12M\n2.1.2020,"Th\nursday",1,2,3,4,5\n')
+    assert loading.load_rates(spark, rates).collect() == [(DAY, "Th", 1, 2, 3, 4, 5)]
+    dividends = written(tmp_path / "dividends.csv", 'Symbol;Date;Value \r\n"A\nB";Jan 2, 2020;1\r\nC;Jan 2, 2020;2\r\n')
+    assert loading.load_dividends(spark, dividends).collect() == [("A\nB", DAY, 2020, 1), ("C", DAY, 2020, 2)]
+
+
 def test_quotes_are_stored_by_trade_date_without_empty_markets(spark, tmp_path):
     lines = [LINE, LINE.replace("7.64", "0"), LINE.replace("7.64", "N/A"), "AAA,20200230,20200315,,x,95,-1"]
     path = written(tmp_path / "quotes.csv", "\n".join(["\ufeff" + HEADER.lower(), *lines]))
@@ -96,6 +114,24 @@ def test_a_supplier_folder_is_split_into_quotes_and_quarantine(spark, tmp_path):
     assert bad == {f"{LINE},1": "malformed", unclosed: "malformed", rejected: "bad_header"}
 
 
+def test_equal_names_in_subfolders_and_upper_case_endings_are_all_delivered(spark, tmp_path):
+    names = ["AAA/quotes.csv", "B B/quotes.csv", "CCC.CSV"]
+    for name in names:
+        written(tmp_path / name, f"{HEADER}\n{LINE}\n")
+    assert sorted(row.file_name for row in read_supplier_folder(spark, f"{tmp_path}/").collect()) == names
+
+
+def test_the_quarantine_survives_another_days_overwrite(spark, tmp_path):
+    for day in ("20200106", "20200107"):
+        written(tmp_path / day / "quotes.csv", f"{HEADER}\n{LINE.replace('20200102', day)}\nbroken on {day}\n")
+    for day in ("20200106", "20200107", "20200107"):
+        deliveries = read_supplier_folder(spark, str(tmp_path / day))
+        stored = loading.ingest_quote_files(deliveries, f"{tmp_path}/table", f"{tmp_path}/quarantine", "overwrite")
+    assert sorted(row.raw_text or "" for row in stored.collect()) == [
+        "", "", "broken on 20200106", "broken on 20200107"
+    ]
+
+
 def test_accepted_and_quarantined_quotes_are_exactly_the_input(spark, sample, tmp_path):
     raw, accepted = sample.raw("option_quotes"), str(tmp_path / "accepted")
     quarantined = quarantine_quotes(raw, accepted, str(tmp_path / "quarantine"))

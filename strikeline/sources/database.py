@@ -1,8 +1,8 @@
 """Database tables over JDBC, written so that a lost executor neither drops nor doubles rows.
 
 Spark commits each partition on its own, and a task that dies just after its commit is run again. So every
-load is counted and repeated if the count is off, and rows are added to a live table only from such a checked
-staging table, in one transaction.
+load is counted and repeated if the count is off, and a live table is extended or replaced only by such a
+checked staging table, in one transaction. Not every database can hold an infinity or a NaN; they become null.
 """
 
 import os
@@ -16,8 +16,10 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strikeline.workspace import materialize, new_folder
+from strikeline.functions.numeric import is_finite
+from strikeline.workspace import new_folder, store
 
 URL_SETTING = "spark.strikeline.database.url"
 # JDBC properties and the environment variables that they are taken from.
@@ -43,7 +45,7 @@ class Database:
         return spark.read.options(**ranges).jdbc(self.url, table, properties=self._properties())
 
     def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> None:
-        """Write ``rows`` in one of Spark's ``WRITE_MODES``. Old rows go only once the new ones are computed."""
+        """Write ``rows`` in one of Spark's ``WRITE_MODES``. Old rows go only once the new ones are loaded."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; choose one of {WRITE_MODES}.")
         if mode == "append":
@@ -56,14 +58,23 @@ class Database:
                 if mode == "ignore" and "already exists" in str(error):
                     return
                 raise
-        self._load(rows, table)
+        with self._staged(rows, table) as staging:
+            self._save(rows.where("false"), table, "ignore")
+            with self._transaction(rows.sparkSession) as connection:
+                is_derby = connection.getMetaData().getDatabaseProductName() == "Apache Derby"
+                rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+                for old, new in ((table, f"{staging}_old"), (staging, table), (f"{staging}_old", staging)):
+                    connection.createStatement().execute(rename.format(old, new.rpartition(".")[2]))
 
     def replace_day(self, rows: DataFrame, table: str, column: str, day: date) -> None:
         """Make ``rows`` the table's rows for one day, leaving all other days as they are."""
         self._publish(rows, table, replacing=(column, day))
 
     def _load(self, rows: DataFrame, table: str) -> None:
-        computed = materialize(rows)
+        reals = {name: f"`{name}`" for name, kind in rows.dtypes if kind in ("double", "float")}
+        finite = rows.withColumns({name: F.when(is_finite(quoted), F.col(quoted)) for name, quoted in reals.items()})
+        computed = store(finite, "database-load")
+        # Parquet footers hold the count, so this reads no rows.
         expected = computed.count()
         for _ in range(LOAD_ATTEMPTS):
             self._save(computed, table, "overwrite")
@@ -73,20 +84,25 @@ class Database:
         raise RuntimeError(f"{table} holds {stored} rows instead of {expected} after {LOAD_ATTEMPTS} loads.")
 
     def _publish(self, rows: DataFrame, table: str, replacing: tuple[str, date] | None = None) -> None:
-        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
         self._save(rows.where("false"), table, "append")
+        with self._staged(rows, table) as staging, self._transaction(rows.sparkSession) as connection:
+            quote, statement = connection.getMetaData().getIdentifierQuoteString(), connection.createStatement()
+            columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+            if replacing:
+                column, day = replacing
+                statement.execute(f"DELETE FROM {table} WHERE {quote}{column}{quote} = {{d '{day.isoformat()}'}}")
+            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """The name of a new table that holds exactly ``rows``. Whatever bears that name afterwards is dropped."""
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
         self._save(rows.where("false"), staging, "errorifexists")
         try:
             self._load(rows, staging)
-            with self._transaction(spark) as connection:
-                quote, statement = connection.getMetaData().getIdentifierQuoteString(), connection.createStatement()
-                columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
-                if replacing:
-                    column, day = replacing
-                    statement.execute(f"DELETE FROM {table} WHERE {quote}{column}{quote} = {{d '{day.isoformat()}'}}")
-                statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            yield staging
         finally:
-            with self._transaction(spark) as connection:
+            with self._transaction(rows.sparkSession) as connection:
                 connection.createStatement().execute(f"DROP TABLE {staging}")
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:

@@ -81,6 +81,27 @@ def test_a_task_that_commits_twice_does_not_double_rows(spark, database, monkeyp
     assert not repeats and stored_ids(spark, database, f"retried_{mode}") == [0, 1, 2, 3, 4]
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_and_no_staging_table(spark, database, monkeypatch):
+    database.write(spark.range(2), "kept")
+    save = Database._save
+
+    def fail_half_way(self, rows, table, mode):
+        save(self, rows.where("id < 6"), table, mode)
+        if mode == "overwrite":
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(Database, "_save", fail_half_way)
+    with pytest.raises(OSError):
+        database.write(spark.range(5, 9), "kept")
+    assert stored_ids(spark, database, "kept") == [0, 1]
+    assert spark.read.jdbc(database.url, "sys.systables").where("tablename LIKE 'KEPT%'").count() == 1
+
+
+def test_numbers_that_are_not_finite_are_stored_as_null(spark, database):
+    database.write(spark.range(3).selectExpr("id", "double(array('-inf', 'nan', '1.5')[id]) AS speed"), "extremes")
+    assert dict(database.read(spark, "extremes", split_by="id").collect()) == {0: None, 1: None, 2: 1.5}
+
+
 def test_a_failed_replacement_leaves_the_day_as_it_was(spark, database):
     stamp = f"DATE '{DAY}' AS day"
     database.write(spark.range(2).selectExpr("int(id)", stamp), "guarded")

@@ -1,31 +1,33 @@
 """The stored raw quotes, kept up to date from the correction feed.
 
 The table is partitioned by ranges of ``quote_id``, which no correction can change, so a merge rewrites only
-the ranges it touches. Each row remembers its latest correction and a withdrawn quote stays as a marked row.
-That is what lets corrections arrive in any order, and any number of times.
+the ranges that new corrections touch. Each row remembers its latest correction and a withdrawn quote stays as a
+marked row. That is what lets corrections arrive in any order, and any number of times.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strikeline.jobs.ledger import Ledger
 from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources.parquet import read_partitions, read_table, replace_partitions, write_partitioned
 
-IDS_PER_RANGE = 2**24
-MAX_RANGES = 4096
-FILES_PER_RANGE = 32
+IDS_PER_RANGE = 2**20
+MAX_RANGES = 2**14
+FILES_PER_RANGE = 8
 
-_KNOWN_KIND = "coalesce(change_kind IN ('U', 'D'), false)"
-_ID_RANGE = f"int(pmod(quote_id div {IDS_PER_RANGE}, {MAX_RANGES}))"
-_FILE_IN_RANGE = f"pmod(quote_id div {IDS_PER_SLICE}, {FILES_PER_RANGE})"
+KNOWN_KIND = "coalesce(change_kind IN ('U', 'D'), false)"
+ID_RANGE = f"int(pmod(quote_id div {IDS_PER_RANGE}, {MAX_RANGES}))"
+FILE_IN_RANGE = f"pmod(quote_id div {IDS_PER_SLICE}, {FILES_PER_RANGE})"
 
 
 def effective_corrections(corrections: DataFrame) -> DataFrame:
     """Per quote, its latest replacement (``U``) or withdrawal (``D``), by ``sent_at`` and then ``correction_id``."""
     columns = ("sent_at", "correction_id", "change_kind", *QUOTE_FIELDS)
-    known = require_columns(corrections, ("quote_id", *columns), "the corrections").where(_KNOWN_KIND)
+    known = require_columns(corrections, ("quote_id", *columns), "the corrections").where(KNOWN_KIND)
     return known.groupBy("quote_id").agg(F.max(F.struct(*columns)).alias("latest")).select("quote_id", "latest.*")
 
 
@@ -38,7 +40,7 @@ def store_quotes(raw: DataFrame, path: str) -> None:
         "bigint(NULL) AS correction_id",
         "timestamp(NULL) AS corrected_at",
     )
-    write_partitioned(rows.withColumn("id_range", F.expr(_ID_RANGE)), path, "id_range", spread=F.expr(_FILE_IN_RANGE))
+    write_partitioned(rows.withColumn("id_range", F.expr(ID_RANGE)), path, "id_range", spread=F.expr(FILE_IN_RANGE))
     # A file without rows, from which a merge learns the columns without listing the table, even an empty one.
     rows.where("false").write.mode("append").parquet(f"{path}/id_range=0")
 
@@ -46,29 +48,36 @@ def store_quotes(raw: DataFrame, path: str) -> None:
 def merge_corrections(corrections: DataFrame, path: str, set_aside_path: str) -> DataFrame:
     """Merge corrections into the table at ``path`` and return the quotes that it then holds.
 
-    Corrections of unknown kind are added to the table at ``set_aside_path``, once each.
+    ``corrections`` may be the whole feed each time: those merged before are passed over. Corrections of unknown
+    kind are added to the table at ``set_aside_path``, once each.
     """
-    spark = corrections.sparkSession
+    spark, ledger = corrections.sparkSession, Ledger(path, ("correction_id",))
     schema = spark.read.parquet(f"{path}/id_range=0").schema.add("id_range", "integer")
+    pending = ledger.pending(corrections)
+    if not pending.isEmpty():
+        _apply(pending, path, schema)
+        set_aside = read_table(spark, set_aside_path, corrections.schema)
+        unknown = pending.where(f"NOT {KNOWN_KIND}").distinct().join(set_aside, "correction_id", "anti")
+        unknown.write.mode("append").parquet(set_aside_path)
+        ledger.record(pending)
+    return read_table(spark, path, schema).where("NOT withdrawn")
+
+
+def _apply(corrections: DataFrame, path: str, schema: StructType) -> None:
     changes = effective_corrections(corrections).selectExpr("quote_id", "struct(*) AS change")
-    ranges = [row[0] for row in corrections.where(_KNOWN_KIND).selectExpr(_ID_RANGE).distinct().collect()]
+    ranges = [row[0] for row in corrections.where(KNOWN_KIND).selectExpr(ID_RANGE).distinct().collect()]
     is_newer = "correction_id IS NULL OR (change.sent_at, change.correction_id) > (corrected_at, correction_id)"
     updates = {name: f"change.{name}" for name in QUOTE_FIELDS} | {
         "origin": "IF(origin IN ('original', 'replaced'), 'replaced', 'inserted')",
         "withdrawn": "change.change_kind = 'D'",
         "correction_id": "change.correction_id",
         "corrected_at": "change.sent_at",
-        "id_range": _ID_RANGE,
+        "id_range": ID_RANGE,
     }
     merged = (
-        read_partitions(spark, path, schema, "id_range", ranges)
+        read_partitions(corrections.sparkSession, path, schema, "id_range", ranges)
         .join(changes, "quote_id", "full")
         .withColumn("applies", F.expr(f"change IS NOT NULL AND ({is_newer})"))
         .withColumns({name: F.expr(f"IF(applies, {value}, {name})") for name, value in updates.items()})
     )
-    replace_partitions(merged.drop("change", "applies"), path, "id_range", spread=F.expr(_FILE_IN_RANGE))
-
-    set_aside = read_table(spark, set_aside_path, corrections.schema)
-    unknown = corrections.where(f"NOT {_KNOWN_KIND}").distinct().join(set_aside, "correction_id", "anti")
-    unknown.write.mode("append").parquet(set_aside_path)
-    return read_table(spark, path, schema).where("NOT withdrawn")
+    replace_partitions(merged.drop("change", "applies"), path, "id_range", spread=F.expr(FILE_IN_RANGE))

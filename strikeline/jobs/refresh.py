@@ -2,7 +2,8 @@
 
 A chain is the smallest part that can be redone on its own, because one quote more or less can move all its
 quotes across the depth rule. The tables have a partition per trade date, and only dates on which something
-really changed are rewritten. ``quotes`` is always the whole feed, raw or typed.
+really changed are rewritten. ``quotes`` is always the whole feed, raw or typed. Each job passes over the inputs
+that it has taken in before, and adds all that it changes to the table's change log before it changes anything.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikeline.jobs.corrections import effective_corrections
+from strikeline.jobs.ledger import Ledger, log_path
 from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN
 from strikeline.operators.chains import pairable, prepare_quotes
 from strikeline.operators.quotes import QUOTE_FIELDS, on_trade_dates, type_quotes
@@ -43,9 +45,10 @@ class TouchedChains:
         return self._filter(read_partitions(self._chains.sparkSession, path, schema, "trade_dt", self._days), "semi")
 
     def replace(self, path: str, rows: DataFrame, changes: DataFrame) -> None:
-        """Make ``rows`` the table's rows for these chains, on the trade dates that occur in ``changes``."""
+        """Log ``changes``, and on their trade dates make ``rows`` the table's rows for these chains."""
         days = distinct_days(changes, "trade_dt")
         if days:
+            changes.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(change_log_path(path))
             others = self._filter(read_partitions(rows.sparkSession, path, rows.schema, "trade_dt", days), "anti")
             replace_partitions(others.unionByName(on_trade_dates(rows, days)), path, "trade_dt")
 
@@ -55,6 +58,11 @@ class TouchedChains:
         return salted_join(rows, self._chains, CHAIN, "quote_id", how, NULLABLE_IN_CHAIN)
 
 
+def change_log_path(path: str) -> str:
+    """The table of all changes that were made to the one at ``path``, each with the time it was ``logged_at``."""
+    return log_path(path, "changes")
+
+
 def store_prepared_quotes(quotes: DataFrame, rates: DataFrame, dividends: DataFrame, path: str) -> None:
     """Create the table of prepared quotes that ``refresh_late_chains`` maintains."""
     write_partitioned(prepare_quotes(type_quotes(quotes), rates, dividends), path, "trade_dt")
@@ -65,14 +73,19 @@ def refresh_late_chains(
 ) -> DataFrame:
     """Redo the chains that the ``late`` part of ``quotes`` touches, and return those whose size changed.
 
-    A chain is ``admitted`` if it only now is deep enough, which also brings in its punctual quotes.
+    ``late`` holds every delivery so far of the quotes that it names. A chain is ``admitted`` if it only now is
+    deep enough, which also brings in its punctual quotes.
     """
-    touched = TouchedChains(pairable(type_quotes(late)))
+    # Every delivery of a quote counts towards its chain, so one more copy is a new input.
+    ledger = Ledger(path, ("quote_id", "count"))
+    pending = ledger.pending(pairable(type_quotes(late)).groupBy("quote_id", *CHAIN).count())
+    touched = TouchedChains(pending)
     fresh = materialize(prepare_quotes(materialize(touched.quotes(quotes)), rates, dividends))
     counts = _compare(touched.stored(path, fresh.schema), fresh, CHAIN).where("rows_before <> rows_after")
     change = "IF(rows_before = 0, 'admitted', 'grown') AS change"
     changes = materialize(counts.selectExpr(*CHAIN, change, "rows_before", "rows_after"))
     touched.replace(path, fresh, changes)
+    ledger.record(pending)
     return changes
 
 
@@ -89,13 +102,16 @@ def restate_corrected_chains(
     ``corrections`` is the whole feed so far. Removed rows stay in the table as a record of what was once
     published, with ``is_current`` false.
     """
-    corrected = materialize(effective_corrections(corrections))
-    replacements = type_quotes(corrected.where("change_kind = 'U'").select(*_QUOTE))
-    placed = pairable(replacements).select("quote_id", *CHAIN)
-    vacated = read_table(quotes.sparkSession, path, placed.schema).join(corrected, "quote_id", "semi")
+    corrected, ledger = materialize(effective_corrections(corrections)), Ledger(path, ("correction_id",))
+    pending = ledger.pending(corrected)
+    placed = pairable(type_quotes(pending.where("change_kind = 'U'"))).select("quote_id", *CHAIN)
+    # Ids rise with time, so their range lets Spark skip the files of most dates.
+    in_range = F.col("quote_id").between(*pending.agg(F.min("quote_id"), F.max("quote_id")).first())
+    vacated = read_table(quotes.sparkSession, path, placed.schema).where(in_range).join(pending, "quote_id", "semi")
     touched = TouchedChains(vacated.unionByName(placed))
 
     unchanged = touched.quotes(quotes.select(*_QUOTE)).join(corrected, "quote_id", "anti")
+    replacements = touched.quotes(corrected.where("change_kind = 'U'").select(*_QUOTE))
     fresh = materialize(_implied_vols(unchanged.unionByName(replacements), rates, dividends))
     stored = touched.stored(path, fresh.schema)
     counts = _compare(stored.where("is_current"), fresh, _IDENTITY)
@@ -104,6 +120,7 @@ def restate_corrected_chains(
 
     removed = changes.where("change = 'removed'").drop("change").withColumn("is_current", F.lit(False))
     touched.replace(path, fresh.unionByName(removed).unionByName(stored.where("NOT is_current")), changes)
+    ledger.record(pending)
     return changes.select("change", *_IDENTITY, "iv", "iv_status")
 
 

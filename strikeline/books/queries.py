@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikeline.books import positions, risk, scenarios
+from strikeline.books import hedging, positions, risk, rollforward, scenarios
 from strikeline.keys import BOOK_DAY
 from strikeline.operators.closing import closing_quotes, daily_spots
 from strikeline.operators.quotes import on_trade_dates, type_quotes
@@ -61,5 +61,15 @@ def expiry_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.expiry_settlement(expiring, daily_spots(closing_quotes(type_quotes(quotes))))
 
 
+def book_value_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's change in value between snapshots, split into market gains and changes of its holdings."""
+    return rollforward.book_value_rollforward(_valued(spark, data_dir))
+
+
+def book_hedge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and shares that would cancel each book's gamma, vega and delta in each symbol."""
+    return hedging.book_hedge_orders(_valued(spark, data_dir), Tables(spark, data_dir).smiles())
+
+
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.value_positions(Tables(spark, data_dir).positions())

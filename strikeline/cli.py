@@ -2,13 +2,13 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikeline.catalog import all_queries
 from strikeline.functions.conventions import CONVENTIONS
-from strikeline.jobs import backfill, corrections, loading, publishing, refresh
+from strikeline.jobs import backfill, contracts, corrections, loading, publishing, refresh, versions
 from strikeline.operators.frames import MissingColumnsError
 from strikeline.operators.quotes import is_late
 from strikeline.quality.validation import quarantine_quotes
@@ -25,7 +25,6 @@ _OPTIONS = {
     "dividends": dict(required=True, help="dividend CSV file"),
     "files": dict(required=True, help="the supplier's folder"),
     "symbol": dict(help="the underlying, for files without a symbol column"),
-    "multiline": dict(action="store_true", help="quoted text may hold line breaks"),
     "output": dict(required=True, help="folder of the table to write"),
     "quarantine": dict(required=True, help="folder for what is rejected"),
     "report": dict(help="new folder for the whole result; without it the first rows are shown"),
@@ -40,6 +39,9 @@ _OPTIONS = {
     "date": dict(type=date.fromisoformat, required=True, help="trade date, as in 2022-01-03"),
     "first": dict(type=date.fromisoformat, default=date.min, help="first trade date"),
     "last": dict(type=date.fromisoformat, default=date.max, help="last trade date"),
+    "history": dict(required=True, help="folder of the version history"),
+    "instant": dict(type=datetime.fromisoformat, required=True, help="as in 2022-01-03T21:00; UTC unless it says"),
+    "load-no": dict(type=int, required=True, help="the number under which new contracts are entered"),
     "every": dict(help="interval such as '1 minute'; without it the job ends once it has caught up"),
 }
 
@@ -63,7 +65,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     files = args.quotes, args.rates, args.dividends
-    reading = {"convention": CONVENTIONS[args.convention], "symbol": args.symbol, "multiline": args.multiline}
+    reading = {"convention": CONVENTIONS[args.convention], "symbol": args.symbol}
     publishing.quotes_to_database(spark, *files, _database(spark, args), args.table, args.mode, **reading)
 
 
@@ -79,7 +81,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
-    loading.load_quotes(spark, args.quotes, args.output, args.mode, args.symbol, args.multiline)
+    loading.load_quotes(spark, args.quotes, args.output, args.mode, args.symbol)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,7 +106,7 @@ def _refresh_late(spark: SparkSession, args: argparse.Namespace) -> None:
         refresh.store_prepared_quotes(quotes, *market, args.output)
     else:
         late = tables.quotes().where(is_late())
-        _report(refresh.refresh_late_chains(quotes, late, *market, args.output), args.report)
+        _report_changes(refresh.refresh_late_chains(quotes, late, *market, args.output), args)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +115,22 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.create:
         refresh.store_implied_vols(quotes, *market, args.output)
     feed = tables.raw("quote_corrections")
-    _report(refresh.restate_corrected_chains(quotes, feed, *market, args.output), args.report)
+    _report_changes(refresh.restate_corrected_chains(quotes, feed, *market, args.output), args)
+
+
+def _load_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    versions.load_versions(tables.raw("option_quotes"), tables.raw("quote_corrections"), args.history)
+
+
+def _quotes_at(spark: SparkSession, args: argparse.Namespace) -> None:
+    instant = args.instant.replace(tzinfo=args.instant.tzinfo or UTC)
+    _report(versions.quotes_at(versions.version_history(spark, args.history), instant), args.report)
+
+
+def _load_contracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    closing = Tables(spark, args.data).closing().where(f"trade_dt BETWEEN DATE '{args.first}' AND DATE '{args.last}'")
+    contracts.load_closing_quotes(closing, args.output, args.load_no)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +144,11 @@ def _report(result: DataFrame, folder: str | None) -> None:
         result.show()
 
 
+def _report_changes(changes: DataFrame, args: argparse.Namespace) -> None:
+    _report(changes, args.report)
+    print(f"{changes.count()} changes were added to {refresh.change_log_path(args.output)}.")
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(args.url or session_database(spark).url, dict(args.jdbc_option), args.connections)
 
@@ -142,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", **_OPTIONS[option])
         return added
 
-    quote_files = ("quotes", "symbol", "multiline")
+    quote_files = ("quotes", "symbol")
     database = ("url", "table", "connections", "jdbc-option", "convention")
     maintained = ("data", "output", "create")
 
@@ -156,6 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-corrections", _merge_corrections, "apply corrections to stored quotes", *maintained, "quarantine")
     command("refresh-late", _refresh_late, "take late quotes into stored prepared quotes", *maintained, "report")
     command("restate", _restate, "restate stored implied volatilities after corrections", *maintained, "report")
+    command("load-versions", _load_versions, "add quotes and corrections to the version history", "data", "history")
+    command("quotes-at", _quotes_at, "list the quotes that were valid at an instant", "history", "instant", "report")
+    contract_load = ("data", "output", "load-no", "first", "last")
+    command("load-contracts", _load_contracts, "store closing quotes under lasting contract ids", *contract_load)
     stream = command("stream", _stream, "start or resume a job on the live feeds", "data", "output", "every")
     stream.add_argument("name", choices=STREAMS)
     query = command("query", _query, "run a named query", "data", "report")

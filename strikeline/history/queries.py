@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikeline.history import peers, pnl, straddles, volatility
+from strikeline.history import backtests, peers, pnl, straddles, volatility
 from strikeline.operators.closing import daily_spots, with_spot
 from strikeline.sources.tables import Tables
 from strikeline.surface.term_structure import constant_maturity_vol, daily_vols
@@ -41,3 +41,13 @@ def delta_hedged_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def straddle_roll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of selling each symbol's front straddle and rolling it at each expiry."""
     return straddles.straddle_roll_history(with_spot(Tables(spark, data_dir).closing()))
+
+
+def exit_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results of selling 25-delta options every day and holding each to its target, stop or expiry."""
+    return backtests.exit_rule_backtest(Tables(spark, data_dir).solved_closing())
+
+
+def vol_signal_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The straddle returns of five daily portfolios sorted by implied less realised volatility."""
+    return backtests.vol_signal_portfolios(Tables(spark, data_dir).solved_closing())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strikeline.jobs import corrections, loading, refresh
+from strikeline.jobs import corrections, loading, refresh, versions
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.sources.tables import Tables
 from strikeline.workspace import new_folder
@@ -31,3 +31,10 @@ def restate_corrected_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, rates, dividends = tables.market(raw_quotes=True)
     refresh.store_implied_vols(quotes, rates, dividends, path)
     return refresh.restate_corrected_chains(quotes, tables.raw("quote_corrections"), rates, dividends, path)
+
+
+def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every quote, and list each with the span in which it was valid."""
+    tables, path = Tables(spark, data_dir), new_folder(spark, "quote-versions")
+    versions.load_versions(tables.raw("option_quotes"), tables.raw("quote_corrections"), path)
+    return versions.version_history(spark, path)

@@ -6,7 +6,7 @@ from strikeline.operators.chains import paired_quotes, prepare_quotes
 from strikeline.operators.closing import with_spot
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.valuation import with_implied_vol
-from strikeline.quality import accounting, anomalies, arbitrage, solver_reports, validation
+from strikeline.quality import accounting, anomalies, arbitrage, reconciliation, solver_reports, validation
 from strikeline.sources.tables import Tables
 from strikeline.workspace import new_folder
 
@@ -62,3 +62,9 @@ def calendar_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
 def put_call_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the prices and volatilities of paired calls and puts depart from parity."""
     return arbitrage.put_call_parity(Tables(spark, data_dir).closing_analytics())
+
+
+def reconcile_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's closing prices against the second supplier's: agreed, broken, or on one side only."""
+    tables = Tables(spark, data_dir)
+    return reconciliation.reconcile_suppliers(tables.closing(), tables.raw("quote_files"), new_folder(spark, "breaks"))

@@ -4,7 +4,9 @@ import pytest
 
 from strikeline.catalog import all_queries
 from strikeline.cli import main
-from tests.comparison import assert_same_rows
+from strikeline.definitions import expand
+from strikeline.jobs.refresh import change_log_path
+from tests.comparison import assert_same_rows, run_sql
 
 
 def test_list_describes_every_query(capsys):
@@ -20,21 +22,45 @@ def test_query_writes_its_whole_result(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("commands", "table"),
+    ("commands", "table", "expected"),
     [
-        (["backfill --first 2022-01-04"], "analytics"),
-        (["validate --quarantine {scratch}/bad", "validate --quarantine {scratch}/bad --append"], ""),
-        (["merge-corrections --create --quarantine {scratch}/bad"], ""),
-        (["refresh-late --create", "refresh-late"], ""),
-        (["restate --create --report {scratch}/changes"], ""),
-        (["stream latest_quotes"], "latest"),
+        (["backfill --first 2022-01-04"], "analytics", "($option_analytics) WHERE trade_dt >= '2022-01-04'"),
+        (
+            ["validate --quarantine {scratch}/bad", "validate --quarantine {scratch}/bad --append"],
+            "",
+            "option_quotes, range(2) WHERE quote_id NOT IN (SELECT quote_id FROM ($quarantine_quotes))",
+        ),
+        (
+            ["merge-corrections --create --quarantine {scratch}/bad"],
+            "",
+            "(SELECT DISTINCT quote_id FROM ($quote_version_history))",
+        ),
+        (["refresh-late --create", "refresh-late"], "", "($prepare_quotes)"),
+        (["load-contracts --load-no 1"], "prices", "($closing_quotes)"),
+        (["stream latest_quotes"], "latest", "($stream_latest_quotes)"),
     ],
     ids=lambda value: value[0].split()[0] if isinstance(value, list) else "",
 )
-def test_job_commands_fill_their_table(spark, sample_dir, tmp_path, commands, table):
+def test_job_commands_store_the_right_quotes(spark, sample_dir, tmp_path, commands, table, expected):
     for command in commands:
         main([*command.format(scratch=tmp_path).split(), "--data", sample_dir, "--output", str(tmp_path / "output")])
-    assert not spark.read.parquet(str(tmp_path / "output" / table)).isEmpty()
+    stored = spark.read.parquet(str(tmp_path / "output" / table))
+    assert_same_rows(stored.select("quote_id"), run_sql(expand(f"SELECT quote_id FROM {expected}"), sample_dir))
+
+
+def test_restating_logs_every_changed_row_even_without_a_report(spark, sample_dir, tmp_path):
+    main(["restate", "--create", "--data", sample_dir, "--output", f"{tmp_path}/vols"])
+    logged = spark.read.parquet(change_log_path(f"{tmp_path}/vols")).select("change", "quote_id", "iv")
+    assert_same_rows(
+        logged, run_sql(expand("SELECT change, quote_id, iv FROM ($restate_corrected_chains)"), sample_dir)
+    )
+
+
+def test_the_last_versions_are_the_corrected_quotes(spark, sample_dir, tmp_path):
+    main(["load-versions", "--data", sample_dir, "--history", f"{tmp_path}/history"])
+    main(["quotes-at", "--history", f"{tmp_path}/history", "--instant", "2100-01-01", "--report", f"{tmp_path}/last"])
+    expected = run_sql(expand("SELECT quote_id, mid FROM ($merge_quote_corrections)"), sample_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/last").select("quote_id", "mid"), expected)
 
 
 def test_a_missing_column_ends_with_a_message(spark, tmp_path, capsys):

@@ -28,6 +28,7 @@ WITHOUT_DEFINITION = {
 }
 # Differences of large cash amounts cannot agree to the default nine decimals.
 CASH_TOLERANCE = dict.fromkeys(("stress_grid", "historical_var", "book_risk_rollup", "exposure_by_strike"), 1e-6)
+CASH_TOLERANCE |= dict.fromkeys(("book_value_rollforward", "book_hedge_orders"), 1e-6)
 
 
 def test_only_estimates_and_fits_lack_a_definition():

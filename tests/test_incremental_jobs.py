@@ -5,13 +5,14 @@ from datetime import timedelta
 
 import pytest
 
-from strikeline.jobs import backfill, corrections, refresh
+from strikeline.jobs import backfill, contracts, corrections, refresh, versions
 from strikeline.operators.chains import prepare_quotes
+from strikeline.operators.closing import closing_quotes
 from strikeline.operators.quotes import type_quotes
 from strikeline.plans.analytics import option_analytics
 from strikeline.sources.parquet import read_table, replace_partitions
 from tests.comparison import assert_same_rows
-from tests.made_up import CORRECTIONS, DAY, QUOTES, chain, correction, flat_market, frame, quote
+from tests.made_up import CORRECTIONS, DAY, QUOTES, chain, correction, evening, flat_market, frame, quote
 
 DAYS = [DAY + timedelta(later) for later in range(4)]
 
@@ -92,7 +93,61 @@ def test_a_moved_quote_takes_one_chain_out_and_brings_another_in(spark, tmp_path
 
     feed = [correction(deep[0], trade_dt=thin[0]["trade_dt"]), correction(steady[0], strike="80.00")]
     assert restate(feed) == ({("removed", DAYS[0]): 40, ("added", DAYS[1]): 40}, {DAYS[1]: 40, DAYS[2]: 40})
-    assert restate(feed) == ({}, {DAYS[1]: 40, DAYS[2]: 40})
+    restated, solve, solved = files(tmp_path), refresh._implied_vols, []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            refresh, "_implied_vols", lambda rows, *inputs: solved.append(rows.count()) or solve(rows, *inputs)
+        )
+        assert restate(feed) == ({}, {DAYS[1]: 40, DAYS[2]: 40})
+    assert solved == [0] and files(tmp_path) == restated
     feed.append(correction(deep[0], hours=2))
     assert restate(feed) == ({("added", DAYS[0]): 40, ("removed", DAYS[1]): 40}, {DAYS[0]: 40, DAYS[2]: 40})
     assert set(untouched) < set(files(tmp_path))
+    assert spark.read.parquet(refresh.change_log_path(path)).count() == 160
+
+
+def test_a_merge_rewrites_only_the_ranges_of_new_corrections(spark, tmp_path):
+    near, far = quote(), quote(quote_id=5 * corrections.IDS_PER_RANGE)
+    path, feed = str(tmp_path / "table"), [correction(near, mid="1")]
+    corrections.store_quotes(frame(spark, [near, far], QUOTES), path)
+
+    def rewritten_by_merge():
+        before = set(files(tmp_path))
+        corrections.merge_corrections(frame(spark, feed, CORRECTIONS), path, str(tmp_path / "set_aside"))
+        return {file.parent.name for file in before.symmetric_difference(files(tmp_path))}
+
+    assert rewritten_by_merge() == {"id_range=0", "applied", "set_aside"}
+    assert rewritten_by_merge() == set()
+    feed.append(correction(far, "D"))
+    assert rewritten_by_merge() == {"id_range=5", "applied", "set_aside"}
+
+
+def test_late_versions_take_their_place_in_the_history(spark, tmp_path):
+    original, path = quote(mid=1), str(tmp_path)
+    repriced, withdrawn = correction(original, hours=1, mid="2"), correction(original, "D", hours=2)
+
+    def load(quotes, feed):
+        versions.load_versions(frame(spark, quotes, QUOTES), frame(spark, feed, CORRECTIONS), path)
+        return files(tmp_path)
+
+    load([], [withdrawn])
+    assert load([original], [repriced]) == load([original], [repriced, withdrawn])
+    history = versions.version_history(spark, path)
+    valid = [versions.quotes_at(history, evening(DAY, hours=hours)).collect() for hours in (-1, 0, 1, 2)]
+    assert [[(row.version_no, row.mid) for row in rows] for rows in valid] == [[], [(1, "1")], [(2, "2")], []]
+
+
+def test_contracts_keep_their_ids_from_load_to_load(spark, tmp_path):
+    def load(load_no, *quotes):
+        contracts.load_closing_quotes(closing_quotes(type_quotes(frame(spark, quotes, QUOTES))), str(tmp_path), load_no)
+        return {row.strike: row for row in contracts.contract_coverage(spark, str(tmp_path)).collect()}
+
+    first = load(1, quote(strike=90), quote(strike=95))
+    later = quote(strike=80), quote(strike=90, mid=2), quote(DAYS[1], strike="95.0", mid=3)
+    second, stored = load(2, *later), files(tmp_path)
+    assert all(
+        0 < row.contract_id == second[strike].contract_id < second[80].contract_id for strike, row in first.items()
+    )
+    summary = {strike: (row.load_no, row.quoted_days, row.last_mid) for strike, row in second.items()}
+    assert summary == {80: (2, 1, 7.64), 90: (1, 1, 2), 95: (1, 2, 3)}
+    assert load(3, *later) == second and files(tmp_path) == stored

@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for language-model training.
 
-Three rules hold for all of them. A row without an id is skipped. Of rows that share an id, only the one with
-the greatest content counts. An empty table gives an empty result with the usual columns.
+Ids are integers, and three rules hold throughout. A row without an id is skipped. Of rows that share an id, only
+the one with the greatest content counts. An empty table gives an empty result with the usual columns.
 
 Functions that run inside tasks are shipped by value, so executors need NumPy and PyArrow but not this library.
 """

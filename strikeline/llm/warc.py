@@ -8,7 +8,7 @@ import gzip
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from strikeline.llm.capture_index import URL_PUNCTUATION, look_up, url_key, write_index
+from strikeline.llm.capture_index import BATCH_ROWS, URL_PUNCTUATION, look_up, url_key, write_index
 from strikeline.llm.files import RangeReader, make_folder, new_file
 from strikeline.llm.ids import one_row_per_id
 from strikeline.operators.skew import join_skewed, shuffle_partitions
@@ -77,7 +77,8 @@ def write_archive(
     records = pages.repartition(shuffle_partitions(pages), "page_id").join(revisits, "page_id", "left")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_files((page for batch in batches for page in batch.to_pylist()), folder, stamp, file_bytes)
+        written = _write_files((page for batch in batches for page in batch.to_pylist()), folder, stamp, file_bytes)
+        return (pa.RecordBatch.from_pylist(list(some), CAPTURE) for some in batched(written, BATCH_ROWS))
 
     captures = records.sortWithinPartitions("page_id").mapInArrow(write_files, from_arrow_schema(CAPTURE))
     captures = store(captures, "captures")
@@ -116,18 +117,18 @@ def fetch_pages(urls: DataFrame, archive: str) -> DataFrame:
     return by_file.sortWithinPartitions("record").mapInArrow(read_records, from_arrow_schema(PAGE))
 
 
-def _write_files(pages: Iterator[dict], folder: str, stamp: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
-    for number, first in zip(count(), pages):
-        name, captures = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz", []
+def _write_files(pages: Iterator[dict], folder: str, stamp: str, file_bytes: int) -> Iterator[dict]:
+    """Write the pages, and yield each one's key and place. These count only once the whole task has succeeded."""
+    for number, first in enumerate(pages):
+        name = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}.warc.gz"
         with new_file(f"{folder}/{name}") as stream:
             for page in chain([first], pages):
                 member = gzip.compress(_record(page, stamp), 6, mtime=0)
                 place = {"file": name, "offset": stream.tell(), "length": len(member)}
                 stream.write(member)
-                captures.append(page | {"payload": None, "key": url_key(page["url"]), "record": place})
+                yield page | {"payload": None, "key": url_key(page["url"]), "record": place}
                 if stream.tell() >= file_bytes:
                     break
-        yield pa.RecordBatch.from_pylist(captures, CAPTURE)
 
 
 def _record(page: dict, stamp: str) -> bytes:

@@ -211,12 +211,13 @@ def _required(left_sizes: np.ndarray, right_sizes: np.ndarray, similarity: Fract
 def _overlaps(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each of the ``left`` lists shares with each of the ``right`` ones, by matrix products."""
     chosen = lists.take(np.concatenate([left, right]))
-    values, columns = np.unique(chosen.flatten().to_numpy(), return_inverse=True)
-    rows = pc.list_parent_indices(chosen).to_numpy()
+    values = chosen.flatten().to_numpy()
+    order = np.argsort(values)
+    rows, columns = pc.list_parent_indices(chosen).to_numpy()[order], offsets_of(np.diff(values[order]) != 0)
     overlaps = np.zeros((len(left), len(right)))
-    for first in range(0, len(values), MATRIX_COLUMNS):
-        inside = (columns >= first) & (columns < first + MATRIX_COLUMNS)
-        holds = np.zeros((len(chosen), min(MATRIX_COLUMNS, len(values) - first)), np.float32)
+    for first in range(0, columns[-1] + 1, MATRIX_COLUMNS):
+        inside = slice(*np.searchsorted(columns[: len(values)], [first, first + MATRIX_COLUMNS]))
+        holds = np.zeros((len(chosen), min(MATRIX_COLUMNS, columns[-1] + 1 - first)), np.float32)
         holds[rows[inside], columns[inside] - first] = 1
         overlaps += holds[: len(left)] @ holds[len(left) :].T
     return overlaps

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strikeline.functions.dates import utc_date
 from strikeline.sources.parquet import read_partitions, read_table, replace_partitions
 
 
@@ -19,6 +20,11 @@ class Reach(NamedTuple):
     quote_ids: Column
 
 
+def partition_day(stamp: str) -> Column:
+    """The UTC date of a stamp. One outside the years 1 to 9999 goes to the nearest day inside them."""
+    return F.least(F.greatest(utc_date(stamp), F.expr(f"DATE '{date.min}'")), F.expr(f"DATE '{date.max}'"))
+
+
 def reach_of(batch: DataFrame, day: str) -> Reach:
     """Summarise a batch in one row per value of the date column ``day``."""
     spans = batch.groupBy(day).agg(F.min("quote_id"), F.max("quote_id")).collect()

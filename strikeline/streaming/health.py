@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strikeline.functions.dates import utc_date
 from strikeline.operators.quotes import is_late, is_usable, type_quotes
-from strikeline.sources.parquet import read_table, replace_partitions
-from strikeline.streaming.batch_table import BatchTable, reach_of
+from strikeline.streaming.batch_table import BatchTable, partition_day, reach_of
 from strikeline.streaming.feeds import start_job
 
 WINDOW = "15 minutes"
 
 _WINDOW = "dealer string, window_start timestamp"
 _SEEN = f"quote_id bigint, {_WINDOW}, unusable boolean, zero_mid boolean, late boolean, sent_dt date"
-_COUNTS = f"{_WINDOW}, quote_count bigint, unusable_count bigint, zero_mid_count bigint, late_count bigint"
+_COUNTS = ("quote_count", "unusable_count", "zero_mid_count", "late_count")
 
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of ``monitor_feed``."""
-    return read_table(spark, f"{folder}/windows", _COUNTS)
+    """The output of ``monitor_feed``: what all batches so far have added to each window."""
+    return _additions(folder).read(spark).groupBy("dealer", "window_start").agg(*(F.sum(n).alias(n) for n in _COUNTS))
 
 
 def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Count each dealer's distinct quotes per window of ``sent_at``, and the unusable, empty and late ones.
 
-    A window is published as soon as it has a quote and corrected whenever another one arrives for it.
+    A batch stores only the counts of its new quotes, so it costs the same early and late in the day. A window
+    shows as soon as it has a quote and grows whenever another one arrives for it.
     """
     seen = BatchTable(f"{folder}/seen", _SEEN, "sent_dt")
     flags = {"unusable": ~is_usable(), "zero_mid": F.col("mid") == 0, "late": is_late()}
@@ -33,13 +32,18 @@ def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> Stre
     def handle(batch: DataFrame, batch_id: int) -> None:
         reach = reach_of(batch, "sent_dt")
         seen.append(seen.unseen(batch, "quote_id", reach, batch_id), batch_id)
-        touched_days = seen.read_days(batch.sparkSession, reach.days, batch_id)
-        counts = touched_days.groupBy("sent_dt", "dealer", "window_start").agg(
+        added = seen.read_days(batch.sparkSession, reach.days, batch_id).where(F.col("batch_id") == batch_id)
+        counts = added.groupBy("sent_dt", "dealer", "window_start").agg(
             F.count("*").alias("quote_count"), *(F.count_if(name).alias(f"{name}_count") for name in flags)
         )
-        replace_partitions(counts, f"{folder}/windows", "sent_dt")
+        _additions(folder).append(counts, batch_id)
 
     marked = type_quotes(feed).withColumns(
-        {"window_start": F.window("sent_at", WINDOW)["start"], "sent_dt": utc_date("sent_at"), **flags}
+        {"window_start": F.window("sent_at", WINDOW)["start"], "sent_dt": partition_day("sent_at"), **flags}
     )
     return start_job(marked.select("quote_id", "dealer", "window_start", "sent_dt", *flags), handle, folder, every)
+
+
+def _additions(folder: str) -> BatchTable:
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return BatchTable(f"{folder}/windows", f"{_WINDOW}, {counts}, sent_dt date", "sent_dt")

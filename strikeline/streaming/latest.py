@@ -9,6 +9,8 @@ from strikeline.operators.quotes import type_quotes, usable_quotes
 from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions
 from strikeline.streaming.feeds import start_job
 
+BATCHES_PER_MERGE = 64
+
 _SCHEMA = (
     "symbol string, exp_dt date, opt_type string, strike double, trade_dt date, quote_id bigint,"
     " sent_at timestamp, undly_price double, mid double, first_trade_dt date"
@@ -18,30 +20,39 @@ _PRICE = ("trade_dt", "sent_at", "quote_id", "undly_price", "mid")
 
 
 def latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of ``track_latest_quotes``."""
-    return read_table(spark, f"{folder}/latest", _SCHEMA)
+    """The output of ``track_latest_quotes``, with the batches that are not merged yet."""
+    merged, recent = (read_table(spark, f"{folder}/{table}", _SCHEMA) for table in ("latest", "recent"))
+    return _newest(merged.unionByName(recent)).select(*merged.columns)
 
 
 def track_latest_quotes(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep one stored row per contract with its newest usable quote and the first day it was quoted.
 
-    The table is partitioned by expiry, so expired contracts are never rewritten. Merging takes a maximum and
-    a minimum, which neither a repeated quote nor a repeated batch can change. The table is the job's only
-    memory, so each update goes to a spare copy first: a crash while one is swapped leaves the other whole.
+    A batch writes only its own newest quotes, into one of ``BATCHES_PER_MERGE`` slots that are used in turn. Once
+    per turn the slots are merged into the table, which is partitioned by expiry, so that expired contracts are
+    never rewritten. Merging takes a maximum and a minimum, which neither a repeated quote nor a repeated batch can
+    change. Each merge goes to a spare copy first: a crash while one is swapped leaves the other whole.
     """
-    path, spare_path = f"{folder}/latest", f"{folder}/spare"
+    path, spare_path, recent_path = (f"{folder}/{table}" for table in ("latest", "spare", "recent"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        expiries = distinct_days(batch, "exp_dt")
+        if slot := batch_id % BATCHES_PER_MERGE:
+            replace_partitions(_newest(batch).withColumn("slot", F.lit(slot)), recent_path, "slot")
+            return
+        updates = batch.unionByName(read_table(batch.sparkSession, recent_path, _SCHEMA))
+        expiries = distinct_days(updates, "exp_dt")
 
         def stored(table: str) -> DataFrame:
             return read_partitions(batch.sparkSession, table, _SCHEMA, "exp_dt", expiries)
 
-        merged = batch.unionByName(stored(path)).unionByName(stored(spare_path)).groupBy(*CONTRACT).agg(
-            F.max(F.struct(*_PRICE)).alias("price"), F.min("first_trade_dt").alias("first_trade_dt")
-        )
-        replace_partitions(merged.select(*CONTRACT, "price.*", "first_trade_dt"), spare_path, "exp_dt")
+        merged = _newest(updates.unionByName(stored(path)).unionByName(stored(spare_path)))
+        replace_partitions(merged, spare_path, "exp_dt")
         replace_partitions(stored(spare_path), path, "exp_dt")
 
     usable = usable_quotes(type_quotes(feed)).selectExpr(*CONTRACT, *_PRICE, "trade_dt AS first_trade_dt")
     return start_job(usable, handle, folder, every)
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    summary = F.max(F.struct(*_PRICE)).alias("price"), F.min("first_trade_dt").alias("first_trade_dt")
+    return quotes.groupBy(*CONTRACT).agg(*summary).select(*CONTRACT, "price.*", "first_trade_dt")

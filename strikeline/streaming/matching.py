@@ -1,14 +1,14 @@
 """Matching corrections to the quotes that they change, whichever arrives first."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strikeline.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
+from strikeline.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND
 from strikeline.functions.parsing import number
-from strikeline.streaming.batch_table import BatchTable, reach_of
+from strikeline.streaming.batch_table import BatchTable, partition_day, reach_of
 from strikeline.streaming.feeds import start_job
 
 MAX_DELAY_DAYS = 2
@@ -59,9 +59,10 @@ def match_corrections(
         "correction_id", "quote_id", "change_kind", "sent_at", new_mid.alias("new_mid")
     )
     prices = quote_feed.select("quote_id", "symbol", "sent_at", number("mid").alias("old_mid"))
-    both = prices.unionByName(changes, allowMissingColumns=True).withColumn("sent_dt", utc_date("sent_at"))
+    both = prices.unionByName(changes, allowMissingColumns=True).withColumn("sent_dt", partition_day("sent_at"))
     return start_job(both, handle, folder, every)
 
 
 def _partner_days(days: list[date]) -> list[date]:
-    return sorted({day + timedelta(shift) for day in days for shift in range(-MAX_DELAY_DAYS, MAX_DELAY_DAYS + 1)})
+    numbers = {day.toordinal() + shift for day in days for shift in range(-MAX_DELAY_DAYS, MAX_DELAY_DAYS + 1)}
+    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]

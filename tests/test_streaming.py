@@ -67,6 +67,7 @@ def test_three_deliveries_and_a_crash_give_the_batch_result(spark, sample_dir, t
 @pytest.mark.parametrize("damaged", ["spare", "latest"])
 def test_latest_quotes_survive_a_crash_in_the_middle_of_a_swap(spark, sample_dir, tmp_path, monkeypatch, damaged):
     tables, folder = Tables(spark, str(tmp_path)), str(tmp_path / "job")
+    monkeypatch.setattr(latest, "BATCHES_PER_MERGE", 2)
 
     def lose_the_puts(rows, path, by):
         if not path.endswith(damaged):
@@ -76,7 +77,10 @@ def test_latest_quotes_survive_a_crash_in_the_middle_of_a_swap(spark, sample_dir
 
     deliver(sample_dir, tmp_path, 0)
     jobs.latest_quotes(tables, folder).awaitTermination()
+    merged = set((tmp_path / "job").glob("*/exp_dt=*/*.parquet"))
     deliver(sample_dir, tmp_path, 1)
+    jobs.latest_quotes(tables, folder).awaitTermination()
+    assert set((tmp_path / "job").glob("*/exp_dt=*/*.parquet")) == merged
     deliver(sample_dir, tmp_path, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
         patch.setattr(latest, "replace_partitions", lose_the_puts)
@@ -85,6 +89,20 @@ def test_latest_quotes_survive_a_crash_in_the_middle_of_a_swap(spark, sample_dir
     assert_same_rows(latest.latest_quotes(spark, folder), run_sql(definition("stream_latest_quotes"), sample_dir))
 
 
+def test_a_small_batch_stores_only_the_counts_of_its_new_quotes(spark, sample_dir, tmp_path):
+    tables, folder = Tables(spark, str(tmp_path)), str(tmp_path / "job")
+    deliver(sample_dir, tmp_path, 0)
+    jobs.feed_health(tables, folder).awaitTermination()
+    counted = set((tmp_path / "job" / "windows").rglob("*.parquet"))
+
+    repeated = pq.read_table(tmp_path / "option_quotes.parquet")[:2]
+    one_new = repeated.set_column(0, "quote_id", [[repeated["quote_id"][0].as_py(), -1]])
+    pq.write_table(one_new, tmp_path / "option_quotes.parquet" / "small.parquet")
+    jobs.feed_health(tables, folder).awaitTermination()
+    (added,) = counted.symmetric_difference((tmp_path / "job" / "windows").rglob("*.parquet"))
+    assert pq.read_table(added)["quote_count"].to_pylist() == [1]
+
+
 def test_a_running_job_picks_up_new_files(spark, sample_dir, tmp_path):
     folder = str(tmp_path / "job")
     deliver(sample_dir, tmp_path, 0)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strikeline.functions.conventions import AS_WRITTEN, MEASURES, TEXTBOOK, Convention
 from strikeline.keys import CONTRACT_DAY
 from strikeline.operators import chains, closing, point_in_time
+from strikeline.operators.frames import computed_once
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.valuation import with_implied_vol, with_measures
 from strikeline.plans import analytics
@@ -61,7 +62,7 @@ def full_curve_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def closing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One closing quote per contract and day, with the day's underlying price."""
     carry = ("bid", "ask", "volume", "open_int")
-    rows = closing.with_spot(Tables(spark, data_dir).closing(carry))
+    rows = closing.with_spot(computed_once(Tables(spark, data_dir).closing(carry), "undly_price", "quote_count"))
     return rows.select(*CONTRACT_DAY, "quote_id", "undly_price", "mid", *carry, "quote_count", "spot")
 
 

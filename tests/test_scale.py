@@ -58,7 +58,9 @@ def test_analytics_shuffle_the_quotes_once_and_leave_the_jvm_once(spark, sample_
 
 
 @pytest.mark.parametrize(
-    "name", ["closing_analytics", "vol_surface_grid", "calendar_arbitrage", "smile_fit", "max_pain", "svi_calibration"]
+    "name",
+    ["closing_quotes", "closing_analytics", "max_pain"]
+    + ["vol_surface_grid", "calendar_arbitrage", "smile_fit", "svi_calibration"],
 )
 def test_jobs_on_closing_quotes_read_the_feed_once(spark, sample_dir, plan_of, name):
     result = all_queries()[name](spark, sample_dir)

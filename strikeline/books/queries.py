@@ -37,7 +37,7 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's value at risk against the loss of the following day."""
+    """Each book's value at risk against the loss in each symbol's next price move."""
     return scenarios.var_backtest(_valued(spark, data_dir), daily_spots(Tables(spark, data_dir).closing()))
 
 

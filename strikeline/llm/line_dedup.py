@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline.llm.ids import one_row_per_id
-from strikeline.operators.skew import join_skewed
+from strikeline.operators.skew import broadcast_if_small, join_skewed
 from strikeline.workspace import store
 
 PLACE = ("doc_id", "line")
@@ -37,7 +37,7 @@ def dedup_lines(docs: DataFrame, *, min_lines: int = 2, long_line: int = 100, do
     per_document = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
     per_document = store(per_document.withColumn("n_removed", _lines_covered(F.col("runs"))), "line-runs")
     text = F.col("text")
-    return docs.join(per_document, "doc_id", "left").withColumns(
+    return docs.join(broadcast_if_small(per_document, 64 + 48 * F.size("runs")), "doc_id", "left").withColumns(
         {
             "text": F.when(F.col("runs").isNull(), text).otherwise(_without_runs(text, F.col("runs"))),
             "runs": F.coalesce("runs", F.array()),

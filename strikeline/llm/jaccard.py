@@ -4,6 +4,8 @@ With shingles ordered from rare to frequent, two similar sets share one of their
 the same prefix and size collapse into a group. Filters run on pairs of groups, and only the pairs that pass are
 expanded into their members and verified. A shingle that only one set holds is private: it leads the order and
 can match nothing, so prefixes are compared by the number of such shingles and by the shared ones after them.
+Sets of one size that differ only in private shingles, such as one form filled in many times, are twins. They link
+with the same other sets, so one of them goes through the join for all.
 """
 
 import hashlib
@@ -54,8 +56,11 @@ def jaccard_join(
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile.combine_chunks().to_batches()[0], similarity)
 
-    tallies = _tiles(sets, similarity, block_sets).groupBy("lead", "low", "high").applyInArrow(join_tile, TALLY_SCHEMA)
-    return with_links(profiles, classes, tallies).select(
+    family = F.min("id").alias("id"), F.sum("copies").alias("copies"), F.count("*").alias("count")
+    families = store(sets.groupBy("family", "group", "size", "shared", "prefix").agg(*family), "twin-families")
+    tiles = _tiles(families.drop("family", "count"), similarity, block_sets).groupBy("lead", "low", "high")
+    tallies = store(tiles.applyInArrow(join_tile, TALLY_SCHEMA), "tile-tallies")
+    return with_links(profiles, classes, tallies.union(_twin_tallies(sets, families, tallies, similarity))).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -118,7 +123,7 @@ def _with_open_prefix(classes: DataFrame, texts: DataFrame, width: int, similari
 
 
 def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Give each set its ``shared`` shingles, rarest first, those of them in its ``prefix``, and its ``group``."""
+    """Give each set its ``shared`` shingles, rarest first, those in its ``prefix``, its ``group`` and ``family``."""
     shingles = store(_shingle_rows(texts.join(broadcast_if_small(sets), "id", "semi"), width), "shingles")
     frequencies = store(shingles.groupBy("shingle").count().where("count > 1"), "shingle-frequencies")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
@@ -126,7 +131,20 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, similarity: Fra
     prefix_length = (F.size("shared") - _least_overlap(similarity) + 1).cast("int")
     prefix = F.slice("shared", 1, prefix_length)
     ordered = ordered.join(sets, "id").where(prefix_length > 0).withColumn("prefix", prefix)
-    return store(ordered.withColumn("group", F.xxhash64("size", "prefix")), "ordered-sets")
+    family = F.array(F.xxhash64("size", "shared"), F.xxhash64("shared", "size"))
+    return store(ordered.withColumns({"group": F.xxhash64("size", "prefix"), "family": family}), "ordered-sets")
+
+
+def _twin_tallies(sets: DataFrame, families: DataFrame, tallies: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pass the links of each family's first set on to its twins, and link twins that share enough with each other."""
+    share = 2 * similarity / (1 + similarity)
+    mutual = F.expr(f"bigint(size(shared)) * {share.denominator} >= size * {share.numerator}").alias("mutual")
+    outside = tallies.groupBy("id").agg(F.sum("links").alias("outside"))
+    linked = families.where("count > 1").select("family", "count", "id", F.col("copies").alias("total"), mutual)
+    linked = linked.join(outside, "id", "left").fillna({"outside": 0}).where("mutual OR outside > 0")
+    linked = store(linked.withColumnRenamed("id", "root"), "linked-families")
+    twins = join_skewed(sets.select("id", "copies", "family"), linked, ["family"], ["id"])
+    return twins.selectExpr("id", "root", "IF(id = root, 0, outside) + IF(mutual, total - copies, 0) AS links")
 
 
 def _tiles(sets: DataFrame, similarity: Fraction, block_sets: int) -> DataFrame:

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from strikeline.llm import jaccard
 from strikeline.llm.jaccard import jaccard_join
 from tests.llm.corpora import ODD_TEXTS, blank_separated, by_id, documents, edited, link_summary, lower_ascii, prose
 
@@ -41,6 +42,18 @@ def test_a_tiny_vocabulary_and_a_low_threshold_lose_no_link(spark):
     assert by_id(found) == brute_force(texts, 2, "0.55")
 
 
+def test_forms_that_differ_only_in_private_words_are_joined_once(spark, monkeypatch):
+    """Short endings link with each other, long ones only through the bare form, and the other form's never."""
+    rng = random.Random(3)
+    form, other_form = prose(rng, 64), prose(rng, 64)
+    kinds = [(form, 2), (form, 19), (form, 0), (other_form, 19)]
+    texts = [" ".join(words + [f"{n}/{k}" for k in range(own)]) for n, (words, own) in enumerate(kinds * 40)]
+    texts, tiles, joined = dict(enumerate(texts + texts[:6])), jaccard._tiles, []
+    monkeypatch.setattr(jaccard, "_tiles", lambda sets, *rest: joined.append(sets.count()) or tiles(sets, *rest))
+    assert by_id(jaccard_join(documents(spark, texts))) == brute_force(texts)
+    assert joined == [len(kinds)]
+
+
 def test_empty_table(spark):
     found = jaccard_join(documents(spark, {}))
     assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"] and found.isEmpty()

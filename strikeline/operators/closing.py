@@ -64,16 +64,18 @@ def solve_closing_quotes(
     # With nothing to prune, the spots and the quotes are read from the same shuffle of the feed.
     contracts = computed_once(contracts, "closing", "_quote_rows")
     closing = with_days_to_expiry(contracts.select(*CONTRACT_DAY, "closing.*", "_quote_rows"))
-    paired = _join_spots(with_market_rates(pair_with_market(closing, rates, dividends, "left")), closing)
+    # Spark forgets a partitioning at the solver, so it runs first: solving thin chains costs less than a shuffle.
+    solved = with_implied_vol(with_market_rates(pair_with_market(closing, rates, dividends, "left")))
 
-    # Thin chains reach the solver without a mid, which costs it nothing.
-    is_deep = F.sum("_quote_rows").over(Window.partitionBy(*CHAIN)) >= min_depth
-    sized = paired.withColumns({"_mid": F.col("mid"), "mid": F.when(is_deep, F.col("mid"))}).dropna(subset="_mid")
-    solved = with_implied_vol(sized).withColumn("mid", F.col("_mid"))
-    pairings = Window.partitionBy(*CONTRACT_DAY).orderBy(F.col("iv").isNull(), F.desc("rf_rate"), F.desc("div_rate"))
-    chosen = solved.withColumn("_choice", F.row_number().over(pairings)).where("_choice = 1")
-    marked = chosen.drop("_quote_rows", "_mid", "_choice", "iv_status").withColumn("otm", is_out_of_the_money())
-    return with_contract_terms(marked)
+    chain = Window.partitionBy(*CHAIN).orderBy("strike", "_unsolved", F.desc("rf_rate"), F.desc("div_rate"))
+    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = _join_spots(solved.withColumn("_unsolved", F.col("iv").isNull()), closing).withColumns(
+        {"_chain_size": F.sum("_quote_rows").over(whole_chain), "_strike_before": F.lag("strike").over(chain)}
+    )
+    chosen = ranked.where("mid IS NOT NULL AND strike IS DISTINCT FROM _strike_before").withColumns(
+        {"iv": F.when(F.col("_chain_size") >= min_depth, F.col("iv")), "otm": is_out_of_the_money()}
+    )
+    return with_contract_terms(chosen.drop("_quote_rows", "_unsolved", "_chain_size", "_strike_before", "iv_status"))
 
 
 def closing_analytics(solved_closing: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def _join_spots(rows: DataFrame, closing: DataFrame) -> DataFrame:
     counts = closing.selectExpr(*SYMBOL_DAY, prices_and_expiries).groupBy(*EXPIRY, "undly_price")
     halves = _with_upper_half(counts.agg(F.count("undly_price").alias("count")))
     spots = halves.select(*EXPIRY, F.min("upper_half").over(Window.partitionBy(*SYMBOL_DAY)).alias("spot"))
-    return rows.join(spots.hint("merge"), list(EXPIRY))
+    return rows.join(spots.hint("shuffle_hash"), list(EXPIRY))
 
 
 def _with_upper_half(counts: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def test_jobs_on_closing_quotes_read_the_feed_once(spark, sample_dir, plan_of, n
     assert scans + reads_a_checkpoint == 1 and "SinglePartition" not in plan
 
 
+def test_solved_closing_quotes_are_shuffled_only_once(spark, sample_dir, plan_of):
+    plan = plan_of(all_queries()["smile_fit"](spark, sample_dir), "formatted")
+    assert sum("iv#" in columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)) == 1
+
+
 @pytest.mark.parametrize("job", [option_analytics, solve_closing_quotes])
 def test_filters_pass_the_solver_and_never_repeat_it(spark, sample, tmp_path, plan_of, job):
     write_partitioned(sample.quotes(), str(tmp_path / "typed"), "trade_dt")

@@ -22,7 +22,7 @@ _PRICE = ("trade_dt", "sent_at", "quote_id", "undly_price", "mid")
 def latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The output of ``track_latest_quotes``, with the batches that are not merged yet."""
     merged, recent = (read_table(spark, f"{folder}/{table}", _SCHEMA) for table in ("latest", "recent"))
-    return _newest(merged.unionByName(recent)).select(*merged.columns)
+    return _newest(merged.unionByName(recent)).select(*merged.columns) if recent.inputFiles() else merged
 
 
 def track_latest_quotes(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -3,6 +3,9 @@
 On the unit sphere a cosine threshold is a Euclidean radius. Every vector lives in the cell of its nearest pivot.
 By the triangle inequality it can link with a vector of another cell only if it lies within that radius of the
 border between the two, so only such vectors are replicated. Each pair of cells is then joined on its own.
+
+A cell has two zones. Its core holds the vectors within half the radius of the pivot, which by the same inequality
+all link with each other, so they are counted and never compared. The rest of the cell is its rim.
 """
 
 from collections.abc import Iterator
@@ -10,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline.llm.ids import one_row_per_id
@@ -21,7 +24,10 @@ from strikeline.workspace import store
 
 MAX_PIVOTS = 2048
 CANDIDATES_PER_PIVOT = 4
+CROWD_SEEDS = 128
 MATRIX_ROWS = 128
+# Cell c has the zones 2c + RIM and 2c + CORE.
+RIM, CORE = 0, 1
 # Room for rounding error wherever a bound decides what to compare. It never decides a link.
 SLACK = 1e-6
 
@@ -35,8 +41,9 @@ def dedup_embeddings(vectors: DataFrame, *, threshold: float = 0.9, block_rows:
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Equal vectors
     link; vectors of different length do not. Null and repeated ids follow the package's rules; other columns are
     ignored. A task compares two blocks of about ``block_rows``, however crowded a cell is. Pivots come from a
-    sample of at most ``CANDIDATES_PER_PIVOT * MAX_PIVOTS`` vectors and affect only speed. The bound prunes well
-    on clustered vectors and little on evenly spread ones of high dimension, where the work is close to quadratic.
+    sample of at most ``CANDIDATES_PER_PIVOT * MAX_PIVOTS + CROWD_SEEDS`` vectors and affect only speed. A large
+    group of close copies gets a pivot in its middle and costs work linear in its size. The bounds prune well on
+    clustered vectors and little on evenly spread ones of high dimension, where the work is close to quadratic.
     """
     if not -1 <= threshold <= 1 or block_rows < 1:
         raise ValueError("The threshold must lie in [-1, 1] and a block needs at least one row.")
@@ -51,10 +58,13 @@ def dedup_embeddings(vectors: DataFrame, *, threshold: float = 0.9, block_rows:
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile.combine_chunks().to_batches()[0], threshold)
 
-    tiles = _tiles(distinct, _pivots(distinct, block_rows), np.sqrt(2 - 2 * threshold), block_rows)
+    radius = np.sqrt(2 - 2 * threshold)
+    located = _locate(distinct, _pivots(distinct, radius, block_rows), radius)
+    tiles = _tiles(located, block_rows)
     # A tile is little input and much arithmetic, so its partitions must not be merged by their size.
     tiles = tiles.repartition(shuffle_partitions(tiles), "low", "high").groupBy("low", "high")
-    return with_links(items, classes, tiles.applyInArrow(join_tile, TALLY_SCHEMA)).select(
+    tallies = tiles.applyInArrow(join_tile, TALLY_SCHEMA).union(_core_tallies(located))
+    return with_links(items, classes, tallies).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", F.expr("id = component_id").alias("kept")
     )
 
@@ -77,17 +87,24 @@ def _directions(embeddings: pa.ListArray, width: int) -> np.ndarray:
     return matrix / norms[:, None]
 
 
-def _pivots(vectors: DataFrame, block_rows: int) -> np.ndarray:
-    """Pivots far from each other, enough for cells that fill three quarters of a block on average."""
+def _pivots(vectors: DataFrame, radius: float, block_rows: int) -> np.ndarray:
+    """Enough pivots for cells that fill three quarters of a block on average.
+
+    First comes the middle of each crowd that would fill a cell by itself, then vectors far from all pivots so far.
+    """
     wanted = min(4 * vectors.count() // (3 * block_rows) + 2, MAX_PIVOTS)
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES_PER_PIVOT * wanted).toArrow()["embedding"]
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES_PER_PIVOT * wanted + CROWD_SEEDS)
+    sample = sample.toArrow()["embedding"]
     if not len(sample):
         return np.ones((1, 1))
     candidates = _directions(sample.combine_chunks(), int(np.median(pc.list_value_length(sample))))
+    crowds = candidates[:CROWD_SEEDS] @ candidates.T >= 1 - radius**2 / 2
+    seeds = np.flatnonzero(crowds.sum(axis=1) * wanted >= len(candidates))
     chosen, distances = [], np.full(len(candidates), np.inf)
     while len(chosen) < wanted and distances.max() > SLACK:
-        chosen.append(candidates[distances.argmax()])
+        chosen.append(candidates[crowds[seeds[0]]].mean(axis=0) if len(seeds) else candidates[distances.argmax()])
         distances = np.minimum(distances, np.linalg.norm(candidates - chosen[-1], axis=1))
+        seeds = seeds[distances[seeds] > radius + SLACK]
     return np.array(chosen)
 
 
@@ -100,32 +117,67 @@ def _nearness(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator
             yield rows, _directions(rows["embedding"], pivots.shape[1]) @ pivots.T - halves
 
 
-def _tiles(vectors: DataFrame, pivots: np.ndarray, radius: float, block_rows: int) -> DataFrame:
-    """Send each vector to the tiles, pairs of blocks, that join its own block with those of the cells it borders."""
+def _locate(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+    """Give each vector its ``zone``, and as ``bordered`` the zones whose vectors it has to be compared with."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = shared.value @ shared.value.T
         apart = np.sqrt(np.maximum(np.add.outer(products.diagonal(), products.diagonal()) - 2 * products, 0))
         for rows, nearness in _nearness(batches, shared.value):
-            home = nearness.argmax(axis=1)
-            row, cell = np.nonzero(nearness.max(axis=1)[:, None] - nearness <= radius * apart[home] + SLACK)
-            bordered = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(rows) + 1)), cell)
-            yield rows.append_column("cell", pa.array(home)).append_column("bordered", bordered)
+            each, home = np.arange(len(rows)), nearness.argmax(axis=1)
+            # Cores hold only vectors as long as the pivots, for which the distances are exact.
+            fits = pc.list_value_length(rows["embedding"]).to_numpy() == shared.value.shape[1]
+            squares = np.where(fits[:, None], 1 - 2 * nearness, np.inf)
+            in_core = squares[each, home] <= (radius / 2) ** 2 - SLACK
+            rims = nearness[each, home][:, None] - nearness <= radius * apart[home] + SLACK
+            cores = rims & (squares <= (radius + radius / 2) ** 2 + SLACK)
+            cores[each, home] &= ~in_core
+            row, zone = np.nonzero(np.stack([rims, cores], axis=2).reshape(len(rows), -1))
+            bordered = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(rows) + 1)), zone)
+            own = pa.array(2 * home + np.where(in_core, CORE, RIM))
+            yield rows.append_column("zone", own).append_column("bordered", bordered)
 
     fields = vectors.schema.toDDL().replace(" NOT NULL", "")
-    located = store(vectors.mapInArrow(locate, f"{fields}, cell long, bordered array<long>"), "vector-cells")
-    sizes = dict(located.groupBy("cell").count().collect())
-    first_blocks = F.lit(offsets_of([-(-sizes.get(cell, 0) // block_rows) for cell in range(len(pivots))]))
-    first, end = F.get(first_blocks, F.col("cell").cast("int")), F.get(first_blocks, F.col("cell").cast("int") + 1)
-
-    located = located.withColumn("own", first + F.pmod(F.xxhash64("cell", "id"), end - first))
-    visits = located.withColumn("cell", F.explode("bordered")).where(first < end)
-    visits = visits.withColumn("other", F.explode(F.sequence(first, end - 1)))
+    return store(vectors.mapInArrow(locate, f"{fields}, zone long, bordered array<long>"), "vector-zones")
+
+
+def _core_tallies(located: DataFrame) -> DataFrame:
+    """Link each vector of a core with all the others there. The broadcast has at most one row per pivot."""
+    members = located.where(F.col("zone") % 2 == CORE)
+    cores = members.groupBy("zone").agg(F.min("id").alias("root"), F.sum("copies").alias("total"))
+    linked = members.join(F.broadcast(cores), "zone").where("total > copies")
+    return linked.selectExpr("id", "root", "total - copies AS links")
+
+
+def _tiles(located: DataFrame, block_rows: int) -> DataFrame:
+    """Send each vector to the tiles, pairs of blocks, that join its own block with those of the zones it borders."""
+    sizes = dict(located.groupBy("zone").count().collect())
+    blocks = [-(-sizes.get(zone, 0) // block_rows) for zone in range(max(sizes, default=0) + 1)]
+
+    def first_block(zone: Column) -> Column:
+        return F.get(F.lit(offsets_of(blocks)), zone.cast("int"))
+
+    zone, visited = F.col("zone"), F.col("visited")
+    own = first_block(zone) + F.pmod(F.xxhash64("zone", "id"), first_block(zone + 1) - first_block(zone))
+    visits = _mutual_visits(located.withColumn("own", own))
+    visits = visits.withColumn("other", F.explode(F.sequence(first_block(visited), first_block(visited + 1) - 1)))
     tile = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     return visits.select("id", "copies", "embedding", "own", *tile)
 
 
+def _mutual_visits(located: DataFrame) -> DataFrame:
+    """One row per vector and ``visited`` zone that it borders, if some vector there borders its own zone in turn.
+
+    Which zones border which is broadcast as one bit per pair of zones, so ``MAX_PIVOTS`` bounds its size.
+    """
+    borders = located.select(F.col("zone").alias("guest"), F.explode("bordered").alias("zone"))
+    bits = F.expr("bit_or(shiftleft(1L, int(guest % 64))) AS guests")
+    guests = borders.groupBy("zone", F.expr("guest DIV 64 AS word")).agg(bits)
+    visits = located.withColumn("visited", F.explode("bordered")).withColumn("word", F.expr("visited DIV 64"))
+    return visits.join(F.broadcast(guests), ["zone", "word"]).where("bit_get(guests, int(visited % 64)) = 1")
+
+
 def _join_tile(tile: pa.RecordBatch, threshold: float) -> pa.Table:
     tally = Tally(tile["id"].to_numpy(), tile["copies"].to_numpy())
     own, low, high = tile["own"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()

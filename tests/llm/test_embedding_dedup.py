@@ -40,10 +40,41 @@ def test_a_cosine_equal_to_the_threshold_links_and_one_just_below_does_not(spark
     assert {vec_id: row["component_id"] for vec_id, row in found.items()} == {1: 1, 2: 1, 3: 3}
 
 
-def test_vectors_far_from_any_border_are_not_replicated(spark):
-    points = np.repeat(np.eye(4), 50, axis=0) + np.random.default_rng(2).normal(size=(200, 4)) * 0.02
+def tiled_ids(spark, points, pivots=None):
+    """The id of every row that is sent to a tile, at a cosine of 0.9."""
     vectors = table(spark, enumerate(points.tolist()), VECTORS).selectExpr("vec_id AS id", "embedding", "1L AS copies")
-    assert embedding_dedup._tiles(vectors, np.eye(4), math.sqrt(0.2), 100).count() == 200
+    radius = math.sqrt(0.2)
+    pivots = embedding_dedup._pivots(vectors, radius, 100) if pivots is None else pivots
+    tiles = embedding_dedup._tiles(embedding_dedup._locate(vectors, pivots, radius), 100)
+    return sorted(tiles.toArrow()["id"].to_pylist())
+
+
+def test_vectors_far_from_any_border_are_not_replicated(spark):
+    pivots, noise = np.eye(4, 8), np.random.default_rng(2).normal(size=(200, 4))
+    sideways = np.pad(noise / np.linalg.norm(noise, axis=1)[:, None], ((0, 0), (4, 0)))
+    assert tiled_ids(spark, np.repeat(pivots, 50, axis=0) + 0.3 * sideways, pivots) == list(range(200))
+    assert tiled_ids(spark, np.repeat(pivots, 50, axis=0) + 0.2 * sideways, pivots) == []
+
+
+def test_close_copies_that_hold_a_third_of_all_rows_reach_no_tile(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1500, 64))
+    points[:500] = points[0] + 0.1 * rng.normal(size=(500, 64))
+    tiled = set(tiled_ids(spark, points))
+    # Of the other vectors, 21 are pivots and lie alone in their cores.
+    assert min(tiled) >= 500 and len(tiled) == 1000 - 21
+
+
+@pytest.mark.parametrize("block_rows", [8, 120])
+def test_crowds_that_fade_into_each_other_match_brute_force(spark, block_rows):
+    rng = np.random.default_rng(4)
+    middles = np.repeat([[1, 0, 0], [0.9, 0.45, 0], [0, 0, 1]], 90, axis=0)
+    crowds = middles + rng.normal(size=middles.shape) * rng.uniform(0, 0.2, (len(middles), 1))
+    other_lengths = [[1.0, 0.0], [1.0, 0.01], [1.0, 0.0, 0.0, 0.0], [1.0, 0.0, 0.0, 0.01]]
+    points = [*crowds.tolist(), *crowds[::7].tolist(), *rng.normal(size=(30, 3)).tolist(), *other_lengths]
+    vectors = dict(zip(rng.permutation(len(points)).tolist(), points, strict=True))
+    found = dedup_embeddings(table(spark, vectors.items(), VECTORS), block_rows=block_rows)
+    assert by_id(found) == brute_force(vectors, 0.9)
 
 
 def test_empty_table(spark):

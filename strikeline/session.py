@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, so Spark should fall back to smaller ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative jobs and micro-batches repeat more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds artifacts. Isolating them gives each stream a new class loader and new Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

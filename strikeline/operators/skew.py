@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 IDS_PER_SLICE = 4096
 MAX_SLICES = 4096
-SALTS = 16
 HOT_KEYS = 10_000
 SLICE_ROWS = 256
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -49,13 +48,17 @@ def salted_join(
     row_id: str,
     how: str = "inner",
     nullable: Sequence[str] = (),
-    condition: str = "true",
 ) -> DataFrame:
-    """Join many rows to a much smaller table, which is copied so that each key is joined in ``SALTS`` shares."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # Spark's size estimate does not count the copies, so it is no ground for a broadcast.
-    return join_on(salted, copies.hint("merge"), [*keys, "_salt"], how, nullable, condition).drop("_salt")
+    """Join many rows to a smaller table, with the slice of each row's id as its salt.
+
+    A fact is copied once for every slice in which its key has rows. So a hot key spreads over more tasks as it
+    grows, and the facts of a key without rows are not copied at all. ``how`` is inner, left, semi or anti.
+    """
+
+    def look_up(slices: DataFrame) -> DataFrame:
+        return join_on(slices, facts, keys, nullable=nullable)
+
+    return join_by_slice(rows, keys, row_id, look_up, how, nullable)
 
 
 def join_skewed(

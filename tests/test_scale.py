@@ -1,6 +1,7 @@
 """The properties that the jobs need on a large cluster: plan shape, hot keys and shared storage."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,7 +16,7 @@ from strikeline.operators.chains import prepare_quotes
 from strikeline.operators.closing import closing_quotes, solve_closing_quotes, with_spot
 from strikeline.operators.quantiles import exact_quantiles
 from strikeline.operators.quotes import on_trade_dates, type_quotes
-from strikeline.operators.skew import BROADCAST_BYTES, broadcast_if_small, salted_join
+from strikeline.operators.skew import BROADCAST_BYTES, broadcast_if_small, join_on, salted_join
 from strikeline.plans.analytics import option_analytics
 from strikeline.sources.database import session_database
 from strikeline.sources.parquet import write_partitioned
@@ -136,7 +137,18 @@ def test_a_flood_of_copies_is_split_by_adaptive_execution(spark, settings):
 def test_salting_spreads_a_hot_key(spark, settings):
     rows, facts = spark.range(ROWS).selectExpr("id", "id * 0 AS key"), spark.range(3).selectExpr("id AS key")
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}):
-        assert largest_task(salted_join(rows, facts, ["key"], "id")) < 0.25
+        joined = salted_join(rows, facts, ["key"], "id")
+        assert largest_task(joined) < 0.1
+        assert joined.select(F.spark_partition_id()).distinct().count() > 32
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_does_not_change_a_join(spark, how):
+    ids = "explode(array(NULL, -5000, 0, 0, 5000, 1000000000000)) AS id"
+    rows = spark.range(4).selectExpr("nullif(id, 3) AS key", ids)
+    facts = spark.range(1).selectExpr("posexplode(array(NULL, 1L, 2L, 2L, 9L)) AS (fact, key)")
+    salted, plain = salted_join(rows, facts, ["key"], "id", how, ["key"]), join_on(rows, facts, ["key"], how, ["key"])
+    assert salted.columns == plain.columns and Counter(salted.collect()) == Counter(plain.collect())
 
 
 @pytest.mark.parametrize(("row_bytes", "join"), [(8, "BroadcastHashJoin"), (BROADCAST_BYTES, "SortMergeJoin")])

@@ -96,15 +96,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    nullable: Sequence[str] = (),
-    condition: str = "true",
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] = ()
 ) -> DataFrame:
-    """Join on equally named keys and a further SQL ``condition``. In ``nullable`` keys, null equals null."""
+    """Join on equally named keys. In ``nullable`` keys, null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [f"{key} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join([*matches, f"({condition})"])), how)
-    return joined.drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())

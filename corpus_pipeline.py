@@ -24,7 +24,11 @@ CLEAR_LANGUAGE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn from the documents' own labels, relabel them all, and drop those without a letter or a clear language."""
+    """Learn from the documents' own labels, relabel them all, and drop those without a letter or a clear language.
+
+    A document with a null label is judged like any other. If no document has a label, no language is known and
+    none stays.
+    """
     judged = identify_language(_packed(docs), fit_languages(docs)).where(F.col("score") > CLEAR_LANGUAGE)
     return _unpacked(judged.withColumn("rest", F.col("rest").withField("lang", F.col("lang_pred"))), docs)
 

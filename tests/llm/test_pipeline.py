@@ -61,6 +61,12 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
     assert all(sorted(copies) == list(range(1, len(copies) + 1)) for _, copies in mixed.groupby("doc_id")["copy"])
 
 
+def test_a_corpus_without_any_label_has_no_known_language(spark, tmp_path):
+    docs = table(spark, [(1, "abc def", None, None, None), (2, None, None, None, None)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes and kept.isEmpty()
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     table(spark, [], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -19,11 +19,11 @@ PLACE = ("doc_id", "line")
 PAST_THE_END = -1
 
 
-def dedup_lines(docs: DataFrame, *, min_lines: int = 2, long_line: int = 100, doublings: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_lines: int = 1, long_line: int = 100, doublings: int = 2) -> DataFrame:
     """Delete every run of lines that already stands earlier in the corpus, by ``doc_id`` and then by line.
 
-    A run has at least ``min_lines`` lines, or is one line of at least ``long_line`` characters. A short line
-    that recurs by itself, such as a heading, therefore stays; ``min_lines=1`` deletes it too. Lines are compared
+    By default a single line of any length is a run, so each line stays only where it first stands. A greater
+    ``min_lines`` spares shorter runs, except for lines of at least ``long_line`` characters. Lines are compared
     without the white space around them. Blank lines are passed over, and go when the line before them goes.
 
     Returns the input columns with the shortened ``text``, then ``runs`` (see ``repeated_line_runs``) and
@@ -46,7 +46,7 @@ def dedup_lines(docs: DataFrame, *, min_lines: int = 2, long_line: int = 100, do
     )
 
 
-def repeated_line_runs(docs: DataFrame, *, min_lines: int = 2, long_line: int = 100, doublings: int = 2) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, *, min_lines: int = 1, long_line: int = 100, doublings: int = 2) -> DataFrame:
     """The runs that ``dedup_lines`` deletes: ``doc_id``, ``line``, ``n_lines``, ``source_doc_id``, ``source_line``.
 
     Lines that are not blank are numbered from 0. The source is the run's first occurrence. Runs may overlap, but

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from strikeline.llm import line_dedup
+from strikeline.llm import line_dedup, queries
 from strikeline.llm.line_dedup import dedup_lines, repeated_line_runs
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, documents
 
@@ -57,8 +57,20 @@ def test_deletions_match_brute_force_and_runs_repeat_their_source(spark, min_lin
 def test_a_repeat_is_reported_once_at_its_full_length(spark):
     shared = [f"line {number}" for number in range(23)]
     texts = {4: ["start", *shared, "x"], 7: ["y", "other", *shared, "y", "x"]}
-    runs = repeated_line_runs(documents(spark, {doc_id: "\n".join(lines) for doc_id, lines in texts.items()}))
-    assert [tuple(run) for run in runs.collect()] == [(7, 2, 23, 4, 1)]
+    docs = documents(spark, {doc_id: "\n".join(lines) for doc_id, lines in texts.items()})
+    assert [tuple(run) for run in repeated_line_runs(docs, min_lines=2).collect()] == [(7, 2, 23, 4, 1)]
+    single_lines = [(7, 25, 1, 7, 0), (7, 26, 1, 4, 24)]
+    assert sorted(map(tuple, repeated_line_runs(docs).collect())) == [(7, 2, 23, 4, 1), *single_lines]
+
+
+def test_a_short_line_between_unique_lines_stays_only_where_it_first_stands(spark, tmp_path):
+    # Made-up boilerplate: one line in hundreds of documents, and one in just two.
+    planted = dict(enumerate(["Share this page"] * 300 + ["ok"] * 2))
+    texts = {i: f"before {i}\n{line}\nafter {i}" for i, line in planted.items()}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {i: {"n_removed": 1, "text": f"before {i}\nafter {i}"} for i in texts}
+    expected |= {first: {"n_removed": 0, "text": texts[first]} for first in (0, 300)}
+    assert by_id(queries.deduplicated_lines(spark, str(tmp_path))) == expected
 
 
 def test_prefix_doubling_sorts_the_suffixes(spark):

@@ -61,6 +61,16 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, data_dir):
     assert all(sorted(copies) == list(range(1, len(copies) + 1)) for _, copies in mixed.groupby("doc_id")["copy"])
 
 
+def test_the_line_stage_deletes_a_short_line_that_recurs_alone(spark, tmp_path):
+    # The boilerplate line is made up for the test.
+    texts = [*(f"before {i}\nShare this page\nafter {i}" for i in range(60)), "Share this page"]
+    docs = table(spark, [(i, text, "aa", "web", len(text)) for i, text in enumerate(texts)], DOCS)
+    kept = by_id(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    expected = [texts[0], *(f"before {i}\nafter {i}" for i in range(1, 60))]
+    assert {i: row["text"] for i, row in kept.items()} == dict(enumerate(expected))
+    assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
+
+
 def test_a_corpus_without_any_label_has_no_known_language(spark, tmp_path):
     docs = table(spark, [(1, "abc def", None, None, None), (2, None, None, None, None)], DOCS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))

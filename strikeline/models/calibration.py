@@ -19,7 +19,7 @@ from strikeline.workspace import materialize
 NODES_PER_SMILE = 64
 
 _SVI = "struct<svi_a double, svi_b double, svi_rho double, svi_m double, svi_sigma double, rmse double>"
-_SURFACE = "struct<slice array<struct<atm_var double, rho double, psi double>>, converged boolean, fit_rmse double>"
+_SURFACE = "struct<slice array<struct<atm_var double, rho double, psi double>>, converged boolean, node_rmse double>"
 
 
 def svi_calibration(smiles: DataFrame, min_points: int = 10) -> DataFrame:
@@ -37,7 +37,8 @@ def arbitrage_free_surface(smiles: DataFrame) -> DataFrame:
 
     There is one row per smile point, with its market ``iv``, the surface's ``fitted_iv`` and the parameters
     ``atm_var``, ``rho`` and ``psi`` of its expiry, from which ``surface_variance`` gives any other strike.
-    ``converged`` and ``fit_rmse`` describe the whole surface's fit.
+    ``converged`` describes the whole surface's fit, and ``fit_rmse`` is the root mean square of ``fitted_iv - iv``
+    over all its points.
 
     Each smile enters the fit as up to ``NODES_PER_SMILE`` groups of neighbouring strikes, each at its median and
     weighted by its size. Every quote counts, and yet a fit's size depends only on the number of expiries.
@@ -49,13 +50,15 @@ def arbitrage_free_surface(smiles: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("summary")).alias("nodes"), F.sort_array(F.collect_set("exp_dt")).alias("exp_dt")
     )
     surfaces = computed_once(days.withColumn("fit", over_points(fit_ssvi, F.col("nodes"), _SURFACE)), "fit")
-    slices = surfaces.select(*EXPIRY, "fit.*").selectExpr(
-        *SYMBOL_DAY, "converged", "fit_rmse", "inline(arrays_zip(exp_dt, slice))"
+    slices = surfaces.select(*EXPIRY, "fit.*").selectExpr(*SYMBOL_DAY, "converged", "inline(arrays_zip(exp_dt, slice))")
+    slices = materialize(slices.select(*EXPIRY, "slice.*", "converged"))
+    fitted_iv = F.sqrt(surface_variance("k") * 365 / F.col("dte"))
+    fit_rmse = F.sqrt(F.avg((fitted_iv - F.col("iv")) ** 2)).alias("fit_rmse")
+    errors = points.join(slices, list(EXPIRY)).groupBy(*SYMBOL_DAY).agg(fit_rmse)
+    fitted = points.join(slices.join(errors, list(SYMBOL_DAY)), list(EXPIRY)).select(
+        "quote_id", *CHAIN, "strike", "dte", "k", "atm_var", "rho", "psi", "converged", "fit_rmse", "iv"
     )
-    fitted = points.join(slices, list(EXPIRY)).select(
-        "quote_id", *CHAIN, "strike", "dte", "k", "slice.*", "converged", "fit_rmse", "iv"
-    )
-    return fitted.withColumn("fitted_iv", F.sqrt(surface_variance("k") * 365 / F.col("dte")))
+    return fitted.withColumn("fitted_iv", fitted_iv)
 
 
 def surface_variance(k: str) -> Column:

@@ -1,6 +1,8 @@
 """Fits and learned models, against plain NumPy versions and on held-out rows."""
 
 import math
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from strikeline.definitions import definition
 from strikeline.keys import CHAIN, EXPIRY, SYMBOL_DAY
 from strikeline.models import forecasts, patterns, queries
-from strikeline.models.calibration import surface_variance
+from strikeline.models.calibration import arbitrage_free_surface, surface_variance
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import DAY, frame, price
 
@@ -66,6 +68,22 @@ def test_surfaces_are_close_to_the_quotes_and_free_of_arbitrage(spark, history_d
             assert (np.diff(np.diff(calls) / np.diff(strikes)) > -1e-11).all()
 
 
+def test_a_surfaces_error_counts_every_quote_of_a_dense_smile(spark):
+    # Made-up flat smiles. Every fifth quote is bad, so the median of five neighbours hides it.
+    bad_iv = {("AAA", DAY): 0.5, ("AAA", DAY + timedelta(1)): 0.3, ("BBB", DAY): 0.4}
+    common = {"opt_type": "C", "spot": 100.0, "rf_rate": 0.0, "div_rate": 0.0}
+    points = [
+        {"quote_id": quote_id, "symbol": symbol, "trade_dt": day, "exp_dt": day + timedelta(dte), "dte": dte}
+        | {"strike": 84 + step / 10, "iv": 0.2 if step % 5 else bad_iv[symbol, day], **common}
+        for quote_id, ((symbol, day), dte, step) in enumerate(product(bad_iv, (30, 90), range(320)))
+    ]
+    surfaces = arbitrage_free_surface(frame(spark, points)).toPandas()
+    assert sorted(surfaces.quote_id) == list(range(len(points)))
+    for key, rows in surfaces.groupby(list(SYMBOL_DAY)):
+        assert rows.fit_rmse.to_numpy() == pytest.approx(np.sqrt(np.mean((rows.fitted_iv - rows.iv) ** 2)))
+        assert rows.fit_rmse.to_numpy() == pytest.approx((bad_iv[key] - 0.2) / math.sqrt(5), abs=1e-3)
+
+
 def test_repaired_prices_are_the_nearest_ordered_ones(spark, history_dir, closes):
     repaired = queries.monotone_price_repair(spark, history_dir).toPandas()
     assert dict(zip(repaired.quote_id, repaired.mid)) == dict(zip(closes.quote_id, closes.mid))

@@ -3,21 +3,27 @@
 The table is partitioned by ranges of ``quote_id``, which no correction can change, so a merge rewrites only
 the ranges that new corrections touch. Each row remembers its latest correction and a withdrawn quote stays as a
 marked row. That is what lets corrections arrive in any order, and any number of times.
+
+Quotes are shuffled once, when they are stored. A merge shuffles the corrected ones and copies the rest.
 """
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strikeline.jobs.ledger import Ledger
 from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
+from strikeline.operators.sizing import task_count
 from strikeline.operators.skew import IDS_PER_SLICE
-from strikeline.sources.parquet import read_partitions, read_table, replace_partitions, write_partitioned
+from strikeline.sources.parquet import is_fragmented, read_partitions, read_table, write_clustered
 
 IDS_PER_RANGE = 2**20
 MAX_RANGES = 2**14
 FILES_PER_RANGE = 8
+# A merge broadcasts the ids of about this many corrections at a time.
+CORRECTIONS_PER_STEP = 2**20
 
 KNOWN_KIND = "coalesce(change_kind IN ('U', 'D'), false)"
 ID_RANGE = f"int(pmod(quote_id div {IDS_PER_RANGE}, {MAX_RANGES}))"
@@ -31,18 +37,24 @@ def effective_corrections(corrections: DataFrame) -> DataFrame:
     return known.groupBy("quote_id").agg(F.max(F.struct(*columns)).alias("latest")).select("quote_id", "latest.*")
 
 
+def distinct_by_file(rows: DataFrame, row_count: int) -> DataFrame:
+    """One copy of each of about ``row_count`` rows, partitioned by the added ``id_range`` and ``_file``."""
+    placed = rows.withColumns({"id_range": F.expr(ID_RANGE), "_file": F.expr(FILE_IN_RANGE)})
+    return placed.repartition(task_count(rows.sparkSession, row_count), "id_range", "_file").distinct()
+
+
 def store_quotes(raw: DataFrame, path: str) -> None:
     """Create the table with one row per ``quote_id``."""
-    rows = raw.distinct().selectExpr(
+    rows = distinct_by_file(raw, raw.count()).drop("_file").selectExpr(
         "*",
         "'original' AS origin",
         "false AS withdrawn",
         "bigint(NULL) AS correction_id",
         "timestamp(NULL) AS corrected_at",
     )
-    write_partitioned(rows.withColumn("id_range", F.expr(ID_RANGE)), path, "id_range", spread=F.expr(FILE_IN_RANGE))
+    write_clustered(rows, path, "id_range")
     # A file without rows, from which a merge learns the columns without listing the table, even an empty one.
-    rows.where("false").write.mode("append").parquet(f"{path}/id_range=0")
+    rows.drop("id_range").where("false").write.mode("append").parquet(f"{path}/id_range=0")
 
 
 def merge_corrections(corrections: DataFrame, path: str, set_aside_path: str) -> DataFrame:
@@ -55,7 +67,10 @@ def merge_corrections(corrections: DataFrame, path: str, set_aside_path: str) ->
     schema = spark.read.parquet(f"{path}/id_range=0").schema.add("id_range", "integer")
     pending = ledger.pending(corrections)
     if not pending.isEmpty():
-        _apply(pending, path, schema)
+        known = pending.where(KNOWN_KIND).withColumn("id_range", F.expr(f"coalesce({ID_RANGE}, -1)"))
+        for ranges in _steps(dict(known.groupBy("id_range").count().collect())):
+            stored = read_partitions(spark, path, schema, "id_range", ranges)
+            _apply(known.where(F.col("id_range").between(ranges[0], ranges[-1])), stored, path)
         set_aside = read_table(spark, set_aside_path, corrections.schema)
         unknown = pending.where(f"NOT {KNOWN_KIND}").distinct().join(set_aside, "correction_id", "anti")
         unknown.write.mode("append").parquet(set_aside_path)
@@ -63,9 +78,22 @@ def merge_corrections(corrections: DataFrame, path: str, set_aside_path: str) ->
     return read_table(spark, path, schema).where("NOT withdrawn")
 
 
-def _apply(corrections: DataFrame, path: str, schema: StructType) -> None:
+def _steps(counts: Mapping[int, int]) -> Iterator[list[int]]:
+    """Runs of whole ranges, in order, that have at most ``CORRECTIONS_PER_STEP`` unless one range has more."""
+    ranges, total = [], 0
+    for id_range, count in sorted(counts.items()):
+        if ranges and total + count > CORRECTIONS_PER_STEP:
+            yield ranges
+            ranges, total = [], 0
+        ranges.append(id_range)
+        total += count
+    if ranges:
+        yield ranges
+
+
+def _apply(corrections: DataFrame, stored: DataFrame, path: str) -> None:
     changes = effective_corrections(corrections).selectExpr("quote_id", "struct(*) AS change")
-    ranges = [row[0] for row in corrections.where(KNOWN_KIND).selectExpr(ID_RANGE).distinct().collect()]
+    corrected = F.broadcast(corrections.select("quote_id").distinct())
     is_newer = "correction_id IS NULL OR (change.sent_at, change.correction_id) > (corrected_at, correction_id)"
     updates = {name: f"change.{name}" for name in QUOTE_FIELDS} | {
         "origin": "IF(origin IN ('original', 'replaced'), 'replaced', 'inserted')",
@@ -75,9 +103,14 @@ def _apply(corrections: DataFrame, path: str, schema: StructType) -> None:
         "id_range": ID_RANGE,
     }
     merged = (
-        read_partitions(corrections.sparkSession, path, schema, "id_range", ranges)
+        stored.join(corrected, "quote_id", "semi")
         .join(changes, "quote_id", "full")
         .withColumn("applies", F.expr(f"change IS NOT NULL AND ({is_newer})"))
         .withColumns({name: F.expr(f"IF(applies, {value}, {name})") for name, value in updates.items()})
     )
-    replace_partitions(merged.drop("change", "applies"), path, "id_range", spread=F.expr(FILE_IN_RANGE))
+    rows = stored.join(corrected, "quote_id", "anti").unionByName(
+        merged.drop("change", "applies").hint("rebalance", "id_range")
+    )
+    if is_fragmented(stored):
+        rows = rows.hint("rebalance", "id_range")
+    write_clustered(rows, path, "id_range", mode="overwrite")

@@ -42,6 +42,7 @@ def backfill_analytics(
         run_no = (finished.agg(F.max("run_no")).first()[0] or 0) + 1
     for step in batched(pending, days_per_step):
         analytics = option_analytics(type_quotes(on_trade_dates(quotes, step)), rates, dividends, convention)
+        # A step has few dates, so the wide rows are written where they were priced.
         replace_partitions(analytics, analytics_path(folder), "trade_dt")
         days = F.explode(F.lit([day.isoformat() for day in step]).cast("array<date>"))
         record = spark.range(0, 1, numPartitions=1).select(days.alias("trade_dt"), F.lit(run_no).alias("run_no"))

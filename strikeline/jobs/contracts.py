@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.keys import CONTRACT
-from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions
+from strikeline.sources.parquet import distinct_days, read_partitions, read_table, rebalanced, replace_partitions
 from strikeline.workspace import materialize
 
 _MASTER = "contract_id bigint, symbol string, exp_dt date, opt_type string, strike double, load_no int"
@@ -32,7 +32,7 @@ def load_closing_quotes(closing: DataFrame, folder: str, load_no: int) -> None:
     changed = materialize(prices.join(stored, stored.columns, "anti"))
     if days := distinct_days(changed, "trade_dt"):
         others = stored.where(F.col("trade_dt").isin(days)).join(changed, ["contract_id", "trade_dt"], "anti")
-        replace_partitions(others.unionByName(changed), f"{folder}/prices", "trade_dt")
+        replace_partitions(rebalanced(others.unionByName(changed), "trade_dt"), f"{folder}/prices", "trade_dt")
 
 
 def contract_master(spark: SparkSession, folder: str) -> DataFrame:

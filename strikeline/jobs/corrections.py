@@ -17,7 +17,7 @@ from strikeline.operators.frames import require_columns
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.sizing import task_count
 from strikeline.operators.skew import IDS_PER_SLICE
-from strikeline.sources.parquet import is_fragmented, read_partitions, read_table, write_clustered
+from strikeline.sources.parquet import is_fragmented, read_partitions, read_table, rebalanced, write_clustered
 
 IDS_PER_RANGE = 2**20
 MAX_RANGES = 2**14
@@ -108,9 +108,6 @@ def _apply(corrections: DataFrame, stored: DataFrame, path: str) -> None:
         .withColumn("applies", F.expr(f"change IS NOT NULL AND ({is_newer})"))
         .withColumns({name: F.expr(f"IF(applies, {value}, {name})") for name, value in updates.items()})
     )
-    rows = stored.join(corrected, "quote_id", "anti").unionByName(
-        merged.drop("change", "applies").hint("rebalance", "id_range")
-    )
-    if is_fragmented(stored):
-        rows = rows.hint("rebalance", "id_range")
-    write_clustered(rows, path, "id_range", mode="overwrite")
+    untouched = stored.join(corrected, "quote_id", "anti")
+    rows = untouched.unionByName(rebalanced(merged.drop("change", "applies"), "id_range"))
+    write_clustered(rebalanced(rows, "id_range") if is_fragmented(stored) else rows, path, "id_range", mode="overwrite")

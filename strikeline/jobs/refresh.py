@@ -17,7 +17,7 @@ from strikeline.operators.chains import pairable, prepare_quotes
 from strikeline.operators.quotes import QUOTE_FIELDS, on_trade_dates, type_quotes
 from strikeline.operators.skew import join_on, salted_join
 from strikeline.operators.valuation import with_implied_vol
-from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions, write_partitioned
+from strikeline.sources.parquet import distinct_days, read_partitions, read_table, write_partitioned
 from strikeline.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -50,7 +50,7 @@ class TouchedChains:
         if days:
             changes.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(change_log_path(path))
             others = self._filter(read_partitions(rows.sparkSession, path, rows.schema, "trade_dt", days), "anti")
-            replace_partitions(others.unionByName(on_trade_dates(rows, days)), path, "trade_dt")
+            write_partitioned(others.unionByName(on_trade_dates(rows, days)), path, "trade_dt", mode="overwrite")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if self._is_small:

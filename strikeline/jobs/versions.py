@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strikeline.jobs.corrections import FILE_IN_RANGE, ID_RANGE, KNOWN_KIND
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.skew import join_on
-from strikeline.sources.parquet import read_partitions, read_table, replace_partitions
+from strikeline.sources.parquet import read_partitions, read_table, write_partitioned
 
 _IDENTITY = ("quote_id", "correction_id")
 _VERSION = ("quote_id", "version_kind", "correction_id", *QUOTE_FIELDS, "sent_at")
@@ -39,7 +39,7 @@ def load_versions(quotes: DataFrame, corrections: DataFrame, path: str) -> None:
 
     new = join_on(offered, stored_beside(offered).select(*_IDENTITY), _IDENTITY, "anti", nullable=["correction_id"])
     numbered = _with_spans(stored_beside(new).union(new.distinct())).withColumn("id_range", F.expr(ID_RANGE))
-    replace_partitions(numbered, path, "id_range", spread=F.expr(FILE_IN_RANGE))
+    write_partitioned(numbered, path, "id_range", mode="overwrite", spread=F.expr(FILE_IN_RANGE))
 
 
 def version_history(spark: SparkSession, path: str) -> DataFrame:

@@ -36,9 +36,17 @@ def write_clustered(rows: DataFrame, path: str, *by: str, mode: str = "errorifex
         rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*by).mode(mode).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *by: str, spread: Column | None = None) -> None:
-    """Replace the partitions that ``rows`` has rows for, once all are written. ``rows`` may read from them."""
-    write_partitioned(rows, path, *by, mode="overwrite", spread=spread)
+def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Replace the partitions that ``rows`` has rows for, once all are written. ``rows`` may read from them.
+
+    Each task writes a file per partition that it holds, so rows that lie scattered should be ``rebalanced`` first.
+    """
+    write_clustered(rows, path, *by, mode="overwrite")
+
+
+def rebalanced(rows: DataFrame, *by: str) -> DataFrame:
+    """Give a quiet partition one task, and split a busy one over as many tasks as its size calls for."""
+    return rows.hint("rebalance", *by)
 
 
 def is_fragmented(stored: DataFrame) -> bool:

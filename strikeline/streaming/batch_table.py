@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikeline.functions.dates import utc_date
-from strikeline.sources.parquet import read_partitions, read_table, replace_partitions
+from strikeline.sources.parquet import read_partitions, read_table, rebalanced, replace_partitions
 
 
 class Reach(NamedTuple):
@@ -45,7 +45,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the table's columns of ``rows`` as all that this batch adds."""
         columns = StructType.fromDDL(self.schema).names
-        replace_partitions(rows.selectExpr(*columns, f"{batch_id} AS batch_id"), self.path, self.day, "batch_id")
+        numbered = rows.selectExpr(*columns, f"{batch_id} AS batch_id")
+        replace_partitions(rebalanced(numbered, self.day), self.path, self.day, "batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows stored so far."""

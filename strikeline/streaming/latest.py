@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strikeline.keys import CONTRACT
 from strikeline.operators.quotes import type_quotes, usable_quotes
-from strikeline.sources.parquet import distinct_days, read_partitions, read_table, replace_partitions
+from strikeline.sources.parquet import distinct_days, read_partitions, read_table, rebalanced, replace_partitions
 from strikeline.streaming.feeds import start_job
 
 BATCHES_PER_MERGE = 64
@@ -37,7 +37,7 @@ def track_latest_quotes(feed: DataFrame, folder: str, every: str | None = None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if slot := batch_id % BATCHES_PER_MERGE:
-            replace_partitions(_newest(batch).withColumn("slot", F.lit(slot)), recent_path, "slot")
+            replace_partitions(rebalanced(_newest(batch).withColumn("slot", F.lit(slot)), "slot"), recent_path, "slot")
             return
         updates = batch.unionByName(read_table(batch.sparkSession, recent_path, _SCHEMA))
         expiries = distinct_days(updates, "exp_dt")
@@ -46,8 +46,8 @@ def track_latest_quotes(feed: DataFrame, folder: str, every: str | None = None)
             return read_partitions(batch.sparkSession, table, _SCHEMA, "exp_dt", expiries)
 
         merged = _newest(updates.unionByName(stored(path)).unionByName(stored(spare_path)))
-        replace_partitions(merged, spare_path, "exp_dt")
-        replace_partitions(stored(spare_path), path, "exp_dt")
+        replace_partitions(rebalanced(merged, "exp_dt"), spare_path, "exp_dt")
+        replace_partitions(rebalanced(stored(spare_path), "exp_dt"), path, "exp_dt")
 
     usable = usable_quotes(type_quotes(feed)).selectExpr(*CONTRACT, *_PRICE, "trade_dt AS first_trade_dt")
     return start_job(usable, handle, folder, every)

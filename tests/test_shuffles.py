@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from strikeline.jobs import corrections
+from strikeline.jobs import backfill, corrections
 from strikeline.sources import parquet
 from tests.made_up import CORRECTIONS, QUOTES, correction, frame, quote
 
@@ -62,3 +62,8 @@ def test_merges_in_steps_apply_everything_and_do_not_pile_up_files(spark, tmp_pa
         merged = corrections.merge_corrections(feed, path, str(tmp_path / "set_aside"))
     assert [row.mid for row in merged.orderBy("quote_id").collect()] == ["1", "1", "1", "7.64", "1"]
     assert len(list(Path(path).glob("id_range=0/*.parquet"))) == 1
+
+
+def test_backfill_does_not_shuffle_priced_rows(sample, tmp_path, writes):
+    backfill.backfill_analytics(*sample.market(raw_quotes=True), str(tmp_path))
+    assert {(len(shuffles(plan, "mid")), len(shuffles(plan, "gamma"))) for plan in writes["analytics"]} == {(1, 0)}

@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from strikeline.jobs import backfill, corrections
+from strikeline.operators import sizing
+from strikeline.operators.chains import chain_depth
+from strikeline.operators.quotes import type_quotes
+from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources import parquet
-from tests.made_up import CORRECTIONS, QUOTES, correction, frame, quote
+from tests.made_up import CORRECTIONS, QUOTES, correction, flat_market, frame, quote
 
 
 @pytest.fixture
@@ -67,3 +71,16 @@ def test_merges_in_steps_apply_everything_and_do_not_pile_up_files(spark, tmp_pa
 def test_backfill_does_not_shuffle_priced_rows(sample, tmp_path, writes):
     backfill.backfill_analytics(*sample.market(raw_quotes=True), str(tmp_path))
     assert {(len(shuffles(plan, "mid")), len(shuffles(plan, "gamma"))) for plan in writes["analytics"]} == {(1, 0)}
+
+
+def test_chains_are_counted_in_as_many_tasks_as_the_files_call_for(sample, plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", Path(sample.path("option_quotes")).stat().st_size / 512)
+    plan = plan_of(chain_depth(*sample.market()))
+    assert shuffles(plan, "quote_id") == [512] and "Expand" not in plan
+
+
+def test_distinct_counts_hold_across_the_slices_of_a_chain(spark):
+    strikes = ("95", "95.0", "0", "-0.0", None, "100")
+    rows = [quote(quote_id=n * IDS_PER_SLICE, strike=strike) for n, strike in enumerate(strikes)]
+    (depth,) = chain_depth(type_quotes(frame(spark, rows * 2, QUOTES)), *flat_market(spark)).collect()
+    assert (depth.chain_size, depth.quote_count, depth.strike_count) == (12, 6, 3)

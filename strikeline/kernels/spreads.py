@@ -4,6 +4,9 @@ import numpy as np
 
 from strikeline.kernels.slopes import steepest_descents
 
+# Up to this many legs, ranking all pairs at once is faster than a search.
+FEW_LEGS = 32
+
 
 def best_credit_spreads(
     strike: np.ndarray, outward: np.ndarray, bid: np.ndarray, ask: np.ndarray, count: int, least: float, decimals: int
@@ -26,8 +29,12 @@ def best_credit_spreads(
         best = order[((credit > least) & (loss > least))[order]][:count]
         return short[best], long[best], credit[best], loss[best], ratio[best]
 
-    partner = steepest_descents(outward + bid, bid, outward + ask, ask, least)
-    shorts = np.flatnonzero(partner >= 0)
-    leaders = ranked(shorts, partner[shorts])[0]
-    short, long, *amounts = ranked(leaders.repeat(len(strike)), np.tile(np.arange(len(strike)), len(leaders)))
+    if len(strike) <= FEW_LEGS:
+        candidates = np.nonzero((outward[:, None] < outward) & (bid[:, None] - ask > least))
+    else:
+        partner = steepest_descents(outward + bid, bid, outward + ask, ask, least)
+        shorts = np.flatnonzero(partner >= 0)
+        leaders = ranked(shorts, partner[shorts])[0]
+        candidates = leaders.repeat(len(strike)), np.tile(np.arange(len(strike)), len(leaders))
+    short, long, *amounts = ranked(*candidates)
     return list(zip(*(column.tolist() for column in (strike[short], strike[long], *amounts))))

@@ -7,6 +7,7 @@ from strikeline.kernels.arrow import over_points
 from strikeline.kernels.spreads import best_credit_spreads
 from strikeline.keys import CHAIN
 from strikeline.operators.closing import is_out_of_the_money
+from strikeline.operators.frames import computed_once
 from strikeline.operators.valuation import with_measures
 
 _SPREAD = "short_strike double, long_strike double, credit double, max_loss double, reward_ratio double"
@@ -30,8 +31,10 @@ def credit_spread_screen(closing: DataFrame, count: int = 3) -> DataFrame:
     A spread sells the nearer strike at its bid and buys the farther at its ask. ``closing`` needs its spot.
     """
     leg = F.expr("struct(strike, IF(opt_type = 'C', strike, -strike), bid, ask)")
+    # If the filter on the term reached the scan, the spots would need a scan and a shuffle of their own.
     chains = (
-        closing.where(is_out_of_the_money() & F.expr("dte > 0 AND bid > 0 AND bid <= ask"))
+        computed_once(closing, "dte")
+        .where(is_out_of_the_money() & F.expr("dte > 0 AND bid > 0 AND bid <= ask"))
         .groupBy(*CHAIN)
         .agg(F.collect_list(leg).alias("legs"))
         .where(F.size("legs") > 1)

@@ -85,6 +85,18 @@ def test_best_spreads_are_the_best_of_all_pairs(legs, is_call):
     assert found == sorted(spreads, key=lambda spread: (-round(spread[4], 9), spread))[:3]
 
 
+@repeatable
+@given(st.dictionaries(st.integers(1, 40), st.tuples(st.integers(1, 24), st.integers(0, 2)), min_size=1), st.booleans())
+def test_searching_for_spreads_finds_the_same_as_ranking_all_pairs(legs, is_call):
+    strike, bid, ask = np.array([(strike, bid * 0.2, (bid + width) * 0.2) for strike, (bid, width) in legs.items()]).T
+    found = []
+    for few_legs in (0, len(legs)):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("strikeline.kernels.spreads.FEW_LEGS", few_legs)
+            found.append(best_credit_spreads(strike, strike if is_call else -strike, bid, ask, 3, 1e-6, 9))
+    assert found[0] == found[1]
+
+
 @repeatable
 @given(st.lists(cents, min_size=1, max_size=12))
 def test_isotonic_fit_equals_the_min_max_formula(values):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from strikeline.catalog import all_queries
 from strikeline.jobs import backfill, corrections
 from strikeline.operators import sizing
 from strikeline.operators.chains import chain_depth
@@ -84,3 +85,9 @@ def test_distinct_counts_hold_across_the_slices_of_a_chain(spark):
     rows = [quote(quote_id=n * IDS_PER_SLICE, strike=strike) for n, strike in enumerate(strikes)]
     (depth,) = chain_depth(type_quotes(frame(spark, rows * 2, QUOTES)), *flat_market(spark)).collect()
     assert (depth.chain_size, depth.quote_count, depth.strike_count) == (12, 6, 3)
+
+
+def test_the_spread_screen_reads_the_feed_once(spark, sample_dir, plan_of):
+    spreads = all_queries()["credit_spread_screen"](spark, sample_dir)
+    spreads.toArrow()
+    assert plan_of(spreads).partition("== Initial Plan ==")[0].count("Scan parquet") == 1

@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strikeline.jobs.corrections import FILE_IN_RANGE, ID_RANGE, KNOWN_KIND
+from strikeline.jobs.corrections import ID_RANGE, KNOWN_KIND, distinct_by_file
 from strikeline.operators.quotes import QUOTE_FIELDS
 from strikeline.operators.skew import join_on
-from strikeline.sources.parquet import read_partitions, read_table, write_partitioned
+from strikeline.sources.parquet import read_partitions, read_table, replace_partitions
 
 _IDENTITY = ("quote_id", "correction_id")
 _VERSION = ("quote_id", "version_kind", "correction_id", *QUOTE_FIELDS, "sent_at")
@@ -38,8 +38,9 @@ def load_versions(quotes: DataFrame, corrections: DataFrame, path: str) -> None:
         return read_partitions(spark, path, _SCHEMA, "id_range", ranges).select(*_VERSION)
 
     new = join_on(offered, stored_beside(offered).select(*_IDENTITY), _IDENTITY, "anti", nullable=["correction_id"])
-    numbered = _with_spans(stored_beside(new).union(new.distinct())).withColumn("id_range", F.expr(ID_RANGE))
-    write_partitioned(numbered, path, "id_range", mode="overwrite", spread=F.expr(FILE_IN_RANGE))
+    stored = stored_beside(new)
+    versions = distinct_by_file(stored.union(new), stored.count() + offered.count())
+    replace_partitions(_with_spans(versions).drop("_file"), path, "id_range")
 
 
 def version_history(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +56,9 @@ def quotes_at(history: DataFrame, instant: datetime) -> DataFrame:
 
 def _with_spans(versions: DataFrame) -> DataFrame:
     """The original comes first even if a correction is stamped before it; that one then takes effect with it."""
-    order = Window.partitionBy("quote_id").orderBy(F.col("correction_id").isNotNull(), "sent_at", "correction_id")
+    # The id decides the file, so naming both lets the window use the partitioning by file.
+    quote = Window.partitionBy("quote_id", "id_range", "_file")
+    order = quote.orderBy(F.col("correction_id").isNotNull(), "sent_at", "correction_id")
     started = versions.withColumns(
         {"version_no": F.row_number().over(order), "valid_from": F.max("sent_at").over(order)}
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,19 +15,9 @@ SMALL_FILES_PER_PARTITION = 16
 SMALL_FILE_ROWS = 2**16
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, *by: str, mode: str = "errorifexists", spread: Column | None = None
-) -> None:
-    """Write a folder per value of ``by``. Overwriting replaces only the partitions that ``rows`` has rows for.
-
-    Rebalancing gives a quiet partition one file and splits a busy one over as many tasks as its size calls
-    for. A table with few partitions can use ``spread`` to split even the quiet ones by its values.
-    """
-    if spread is None:
-        balanced = rows.hint("rebalance", *by)
-    else:
-        balanced = rows.withColumn("_spread", spread).hint("rebalance", *by, "_spread").drop("_spread")
-    write_clustered(balanced, path, *by, mode=mode)
+def write_partitioned(rows: DataFrame, path: str, *by: str, mode: str = "errorifexists") -> None:
+    """Write a folder per value of ``by``. Overwriting replaces only the partitions that ``rows`` has rows for."""
+    write_clustered(rebalanced(rows, *by), path, *by, mode=mode)
 
 
 def write_clustered(rows: DataFrame, path: str, *by: str, mode: str = "errorifexists") -> None:

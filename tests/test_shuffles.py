@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from strikeline.catalog import all_queries
-from strikeline.jobs import backfill, corrections
+from strikeline.jobs import backfill, corrections, versions
 from strikeline.operators import sizing
 from strikeline.operators.chains import chain_depth
 from strikeline.operators.quotes import type_quotes
@@ -91,3 +91,8 @@ def test_the_spread_screen_reads_the_feed_once(spark, sample_dir, plan_of):
     spreads = all_queries()["credit_spread_screen"](spark, sample_dir)
     spreads.toArrow()
     assert plan_of(spreads).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_versions_are_numbered_and_written_in_one_shuffle(sample, tmp_path, writes):
+    versions.load_versions(sample.raw("option_quotes"), sample.raw("quote_corrections"), str(tmp_path / "history"))
+    assert [len(shuffles(plan, "mid")) for plan in writes["history"]] == [1]

@@ -12,33 +12,45 @@ from pyspark.sql.types import StructType
 
 from strikeline.jobs.corrections import effective_corrections
 from strikeline.jobs.ledger import Ledger, log_path
-from strikeline.keys import CHAIN, NULLABLE_IN_CHAIN
+from strikeline.keys import CHAIN
 from strikeline.operators.chains import pairable, prepare_quotes
-from strikeline.operators.quotes import QUOTE_FIELDS, on_trade_dates, type_quotes
-from strikeline.operators.skew import join_on, salted_join
+from strikeline.operators.quotes import QUOTE_FIELDS, chain_hash, on_trade_dates, type_quotes
+from strikeline.operators.sizing import sized_by_input
+from strikeline.operators.skew import id_slice, salted_join
 from strikeline.operators.valuation import with_implied_vol
-from strikeline.sources.parquet import distinct_days, read_partitions, read_table, write_partitioned
+from strikeline.sources.parquet import (
+    distinct_days,
+    is_fragmented,
+    read_partitions,
+    read_table,
+    rebalanced,
+    replace_partitions,
+    write_partitioned,
+)
 from strikeline.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+BYTES_PER_CHAIN = 16
 
 _QUOTE = ("quote_id", *QUOTE_FIELDS)
 _IDENTITY = (*_QUOTE, "rf_rate", "div_rate")
 
 
 class TouchedChains:
-    """The distinct chains of some rows, as a filter on tables. It is broadcast only if it measures small."""
+    """The distinct chains of some rows, as a filter on tables. It is broadcast only if it measures small.
+
+    A chain is known by its hash. One that happens to share that with a touched chain is merely redone as well.
+    """
 
     def __init__(self, rows: DataFrame):
-        self._chains = materialize(rows.select(*CHAIN).distinct())
-        size = F.expr("sum(64 + octet_length(concat_ws('', symbol, opt_type)))")
-        bytes_per_day = dict(self._chains.groupBy("trade_dt").agg(size).collect())
-        self._is_small = sum(bytes_per_day.values()) <= BROADCAST_BYTES
-        self._days = sorted(bytes_per_day)
+        self._chains = materialize(rows.select("trade_dt", chain_hash(rows).alias("_chain")).distinct())
+        chains_per_day = dict(self._chains.groupBy("trade_dt").count().collect())
+        self._is_small = sum(chains_per_day.values()) * BYTES_PER_CHAIN <= BROADCAST_BYTES
+        self._days = sorted(chains_per_day)
 
     def quotes(self, feed: DataFrame) -> DataFrame:
-        """The typed quotes of these chains."""
-        return self._filter(type_quotes(on_trade_dates(feed, self._days)), "semi")
+        """The typed quotes of these chains. The others are not parsed."""
+        return type_quotes(self._filter(on_trade_dates(feed, self._days), "semi"))
 
     def stored(self, path: str, schema: StructType) -> DataFrame:
         """The rows that the table at ``path`` holds for these chains."""
@@ -49,13 +61,18 @@ class TouchedChains:
         days = distinct_days(changes, "trade_dt")
         if days:
             changes.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(change_log_path(path))
-            others = self._filter(read_partitions(rows.sparkSession, path, rows.schema, "trade_dt", days), "anti")
-            write_partitioned(others.unionByName(on_trade_dates(rows, days)), path, "trade_dt", mode="overwrite")
+            stored = read_partitions(rows.sparkSession, path, rows.schema, "trade_dt", days)
+            others, redone = self._filter(stored, "anti"), on_trade_dates(rows, days)
+            if self._is_small and not is_fragmented(stored):
+                replace_partitions(others.unionByName(rebalanced(redone, "trade_dt")), path, "trade_dt")
+            else:
+                replace_partitions(rebalanced(others.unionByName(redone), "trade_dt"), path, "trade_dt")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed, chains = rows.withColumn("_chain", chain_hash(rows)), self._chains.select("_chain")
         if self._is_small:
-            return join_on(rows, F.broadcast(self._chains), CHAIN, how, NULLABLE_IN_CHAIN)
-        return salted_join(rows, self._chains, CHAIN, "quote_id", how, NULLABLE_IN_CHAIN)
+            return hashed.join(F.broadcast(chains), "_chain", how).drop("_chain")
+        return salted_join(hashed, chains, ["_chain"], "quote_id", how).drop("_chain")
 
 
 def change_log_path(path: str) -> str:
@@ -81,7 +98,7 @@ def refresh_late_chains(
     pending = ledger.pending(pairable(type_quotes(late)).groupBy("quote_id", *CHAIN).count())
     touched = TouchedChains(pending)
     fresh = materialize(prepare_quotes(materialize(touched.quotes(quotes)), rates, dividends))
-    counts = _compare(touched.stored(path, fresh.schema), fresh, CHAIN).where("rows_before <> rows_after")
+    counts = _compare(_sides(touched.stored(path, fresh.schema), fresh), CHAIN).where("rows_before <> rows_after")
     change = "IF(rows_before = 0, 'admitted', 'grown') AS change"
     changes = materialize(counts.selectExpr(*CHAIN, change, "rows_before", "rows_after"))
     touched.replace(path, fresh, changes)
@@ -114,7 +131,8 @@ def restate_corrected_chains(
     replacements = touched.quotes(corrected.where("change_kind = 'U'").select(*_QUOTE))
     fresh = materialize(_implied_vols(unchanged.unionByName(replacements), rates, dividends))
     stored = touched.stored(path, fresh.schema)
-    counts = _compare(stored.where("is_current"), fresh, _IDENTITY)
+    # Hardly any rows combine before the shuffle, so it comes first and they are sorted only once.
+    counts = _compare(_sides(stored.where("is_current"), fresh).repartition("quote_id"), _IDENTITY)
     changed = counts.where("rows_before = 0 OR rows_after = 0")
     changes = materialize(changed.selectExpr("IF(rows_after = 0, 'removed', 'added') AS change", "example.*"))
 
@@ -125,15 +143,19 @@ def restate_corrected_chains(
 
 
 def _implied_vols(quotes: DataFrame, rates: DataFrame, dividends: DataFrame) -> DataFrame:
-    once_each = quotes.select(*_QUOTE, "dte").distinct()
+    sliced = quotes.select(*_QUOTE, "dte", id_slice("quote_id").alias("_slice"))
+    once_each = sized_by_input(sliced, "trade_dt", "_slice").distinct().drop("_slice")
     return with_implied_vol(prepare_quotes(once_each, rates, dividends)).withColumn("is_current", F.lit(True))
 
 
-def _compare(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+
+
+def _compare(sides: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Per key: ``rows_before``, ``rows_after`` and one of its rows as ``example``."""
-    sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
     return sides.groupBy(*keys).agg(
         F.count_if(~F.col("_after")).alias("rows_before"),
         F.count_if("_after").alias("rows_after"),
-        F.first(F.struct(*(f"`{name}`" for name in after.columns))).alias("example"),
+        F.first(F.struct(*(f"`{name}`" for name in sides.drop("_after").columns))).alias("example"),
     )

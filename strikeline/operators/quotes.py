@@ -48,6 +48,13 @@ def trade_dates(quotes: DataFrame) -> DataFrame:
     return found.withColumn("trade_dt", compact_date("trade_dt")) if _is_raw(quotes) else found
 
 
+def chain_hash(quotes: DataFrame) -> Column:
+    """A 64-bit hash of each quote's chain. It is the same for raw and typed quotes, and parses no date."""
+    is_text = quotes.select("trade_dt").dtypes[0][1] == "string"
+    digits = "try_cast({0} AS int)" if is_text else "year({0}) * 10000 + month({0}) * 100 + day({0})"
+    return F.xxhash64("symbol", *(F.expr(digits.format(name)) for name in _DATES), "opt_type")
+
+
 def with_days_to_expiry(rows: DataFrame, since: str = "trade_dt") -> DataFrame:
     """Add ``dte``, which is zero on the day of expiry and negative after it."""
     return rows.withColumn("dte", F.datediff("exp_dt", since))

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from strikeline.catalog import all_queries
-from strikeline.jobs import backfill, corrections, versions
+from strikeline.jobs import backfill, corrections, refresh, versions
 from strikeline.operators import sizing
 from strikeline.operators.chains import chain_depth
-from strikeline.operators.quotes import type_quotes
+from strikeline.operators.quotes import chain_hash, type_quotes
 from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources import parquet
 from tests.made_up import CORRECTIONS, QUOTES, correction, flat_market, frame, quote
@@ -96,3 +96,17 @@ def test_the_spread_screen_reads_the_feed_once(spark, sample_dir, plan_of):
 def test_versions_are_numbered_and_written_in_one_shuffle(sample, tmp_path, writes):
     versions.load_versions(sample.raw("option_quotes"), sample.raw("quote_corrections"), str(tmp_path / "history"))
     assert [len(shuffles(plan, "mid")) for plan in writes["history"]] == [1]
+
+
+def test_restating_does_not_shuffle_untouched_chains(sample, tmp_path, writes):
+    (quotes, *market), path = sample.market(raw_quotes=True), str(tmp_path / "vols")
+    refresh.store_implied_vols(quotes, *market, path)
+    refresh.restate_corrected_chains(quotes, sample.raw("quote_corrections"), *market, path)
+    untouched, is_broadcast, _ = writes["vols"][-1].partition("BroadcastHashJoin LeftAnti")
+    assert is_broadcast and "Exchange" not in untouched
+
+
+def test_a_chain_has_one_hash_whether_raw_or_typed(history):
+    raw = history.raw("option_quotes")
+    typed = type_quotes(raw.withColumn("raw_hash", chain_hash(raw))).dropna(subset=["trade_dt", "exp_dt"])
+    assert typed.select(chain_hash(typed) == typed.raw_hash).distinct().collect() == [(True,)]

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikeline.functions.dates import utc_date
+from strikeline.operators import sizing
+from strikeline.operators.skew import id_slice
 from strikeline.sources.parquet import read_partitions, read_table, rebalanced, replace_partitions
 
 
@@ -18,6 +21,13 @@ class Reach(NamedTuple):
 
     days: list[date]
     quote_ids: Column
+    rows_per_day: Sequence[int] = ()
+
+    def cluster(self, rows: DataFrame, day: str, message_id: str) -> DataFrame:
+        """Partition rows of the batch by ``day`` and an added ``_piece`` of it, into tasks of a bounded size."""
+        pieces = ceil(max(self.rows_per_day, default=1) / sizing.ROWS_PER_TASK)
+        tasks = sizing.task_count(rows.sparkSession, sum(self.rows_per_day))
+        return rows.withColumn("_piece", id_slice(message_id, pieces)).repartition(tasks, day, "_piece")
 
 
 def partition_day(stamp: str) -> Column:
@@ -27,11 +37,11 @@ def partition_day(stamp: str) -> Column:
 
 def reach_of(batch: DataFrame, day: str) -> Reach:
     """Summarise a batch in one row per value of the date column ``day``."""
-    spans = batch.groupBy(day).agg(F.min("quote_id"), F.max("quote_id")).collect()
+    spans = batch.groupBy(day).agg(F.min("quote_id"), F.max("quote_id"), F.count("*")).collect()
     if not spans:
         return Reach([], F.lit(False))
-    days, lowest, highest = zip(*spans)
-    return Reach(sorted(days), F.col("quote_id").between(min(lowest), max(highest)))
+    days, lowest, highest, sizes = zip(*spans)
+    return Reach(sorted(days), F.col("quote_id").between(min(lowest), max(highest)), sizes)
 
 
 @dataclass(frozen=True)
@@ -42,11 +52,11 @@ class BatchTable:
     schema: str
     day: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the table's columns of ``rows`` as all that this batch adds."""
+    def append(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
+        """Store the table's columns of ``rows`` as all that this batch adds. Say if they are ``clustered`` by day."""
         columns = StructType.fromDDL(self.schema).names
         numbered = rows.selectExpr(*columns, f"{batch_id} AS batch_id")
-        replace_partitions(rebalanced(numbered, self.day), self.path, self.day, "batch_id")
+        replace_partitions(numbered if clustered else rebalanced(numbered, self.day), self.path, self.day, "batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows stored so far."""
@@ -58,6 +68,10 @@ class BatchTable:
         return stored.where(F.col("batch_id") <= last_batch)
 
     def unseen(self, rows: DataFrame, message_id: str, reach: Reach, batch_id: int) -> DataFrame:
-        """One copy of each row that no earlier batch stored. Copies are identical, so they lie within reach."""
+        """One copy of each row that no earlier batch stored. Copies are identical, so they lie within reach.
+
+        The result is clustered by day.
+        """
         stored = self.read_days(rows.sparkSession, reach.days, batch_id - 1).where(reach.quote_ids)
-        return rows.distinct().join(stored.select(message_id), message_id, "anti")
+        new = rows.join(stored.select(message_id), message_id, "anti")
+        return reach.cluster(new, self.day, message_id).distinct().drop("_piece")

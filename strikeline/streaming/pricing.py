@@ -34,8 +34,10 @@ def price_quotes(
     priced = priced_quotes(folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = priced.unseen(batch, "quote_id", reach_of(batch, "trade_dt"), batch_id)
-        priced.append(with_analytics(prepare_quotes(new, rates, dividends, min_depth=1)), batch_id)
+        reach = reach_of(batch, "trade_dt")
+        prepared = prepare_quotes(priced.unseen(batch, "quote_id", reach, batch_id), rates, dividends, min_depth=1)
+        # The measures would double the size of the shuffle, so they are added after it.
+        priced.append(with_analytics(reach.cluster(prepared, "trade_dt", "quote_id")), batch_id, clustered=True)
 
     return start_job(_pairable(feed), handle, folder, every)
 

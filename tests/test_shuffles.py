@@ -14,6 +14,7 @@ from strikeline.operators.chains import chain_depth
 from strikeline.operators.quotes import chain_hash, type_quotes
 from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources import parquet
+from strikeline.streaming import jobs
 from tests.made_up import CORRECTIONS, QUOTES, correction, flat_market, frame, quote
 
 
@@ -110,3 +111,9 @@ def test_a_chain_has_one_hash_whether_raw_or_typed(history):
     raw = history.raw("option_quotes")
     typed = type_quotes(raw.withColumn("raw_hash", chain_hash(raw))).dropna(subset=["trade_dt", "exp_dt"])
     assert typed.select(chain_hash(typed) == typed.raw_hash).distinct().collect() == [(True,)]
+
+
+def test_streamed_quotes_are_priced_after_their_last_shuffle(sample, tmp_path, writes):
+    jobs.quote_analytics(sample, str(tmp_path)).awaitTermination()
+    (plan,) = writes["priced"]
+    assert shuffles(plan, "mid") and not shuffles(plan, "gamma")

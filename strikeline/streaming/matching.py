@@ -38,8 +38,8 @@ def match_corrections(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, reach = batch.sparkSession, reach_of(batch, "sent_dt")
         is_quote = F.col("correction_id").isNull()
-        quotes.append(quotes.unseen(batch.where(is_quote), "quote_id", reach, batch_id), batch_id)
-        corrections.append(corrections.unseen(batch.where(~is_quote), "correction_id", reach, batch_id), batch_id)
+        for log, is_own, message_id in ((quotes, is_quote, "quote_id"), (corrections, ~is_quote, "correction_id")):
+            log.append(log.unseen(batch.where(is_own), message_id, reach, batch_id), batch_id, clustered=True)
 
         days = _partner_days(reach.days)
         originals = quotes.read_days(spark, days, batch_id).where(reach.quote_ids).selectExpr(

@@ -117,3 +117,10 @@ def test_streamed_quotes_are_priced_after_their_last_shuffle(sample, tmp_path, w
     jobs.quote_analytics(sample, str(tmp_path)).awaitTermination()
     (plan,) = writes["priced"]
     assert shuffles(plan, "mid") and not shuffles(plan, "gamma")
+
+
+def test_matching_logs_a_batch_in_one_shuffle_sized_by_its_rows(sample, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", sample.raw("option_quotes").count() // 40)
+    jobs.correction_match(sample, str(tmp_path)).awaitTermination()
+    (tasks,) = shuffles(writes["quotes"][0], "quote_id")
+    assert tasks >= 40

@@ -31,7 +31,7 @@ def monitor_feed(feed: DataFrame, folder: str, every: str | None = None) -> Stre
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reach = reach_of(batch, "sent_dt")
-        seen.append(seen.unseen(batch, "quote_id", reach, batch_id), batch_id)
+        seen.append(seen.unseen(batch, "quote_id", reach, batch_id), batch_id, clustered=True)
         added = seen.read_days(batch.sparkSession, reach.days, batch_id).where(F.col("batch_id") == batch_id)
         counts = added.groupBy("sent_dt", "dealer", "window_start").agg(
             F.count("*").alias("quote_count"), *(F.count_if(name).alias(f"{name}_count") for name in flags)

@@ -124,3 +124,10 @@ def test_matching_logs_a_batch_in_one_shuffle_sized_by_its_rows(sample, tmp_path
     jobs.correction_match(sample, str(tmp_path)).awaitTermination()
     (tasks,) = shuffles(writes["quotes"][0], "quote_id")
     assert tasks >= 40
+
+
+def test_the_monitor_logs_a_batch_in_one_shuffle_sized_by_its_rows(sample, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", sample.raw("option_quotes").count() // 40)
+    jobs.feed_health(sample, str(tmp_path)).awaitTermination()
+    (tasks,) = shuffles(writes["seen"][0], "quote_id")
+    assert tasks >= 40

@@ -1,6 +1,7 @@
 """Full revaluation of books under shocks. Lots are repriced and summed in one stage, before any shuffle."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from strikeline.history.volatility import with_returns
 from strikeline.keys import BOOK_DAY
 from strikeline.operators.frames import with_formulas
 from strikeline.operators.running import as_of
-from strikeline.operators.skew import join_by_slice, join_skewed
+from strikeline.operators.sizing import small_tasks, task_count
+from strikeline.operators.skew import SLICE_ROWS, id_slice, join_by_slice, join_skewed, shuffle_partitions
 from strikeline.operators.valuation import MIN_VOL
 from strikeline.workspace import materialize
 
@@ -20,6 +22,8 @@ LOOKBACK_DAYS = 365
 # Value at risk is exceeded in one scenario out of this many.
 SCENARIOS_PER_BREACH = 20
 CENT = 0.01
+REPRICINGS_PER_TASK = 2**21
+SHARES_PER_TASK = 4
 
 
 def stress_grid(
@@ -54,7 +58,7 @@ def historical_var(valued: DataFrame, spots: DataFrame) -> DataFrame:
     A scenario is a date on which any symbol has a return. A lot is repriced only for the dates on which its
     own symbol moved; the scenarios that leave a book untouched are added as zeros at the end.
     """
-    return _value_at_risk(valued.where("valid"), materialize(with_returns(spots)))
+    return _value_at_risk(valued.where("valid"), _stored_returns(spots))
 
 
 def var_backtest(valued: DataFrame, spots: DataFrame) -> DataFrame:
@@ -85,6 +89,12 @@ def var_backtest(valued: DataFrame, spots: DataFrame) -> DataFrame:
     return tested.withColumn("breach_rate", F.expr("avg(int(breach))").over(so_far))
 
 
+def _stored_returns(spots: DataFrame) -> DataFrame:
+    """Finding the spots sorts every task's share of the feed, so those shares are kept small."""
+    with small_tasks(spots):
+        return materialize(with_returns(spots))
+
+
 def _value_at_risk(lots: DataFrame, prices: DataFrame) -> DataFrame:
     returns = prices.dropna(subset="log_return").selectExpr("symbol", "trade_dt AS scenario", "log_return")
     losses = (
@@ -122,16 +132,26 @@ def _with_past_moves(lots: DataFrame, returns: DataFrame) -> DataFrame:
     """Each lot once per scenario of its lookback that moves its symbol; once, with nulls, if none does.
 
     Lots are joined with one array of moves per symbol and day, in as many shares as their number calls for, and
-    multiply only after that.
+    multiply only after they are regrouped by day. So a task sums the losses of a few days, not of all of them.
     """
     # A year's lookback reaches into at most one earlier calendar year, which makes the year an equality key.
     reached = returns.withColumn("_year", F.expr("explode(array(year(scenario), year(scenario) + 1))"))
     years = reached.groupBy("symbol", "_year").agg(F.collect_list(F.struct("scenario", "log_return")).alias("_moves"))
     held = lots.groupBy("symbol", "as_of", F.year("as_of").alias("_year")).count().join(years, ["symbol", "_year"])
     in_reach = f"filter(_moves, move -> datediff(as_of, move.scenario) BETWEEN 0 AND {LOOKBACK_DAYS - 1}) AS _moves"
-    lookbacks = materialize(held.selectExpr("symbol", "as_of", "count", in_reach))
-    spread = join_skewed(lots, lookbacks.drop("count"), ["symbol", "as_of"], ["position_id"], "left", counts=lookbacks)
-    return spread.selectExpr("* EXCEPT (_moves)", "inline_outer(_moves)")
+    lookbacks = materialize(
+        held.selectExpr("symbol", "as_of", "count", in_reach).select(
+            "symbol", "as_of", "count", "_moves.scenario", "_moves.log_return"
+        )
+    )
+    per_day = lookbacks.groupBy("as_of").agg(F.expr("sum(count * greatest(size(scenario), 1))").alias("repricings"))
+    total, busiest = (figure or 1 for figure in per_day.agg(F.sum("repricings"), F.max("repricings")).first())
+    tasks = max(task_count(lots.sparkSession, total, REPRICINGS_PER_TASK), shuffle_partitions(lots))
+    share = id_slice("position_id", ceil(SHARES_PER_TASK * tasks * busiest / total), SLICE_ROWS)
+    spread = join_skewed(lots, lookbacks.drop("count"), ["symbol", "as_of"], ["position_id"], "left", lookbacks, tasks)
+    return spread.repartition(tasks, "as_of", share).selectExpr(
+        "* EXCEPT (scenario, log_return)", "inline_outer(arrays_zip(scenario, log_return)) AS (scenario, log_return)"
+    )
 
 
 def _repriced(moved: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from strikeline.books import scenarios
 from strikeline.catalog import all_queries
 from strikeline.jobs import backfill, corrections, refresh, versions
 from strikeline.operators import sizing
@@ -15,7 +17,7 @@ from strikeline.operators.quotes import chain_hash, type_quotes
 from strikeline.operators.skew import IDS_PER_SLICE
 from strikeline.sources import parquet
 from strikeline.streaming import jobs
-from tests.made_up import CORRECTIONS, QUOTES, correction, flat_market, frame, quote
+from tests.made_up import CORRECTIONS, DAY, QUOTES, correction, flat_market, frame, quote
 
 
 @pytest.fixture
@@ -131,3 +133,19 @@ def test_the_monitor_logs_a_batch_in_one_shuffle_sized_by_its_rows(sample, tmp_p
     jobs.feed_health(sample, str(tmp_path)).awaitTermination()
     (tasks,) = shuffles(writes["seen"][0], "quote_id")
     assert tasks >= 40
+
+
+def test_the_lots_of_a_quiet_day_are_repriced_in_one_task(spark, settings):
+    symbol = "string(id % 50) AS symbol"
+    lots = spark.range(2000).selectExpr("id AS position_id", symbol, f"DATE '{DAY}' + int(id DIV 50) AS as_of")
+    returns = spark.range(150).selectExpr(symbol, f"DATE '{DAY}' - int(id DIV 50) AS scenario", "0.1D AS log_return")
+    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = scenarios._with_past_moves(lots, returns).select(F.spark_partition_id(), "as_of", "scenario").collect()
+    assert len(moved) == 2000 * 3 and len(set(moved)) == 40 * 3
+
+
+def test_small_tasks_split_a_scan_and_leave_the_session_as_it_was(spark, sample, monkeypatch):
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_TASK", 1024)
+    with sizing.small_tasks(sample.quotes()):
+        assert sample.quotes().rdd.getNumPartitions() > 20
+    assert sample.quotes().rdd.getNumPartitions() == 1 and spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -68,7 +68,7 @@ def var_backtest(valued: DataFrame, spots: DataFrame) -> DataFrame:
     takes; ``next_dt`` is the latest such date in the book. Lots without both spots are only counted, and a book
     with no priced lot gets no verdict. For a sound model the ``breach_rate`` so far settles near 5 percent.
     """
-    lots, prices = valued.where("valid"), materialize(with_returns(spots))
+    lots, prices = valued.where("valid"), _stored_returns(spots)
     series = Window.partitionBy("symbol").orderBy("trade_dt")
     following = {"next_dt": F.lead("trade_dt").over(series), "log_return": F.lead("log_return").over(series)}
     next_moves = prices.withColumns(following).select("symbol", "trade_dt", *following)

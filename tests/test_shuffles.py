@@ -149,3 +149,8 @@ def test_small_tasks_split_a_scan_and_leave_the_session_as_it_was(spark, sample,
     with sizing.small_tasks(sample.quotes()):
         assert sample.quotes().rdd.getNumPartitions() > 20
     assert sample.quotes().rdd.getNumPartitions() == 1 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_backtest_takes_more_tasks_for_more_repricings(spark, history_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(scenarios, "REPRICINGS_PER_TASK", 10)
+    assert max(shuffles(plan_of(all_queries()["var_backtest"](spark, history_dir)), "scenario")) > 100
